@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from wattsweep.functions import strict_date
 
-# Rules on numeric fields of a terms row, in report order: (rule, condition that breaks it).
-NUMERIC_RULES = [
-    ("range_start_negative", F.col("ppa_range_start") < 0),
-    ("range_end_before_start", F.col("ppa_range_end") < F.col("ppa_range_start")),
-    ("step_not_positive", F.col("ppa_range_step") <= 0),
-    ("price_not_positive", ~(F.col("ppa_price") > 0) | F.isnan("ppa_price")),
-    ("mintake_out_of_range", ~F.col("ppa_mintake").between(0, 1) | F.isnan("ppa_mintake")),
-    ("resellrate_out_of_range", ~F.col("ppa_resellrate").between(0, 1) | F.isnan("ppa_resellrate")),
-    ("ess_capacity_negative", (F.col("ess_capacity") < 0) | F.isnan("ess_capacity")),
-    ("ess_price_negative", (F.col("ess_price") < 0) | F.isnan("ess_price")),
-]
+def numeric_rules():
+    """Rules on numeric fields of a terms row, in report order: (rule, condition that breaks it)."""
+    return [
+        ("range_start_negative", F.col("ppa_range_start") < 0),
+        ("range_end_before_start", F.col("ppa_range_end") < F.col("ppa_range_start")),
+        ("step_not_positive", F.col("ppa_range_step") <= 0),
+        ("price_not_positive", ~(F.col("ppa_price") > 0) | F.isnan("ppa_price")),
+        ("mintake_out_of_range", ~F.col("ppa_mintake").between(0, 1) | F.isnan("ppa_mintake")),
+        ("resellrate_out_of_range", ~F.col("ppa_resellrate").between(0, 1) | F.isnan("ppa_resellrate")),
+        ("ess_capacity_negative", (F.col("ess_capacity") < 0) | F.isnan("ess_capacity")),
+        ("ess_price_negative", (F.col("ess_price") < 0) | F.isnan("ess_price")),
+    ]
 
 
 def _broken(cond):
@@ -39,7 +40,7 @@ def _date_rule():
 
 def with_violations(terms: DataFrame) -> DataFrame:
     """Terms with an array column ``violations`` listing every broken rule, in rule order."""
-    checks = [F.when(_broken(cond), F.lit(rule)) for rule, cond in NUMERIC_RULES] + [_date_rule()]
+    checks = [F.when(_broken(cond), F.lit(rule)) for rule, cond in numeric_rules()] + [_date_rule()]
     return terms.withColumn("violations", F.array_compact(F.array(*checks)))
 
 
