@@ -1,4 +1,4 @@
-"""Jobs with outputs: each writes its tables below ``out_dir`` and returns their paths.
+"""Jobs with outputs: each writes its tables below ``out_dir`` and returns them, read back.
 
 Written tables are the lineage cut between stages of a long run: a lost executor re-runs tasks of
 the current stage only, never the whole chain back to the raw deliveries.
@@ -7,138 +7,130 @@ the current stage only, never the whole chain back to the raw deliveries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattsweep.operators import compare, ingest, profile, report, tariff
 from wattsweep.plans.run import SettlementRun
-from wattsweep.sources import Tables, write_csv, write_table
+from wattsweep.sources import Tables, save, write_csv
 
+HOUR_ORDER = ["site_id", "ts"]
 
-def ingest_job(spark: SparkSession, readings: DataFrame, out_dir: str) -> dict[str, str]:
-    """Raw deliveries -> versions (latest per hour, good or bad), clean series and quarantine.
 
-    The versions table is what later deliveries merge into (:func:`merge_deliveries_job`)."""
-    return _write_versions(spark, ingest.latest_versions(readings), out_dir)
+def write_versions(versions: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write a versions table (latest delivery per hour, good or bad) and the clean series and
+    quarantine derived from it."""
+    v = save(versions, f"{out_dir}/versions", sort_by=HOUR_ORDER)
+    return {
+        "versions": v,
+        "clean": save(ingest.clean_hours(v), f"{out_dir}/clean", sort_by=HOUR_ORDER),
+        "quarantine": save(ingest.quarantined_hours(v), f"{out_dir}/quarantine"),
+    }
 
 
-def merge_deliveries_job(spark: SparkSession, versions_path: str, new_readings: DataFrame,
-                         out_dir: str) -> dict[str, str]:
-    """Merge later deliveries into a stored versions table, writing a new version of the clean
-    series and quarantine (the stored inputs are left as they are)."""
-    merged = ingest.merge_versions(spark.read.parquet(versions_path), new_readings)
-    return _write_versions(spark, merged, out_dir)
+def ingest_job(readings: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Raw deliveries -> versions, clean series keyed by site and hour, and quarantine.
 
+    The versions table is what later deliveries merge into (:func:`merge_deliveries_job`)."""
+    return write_versions(ingest.latest_versions(readings), out_dir)
 
-def _write_versions(spark: SparkSession, versions: DataFrame, out_dir: str) -> dict[str, str]:
-    path = write_table(versions, f"{out_dir}/versions", sort_by=["site_id", "ts"])
-    v = spark.read.parquet(path)
-    return {
-        "versions": path,
-        "clean": write_table(ingest.clean_hours(v), f"{out_dir}/clean", sort_by=["site_id", "ts"]),
-        "quarantine": write_table(ingest.quarantined_hours(v), f"{out_dir}/quarantine"),
-    }
+
+def merge_deliveries_job(stored_versions: DataFrame, new_readings: DataFrame,
+                         out_dir: str) -> dict[str, DataFrame]:
+    """Merge later deliveries into a stored versions table, writing a new version of the clean
+    series and quarantine; the stored inputs are left as they are."""
+    return write_versions(ingest.merge_versions(stored_versions, new_readings), out_dir)
 
 
-def tariff_tables_job(t: Tables, out_dir: str) -> dict[str, str]:
+def tariff_tables_job(t: Tables, out_dir: str) -> dict[str, DataFrame]:
     """Raw tariff sheets -> long bands, seasons, rates and fees tables."""
     return {
-        "bands": write_table(tariff.tou_bands(t.tou_grid), f"{out_dir}/bands"),
-        "seasons": write_table(tariff.seasons(t.season_map), f"{out_dir}/seasons"),
-        "rates": write_table(tariff.rates_long(t.tariff_rates), f"{out_dir}/rates"),
-        "fees": write_table(t.tariff_fees, f"{out_dir}/fees"),
+        "bands": save(tariff.tou_bands(t.tou_grid), f"{out_dir}/bands"),
+        "seasons": save(tariff.seasons(t.season_map), f"{out_dir}/seasons"),
+        "rates": save(tariff.rates_long(t.tariff_rates), f"{out_dir}/rates"),
+        "fees": save(t.tariff_fees, f"{out_dir}/fees"),
     }
 
 
-def priced_calendar_job(run: SettlementRun, out_dir: str) -> dict[str, str]:
+def priced_calendar_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
     """Priced calendar of usable tariffs for ``run.year`` and the unusable tariffs with reasons."""
     return {
-        "unusable": write_table(run.unusable_tariffs, f"{out_dir}/unusable_tariffs"),
-        "calendar": write_table(run.priced_calendar(), f"{out_dir}/calendar", partition_by=["tariff_id"]),
+        "unusable": save(run.unusable_tariffs, f"{out_dir}/unusable_tariffs"),
+        "calendar": save(run.priced_calendar(), f"{out_dir}/calendar", partition_by=["tariff_id"]),
     }
 
 
 def projection_job(run: SettlementRun, out_dir: str, base_year: int, start_year: int,
-                   num_years: int, rate_increase: float, annualised_contract: bool) -> dict[str, str]:
+                   num_years: int, rate_increase: float, annualised_contract: bool) -> dict[str, DataFrame]:
     """Multi-year tariff projection, the yearly fees and optionally their hourly share."""
     spark = run.spark
     template = tariff.fill_leap_day(run.priced_calendar(base_year))
-    rates_path = write_table(tariff.project_rates(spark, template, start_year, num_years, rate_increase),
-                             f"{out_dir}/rates", partition_by=["year"])
-    fees_path = write_table(tariff.project_contract_fees(spark, run.t.tariff_fees, start_year,
-                                                         num_years, rate_increase), f"{out_dir}/fees")
-    out = {"rates": rates_path, "fees": fees_path}
+    rates = save(tariff.project_rates(spark, template, start_year, num_years, rate_increase),
+                 f"{out_dir}/rates", partition_by=["year"])
+    fees = save(tariff.project_contract_fees(spark, run.t.tariff_fees, start_year, num_years,
+                                             rate_increase), f"{out_dir}/fees")
+    out = {"rates": rates, "fees": fees}
     if annualised_contract:
-        hourly = tariff.amortize_contract_fee(spark.read.parquet(rates_path), spark.read.parquet(fees_path))
-        out["fee_hourly"] = write_table(hourly, f"{out_dir}/fee_hourly", partition_by=["year"])
+        out["fee_hourly"] = save(tariff.amortize_contract_fee(rates, fees), f"{out_dir}/fee_hourly",
+                                 partition_by=["year"])
     return out
 
 
-def settlement_hours_job(run: SettlementRun, out_dir: str) -> dict[str, str]:
+def settlement_hours_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
     """Settlement-ready hours (clustered by site and hour) and the rejected sites."""
     return {
-        "rejections": write_table(run.rejections, f"{out_dir}/site_rejections"),
-        "hours": write_table(run.hours, f"{out_dir}/hours", sort_by=["site_id", "ts"]),
+        "rejections": save(run.rejections, f"{out_dir}/site_rejections"),
+        "hours": save(run.hours, f"{out_dir}/hours", sort_by=HOUR_ORDER),
     }
 
 
-def sweep_job(run: SettlementRun, out_dir: str, storage: bool) -> dict[str, str]:
+def sweep_job(run: SettlementRun, out_dir: str, storage: bool) -> dict[str, DataFrame]:
     """Write the results table keyed by site, terms and coverage (with or without battery)."""
+    order = ["site_id", "terms_id", "ppa_percent"]
     if storage:
-        return {"results_storage": write_table(run.sweep_storage, f"{out_dir}/results_storage",
-                                               sort_by=["site_id", "terms_id", "ppa_percent"])}
-    return {"results": write_table(run.sweep, f"{out_dir}/results",
-                                   sort_by=["site_id", "terms_id", "ppa_percent"])}
+        return {"results_storage": save(run.sweep_storage, f"{out_dir}/results_storage", sort_by=order)}
+    return {"results": save(run.sweep, f"{out_dir}/results", sort_by=order)}
 
 
-def coverage_sweep_job(run: SettlementRun, out_dir: str) -> dict[str, str]:
+def coverage_sweep_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
     """The full analysis run: validation, quarantine, rejections, both sweeps and the optimum
     summary.  Results are written first and the summary is built from the written tables."""
-    spark = run.spark
     out = {
-        "violations": write_table(run.violations, f"{out_dir}/violations"),
-        "quarantine": write_table(run.quarantine, f"{out_dir}/quarantine"),
-        "rejections": write_table(run.rejections, f"{out_dir}/site_rejections"),
-        "results": write_table(run.sweep, f"{out_dir}/results"),
-        "results_storage": write_table(run.sweep_storage, f"{out_dir}/results_storage"),
+        "violations": save(run.violations, f"{out_dir}/violations"),
+        "quarantine": save(run.quarantine, f"{out_dir}/quarantine"),
+        "rejections": save(run.rejections, f"{out_dir}/site_rejections"),
+        "results": save(run.sweep, f"{out_dir}/results"),
+        "results_storage": save(run.sweep_storage, f"{out_dir}/results_storage"),
     }
-    tagged = compare.tag_results(spark.read.parquet(out["results"]),
-                                 spark.read.parquet(out["results_storage"]))
+    tagged = compare.tag_results(out["results"], out["results_storage"])
     chosen = compare.chosen_results(compare.optimal_scenario(tagged), tagged)
-    summary = compare.optimum_summary(chosen, run.storage_terms_ids)
-    out["summary"] = write_table(summary, f"{out_dir}/optimum_summary")
+    out["summary"] = save(compare.optimum_summary(chosen, run.storage_terms_ids), f"{out_dir}/optimum_summary")
     return out
 
 
-def ledger_report_job(run: SettlementRun, out_dir: str, csv: bool = False) -> dict[str, str]:
+def ledger_report_job(run: SettlementRun, out_dir: str, csv: bool = False) -> dict[str, DataFrame]:
     """Detail run: hourly ledger (partitioned by year and month), annual summary, cost comparison
     and peak-hour report; each also as CSV with a header when ``csv`` is set."""
-    spark = run.spark
-    ledger_path = write_table(run.ledger, f"{out_dir}/ledger", partition_by=["year", "month"])
-    ledger = spark.read.parquet(ledger_path)
-    tables = {
-        "annual_summary": report.annual_summary(ledger),
-        "cost_comparison": compare.cost_comparison(run.sweep),
-        "peak_hours": report.peak_offpeak_hours(run.period),
+    ledger = save(run.ledger, f"{out_dir}/ledger", partition_by=["year", "month"])
+    out = {
+        "ledger": ledger,
+        "annual_summary": save(report.annual_summary(ledger), f"{out_dir}/annual_summary"),
+        "cost_comparison": save(compare.cost_comparison(run.sweep), f"{out_dir}/cost_comparison"),
+        "peak_hours": save(report.peak_offpeak_hours(run.period), f"{out_dir}/peak_hours"),
     }
-    out = {"ledger": ledger_path}
-    for name, df in tables.items():
-        out[name] = write_table(df, f"{out_dir}/{name}")
     if csv:
-        out["ledger_csv"] = write_csv(ledger, f"{out_dir}/csv/ledger")
-        for name in tables:
-            out[name + "_csv"] = write_csv(spark.read.parquet(out[name]), f"{out_dir}/csv/{name}")
+        for name, df in out.items():
+            write_csv(df, f"{out_dir}/csv/{name}")
     return out
 
 
-def input_review_job(run: SettlementRun, out_dir: str) -> dict[str, str]:
+def input_review_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
     """Review run before analysis: per-site overview plus profile side outputs."""
     calendar = run.priced_calendar()
     return {
-        "daily_shape": write_table(profile.daily_shape(run.clean), f"{out_dir}/daily_shape"),
-        "rate_overview": write_table(profile.rate_overview(calendar), f"{out_dir}/rate_overview"),
-        "rate_by_hour": write_table(profile.rate_by_hour(calendar), f"{out_dir}/rate_by_hour"),
-        "rate_histogram": write_table(profile.rate_histogram(calendar), f"{out_dir}/rate_histogram"),
-        "describe": write_table(profile.describe_inputs(run.hours), f"{out_dir}/describe_inputs"),
-        "leading": write_table(profile.leading_intervals(run.hours, 24), f"{out_dir}/leading_intervals"),
-        "overview": write_table(profile.pattern_overview(run.clean), f"{out_dir}/overview"),
+        "daily_shape": save(profile.daily_shape(run.clean), f"{out_dir}/daily_shape"),
+        "rate_overview": save(profile.rate_overview(calendar), f"{out_dir}/rate_overview"),
+        "rate_by_hour": save(profile.rate_by_hour(calendar), f"{out_dir}/rate_by_hour"),
+        "rate_histogram": save(profile.rate_histogram(calendar), f"{out_dir}/rate_histogram"),
+        "describe": save(profile.describe_inputs(run.hours), f"{out_dir}/describe_inputs"),
+        "leading": save(profile.leading_intervals(run.hours, 24), f"{out_dir}/leading_intervals"),
+        "overview": save(profile.pattern_overview(run.clean), f"{out_dir}/overview"),
     }

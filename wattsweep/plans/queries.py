@@ -31,8 +31,8 @@ def _run(spark: SparkSession, data_dir: str, **kw) -> SettlementRun:
 # ---- readings -----------------------------------------------------------------------------
 def ingest_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean hourly series: latest delivery per site and hour, bad hours quarantined."""
-    out = jobs.ingest_job(spark, read_meter_readings(spark, data_dir), new_run_dir(spark, "ingest"))
-    return spark.read.parquet(out["clean"])
+    out = jobs.ingest_job(read_meter_readings(spark, data_dir), new_run_dir(spark, "ingest"))
+    return out["clean"]
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- tariffs ------------------------------------------------------------------------------
 def load_tariff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out = jobs.tariff_tables_job(read_tables(spark, data_dir), new_run_dir(spark, "tariff-tables"))
-    return spark.read.parquet(out["rates"])
+    return out["rates"]
 
 
 def build_priced_calendar(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     out = jobs.priced_calendar_job(_run(spark, data_dir, year=year), new_run_dir(spark, "calendar"))
-    return spark.read.parquet(out["calendar"])
+    return out["calendar"]
 
 
 def rate_overview(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -90,7 +90,7 @@ def multiyear_rate_projection(spark: SparkSession, data_dir: str, base_year: int
                               annualised_contract: bool = False) -> DataFrame:
     out = jobs.projection_job(_run(spark, data_dir), new_run_dir(spark, "projection"), base_year,
                               start_year, num_years, rate_increase, annualised_contract)
-    return spark.read.parquet(out["rates"])
+    return out["rates"]
 
 
 def project_contract_fees(spark: SparkSession, data_dir: str,
@@ -123,7 +123,7 @@ def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_settlement_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     out = jobs.settlement_hours_job(_run(spark, data_dir), new_run_dir(spark, "hours"))
-    return spark.read.parquet(out["hours"])
+    return out["hours"]
 
 
 def site_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +133,12 @@ def site_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- sweeps -------------------------------------------------------------------------------
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     out = jobs.sweep_job(_run(spark, data_dir), new_run_dir(spark, "sweep"), storage=False)
-    return spark.read.parquet(out["results"])
+    return out["results"]
 
 
 def scenario_sweep_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     out = jobs.sweep_job(_run(spark, data_dir), new_run_dir(spark, "sweep-storage"), storage=True)
-    return spark.read.parquet(out["results_storage"])
+    return out["results_storage"]
 
 
 def grid_only_bill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def tariff_switch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_sweep_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = jobs.coverage_sweep_job(_run(spark, data_dir), new_run_dir(spark, "coverage-run"))
-    return spark.read.parquet(out["summary"])
+    return out["summary"]
 
 
 # ---- detail period ------------------------------------------------------------------------
@@ -246,7 +246,7 @@ def hourly_ledger_report(spark: SparkSession, data_dir: str, include_end_day: bo
                          csv: bool = False) -> DataFrame:
     out = jobs.ledger_report_job(_run(spark, data_dir, include_end_day=include_end_day),
                                  new_run_dir(spark, "ledger-report"), csv=csv)
-    return spark.read.parquet(out["ledger"])
+    return out["ledger"]
 
 
 def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def daily_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = jobs.input_review_job(_run(spark, data_dir), new_run_dir(spark, "input-review"))
-    return spark.read.parquet(out["overview"])
+    return out["overview"]
 
 
 def describe_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattsweep.operators import compare, ingest, prepare, report, settlement, storage, tariff, terms
 from wattsweep.session import new_run_dir
-from wattsweep.sources import Tables, read_tables, write_table
+from wattsweep.sources import Tables, read_tables, save
 
 
 class SettlementRun:
@@ -42,8 +42,7 @@ class SettlementRun:
     def _written(self, df: DataFrame, name: str, sort_by: list[str]) -> DataFrame:
         if not self.materialize:
             return df
-        path = write_table(df, f"{self.run_dir}/{name}", sort_by=sort_by)
-        return self.spark.read.parquet(path)
+        return save(df, f"{self.run_dir}/{name}", sort_by=sort_by)
 
     @staticmethod
     def _small(df: DataFrame) -> DataFrame:

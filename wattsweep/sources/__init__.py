@@ -1,6 +1,6 @@
 """Readers with explicit schemas and result writers."""
 
 from wattsweep.sources.tables import Tables, read_meter_readings, read_tables
-from wattsweep.sources.sinks import write_csv, write_table
+from wattsweep.sources.sinks import save, write_csv, write_table
 
-__all__ = ["Tables", "read_meter_readings", "read_tables", "write_csv", "write_table"]
+__all__ = ["Tables", "read_meter_readings", "read_tables", "save", "write_csv", "write_table"]

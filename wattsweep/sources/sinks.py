@@ -23,6 +23,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
+def save(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+         sort_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table, read back with ``df``'s schema (so an
+    empty partitioned result reads back as an empty table, not an error)."""
+    write_table(df, path, partition_by=partition_by, sort_by=sort_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as CSV files with a header line.  Array columns are joined with ';'."""
     from pyspark.sql import functions as F
