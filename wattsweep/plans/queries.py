@@ -285,3 +285,34 @@ def describe_inputs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_intervals(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
     return profile.leading_intervals(_run(spark, data_dir).hours, n)
+
+
+# ---- streams ------------------------------------------------------------------------------
+def _stream(spark: SparkSession, data_dir: str, name: str):
+    from wattsweep.streaming import ReadingStream
+
+    return ReadingStream(spark, data_dir, new_run_dir(spark, name), tables=read_tables(spark, data_dir))
+
+
+def ingest_meter_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean series kept current from the delivery stream (quarantine alongside)."""
+    s = _stream(spark, data_dir, "ingest-stream")
+    s.run_ingest()
+    return s.clean()
+
+
+def scenario_sweep_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-battery sweep results kept current from the delivery stream."""
+    s = _stream(spark, data_dir, "sweep-stream")
+    s.run_sweep()
+    like = SettlementRun(spark, read_tables(spark, data_dir), materialize=False).sweep
+    return s.sweep_results(like)
+
+
+def storage_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly battery balances kept current from the delivery stream."""
+    s = _stream(spark, data_dir, "balance-stream")
+    s.run_storage_balance()
+    like = storage.storage_balance(SettlementRun(spark, read_tables(spark, data_dir),
+                                                 materialize=False).storage_hourly)
+    return s.storage_balances(like)
