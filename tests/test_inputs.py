@@ -141,3 +141,9 @@ def test_site_rejections_and_eligibility(spark):
     hours = run.hours.collect()
     assert [h.site_id for h in hours] == [1]
     assert hours[0].load_kwh == pytest.approx(500.0)
+
+
+def test_rec_price_curve(spark):
+    rows = tariff.rec_price_curve(spark, 2024, 2026, 100.0, 0.5).orderBy("year").collect()
+    assert [(r.year, r.value) for r in rows] == [(2024, 100.0), (2025, 150.0), (2026, 225.0)]
+    assert tariff.rec_price_curve(spark, 2026, 2024, 100.0, 0.5).count() == 0

@@ -151,3 +151,15 @@ def amortize_contract_fee(projected_rates: DataFrame, projected_fees: DataFrame)
             .join(broadcast_small(projected_fees), ["tariff_id", "year"])
             .select("tariff_id", "ts", "year",
                     (F.col("contract_fee") / hours_in_year.cast("double")).alias("contract_fee_hourly")))
+
+
+def rec_price_curve(spark: SparkSession, start_year: int, end_year: int, initial_rec: float,
+                    rate_increase: float) -> DataFrame:
+    """Yearly renewable energy certificate price with compound growth, end year included:
+    ``initial_rec * (1 + g) ** (year - start_year)``.  Empty when ``end_year < start_year``."""
+    if end_year < start_year:
+        return spark.createDataFrame([], "year int, value double")
+    years = spark.range(start_year, end_year + 1).select(F.col("id").cast("int").alias("year"))
+    growth = F.pow(F.lit(1.0) + F.lit(float(rate_increase)),
+                   (F.col("year") - F.lit(start_year)).cast("double"))
+    return years.select("year", (F.lit(float(initial_rec)) * growth).alias("value"))
