@@ -6,9 +6,9 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import make_tables, reading, terms_row
+from compare import assert_same_rows
 from wattsweep.operators import compare, ingest
 from wattsweep.plans.refresh import refresh_results
 from wattsweep.plans.run import SettlementRun
@@ -35,10 +35,6 @@ def _split_files(spark, schema, batches, folder, start=0):
         shutil.copy(glob.glob(stage + "/d/part-*.parquet")[0], f"{folder}/meter_readings_{i}.parquet")
 
 
-def _rounded(df):
-    return df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
-
-
 def test_stream_with_restart_equals_batch(spark):
     first, later, old = _deliveries()
     sites = [(1, 1, "T", 2.0, "a"), (2, 1, "T", 1.0, "b")]
@@ -59,13 +55,10 @@ def test_stream_with_restart_equals_batch(spark):
     clean, quarantine = ingest.ingest(tables.meter_readings)
     assert sorted(s.clean().collect()) == sorted(clean.collect())
     assert s.quarantine().count() == quarantine.count() == 1
-    got = _rounded(s.sweep_results(batch.sweep))
-    want = _rounded(batch.sweep)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert_same_rows(s.sweep_results(batch.sweep), batch.sweep, ["site_id", "terms_id", "ppa_percent"])
     from wattsweep.operators import storage
-    want_b = _rounded(storage.storage_balance(batch.storage_hourly))
-    got_b = _rounded(s.storage_balances(want_b))
-    assert got_b.count() == want_b.count() and got_b.exceptAll(want_b).count() == 0
+    want_b = storage.storage_balance(batch.storage_hourly)
+    assert_same_rows(s.storage_balances(want_b), want_b, ["site_id", "terms_id", "ppa_percent", "ts"])
 
 
 def test_refresh_replaces_only_changed_sites(spark):
@@ -82,9 +75,8 @@ def test_refresh_replaces_only_changed_sites(spark):
     out = refresh_results(tables, stored_versions, stored, new, tempfile.mkdtemp(prefix="refresh-"))
     assert sorted(r.site_id for r in out["changed_sites"].collect()) == [1, 2]
     full = SettlementRun(spark, tables, materialize=False)
-    want = _rounded(compare.tag_results(full.sweep, full.sweep_storage))
-    got = _rounded(out["results"])
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert_same_rows(out["results"], compare.tag_results(full.sweep, full.sweep_storage),
+                     ["site_id", "terms_id", "ppa_percent", "with_storage"])
     # Site 2 became ineligible (a quarantined restatement): it has no rows any more.
     assert out["results"].filter("site_id = 2").count() == 0
     assert out["results"].filter("site_id = 3").count() == stored.filter("site_id = 3").count()

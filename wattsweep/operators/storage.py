@@ -1,9 +1,9 @@
 """Battery (ESS) settlement: a path-dependent stored-energy balance per site, terms and coverage.
 
 The balance is clamped to ``[0, C]`` at every hour, so it is not a clamped running sum and cannot
-be a window ``sum``.  Each ``(site, terms)`` group (one site's hours, bounded by its data window)
-is scanned once in time order inside ``applyInPandas``; NumPy steps all coverage levels of the
-terms row together, and only the scan runs in Python.  Pricing of the no-battery quantities uses
+be a window ``sum``.  Each site's hours (bounded by its data window) are co-grouped with the site's
+battery terms rows and scanned once in time order inside ``applyInPandas``; NumPy steps every
+coverage level of every battery terms row together, and only the scan runs in Python.  Pricing of the no-battery quantities uses
 the same formulas as :mod:`wattsweep.operators.settlement`.
 """
 
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattsweep.operators.settlement import results_from_sums
-from wattsweep.session import broadcast_small
 
 # The scan functions run in Python workers.  Shipping this module by value means executors need
 # numpy and pandas, not an installed copy of this package.
@@ -60,46 +59,51 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def storage_terms(valid: DataFrame) -> DataFrame:
-    """Valid terms rows that include a battery, with a null PPA emission factor read as 0."""
-    return (valid.filter(F.col("ess_include"))
-            .select(*TERMS_PARAMS)
-            .withColumn("ppa_emission_factor", F.coalesce("ppa_emission_factor", F.lit(0.0))))
-
-
-def size_storage(hours: DataFrame, valid: DataFrame) -> DataFrame:
+def size_storage(hours: DataFrame, plan: DataFrame) -> DataFrame:
     """Battery size per eligible site and battery terms row: ``peak_solar_mw`` is the site's
     maximum solar share times its capacity; ``ess_capacity_kwh`` is that times the terms' ratio
     times 1000.  It does not depend on coverage."""
     peak = (hours.groupBy("site_id", "load_capacity_mw")
             .agg(F.max("solar").alias("max_solar"))
             .select("site_id", (F.col("max_solar") * F.col("load_capacity_mw")).alias("peak_solar_mw")))
-    terms = storage_terms(valid).select("terms_id", "ess_capacity")
-    return (peak.crossJoin(broadcast_small(terms))
+    terms = plan.filter(F.col("ess_include")).select("site_id", "terms_id", "ess_capacity")
+    return (peak.join(terms, "site_id")
             .select("site_id", "terms_id", "peak_solar_mw",
                     (F.col("peak_solar_mw") * F.col("ess_capacity") * F.lit(1000.0)).alias("ess_capacity_kwh")))
 
 
-def _scan_group(pdf: pd.DataFrame):
-    """Settle one site under one battery terms row at all its coverage levels, hour by hour."""
-    pdf = pdf.sort_values("ts", kind="stable")
-    first = pdf.iloc[0]
-    pct = np.arange(int(first["ppa_range_start"]), int(first["ppa_range_end"]) + 1,
-                    int(first["ppa_range_step"]), dtype=np.int64)
-    p = float(first["ppa_price"])
-    mintake = float(first["ppa_mintake"])
-    resell = bool(first["ppa_resell"])
-    resell_rate = float(first["ppa_resellrate"])
-    ef = float(first["ppa_emission_factor"])
-    ess_price = float(first["ess_price"])
-    cap_mw = float(first["load_capacity_mw"])
-    peak_solar_mw = float(pdf["solar"].max()) * cap_mw
-    capacity = peak_solar_mw * float(first["ess_capacity"]) * 1000.0
-
-    L = pdf["load_kwh"].to_numpy(dtype=np.float64)[:, None]
-    r = pdf["rate"].to_numpy(dtype=np.float64)[:, None]
-    e = pdf["emission"].to_numpy(dtype=np.float64)[:, None]
-    g = pdf["solar_kwh"].to_numpy(dtype=np.float64)[:, None] * pct.astype(np.float64)[None, :] / 100.0
+def _scan_site(hours: pd.DataFrame, plan: pd.DataFrame):
+    """Settle one site under all its battery terms rows and their coverage levels, hour by hour.
+
+    Scenarios of every terms row are laid side by side as columns of (hours x scenarios) arrays,
+    with each scenario's parameters as a vector, so one pass over the hours steps them all."""
+    hours = hours.sort_values("ts", kind="stable")
+    cap_mw = float(hours["load_capacity_mw"].iloc[0])
+    peak_solar_mw = float(hours["solar"].max()) * cap_mw
+    blocks = []
+    for row in plan.sort_values("terms_id").itertuples(index=False):
+        pct = np.arange(int(row.ppa_range_start), int(row.ppa_range_end) + 1, int(row.ppa_range_step),
+                        dtype=np.int64)
+        blocks.append((row, pct))
+    pct = np.concatenate([b for _, b in blocks])
+
+    def per_scenario(field, cast=float):
+        return np.concatenate([np.full(len(b), cast(getattr(row, field))) for row, b in blocks])
+
+    terms_id = np.concatenate([np.full(len(b), row.terms_id, dtype=object) for row, b in blocks])
+    p = per_scenario("ppa_price")
+    mintake = per_scenario("ppa_mintake")
+    resell = per_scenario("ppa_resell", bool)
+    resell_rate = per_scenario("ppa_resellrate")
+    ef = per_scenario("ppa_emission_factor")
+    ess_price = per_scenario("ess_price")
+    carbon_price = per_scenario("carbon_price")
+    capacity = peak_solar_mw * per_scenario("ess_capacity") * 1000.0
+
+    L = hours["load_kwh"].to_numpy(dtype=np.float64)[:, None]
+    r = hours["rate"].to_numpy(dtype=np.float64)[:, None]
+    e = hours["emission"].to_numpy(dtype=np.float64)[:, None]
+    g = hours["solar_kwh"].to_numpy(dtype=np.float64)[:, None] * pct.astype(np.float64)[None, :] / 100.0
     m = g * mintake
     o = np.where(p < r, np.minimum(g - m, np.maximum(L - m, 0.0)), 0.0)
     u = m + o
@@ -110,49 +114,48 @@ def _scan_group(pdf: pd.DataFrame):
     opening = np.empty_like(g)
     charge = np.empty_like(g)
     discharge = np.empty_like(g)
-    s = np.zeros(n_scen)
+    soc = np.zeros(n_scen)
     for i in range(n_hours):
-        opening[i] = s
-        c = np.minimum(x[i], np.maximum(capacity - s, 0.0))
-        dis = np.minimum(d[i], s)
+        opening[i] = soc
+        c = np.minimum(x[i], np.maximum(capacity - soc, 0.0))
+        dis = np.minimum(d[i], soc)
         charge[i] = c
         discharge[i] = dis
-        s = s + c - dis
+        soc = soc + c - dis
     spill = x - charge
-    resold = spill if resell else np.zeros_like(spill)
+    resold = np.where(resell, spill, 0.0)
     grid = d - discharge
-    return dict(pdf=pdf, first=first, pct=pct, p=p, ef=ef, ess_price=ess_price, resell_rate=resell_rate,
-                cap_mw=cap_mw, peak_solar_mw=peak_solar_mw, capacity=capacity, L=L, r=r, e=e, g=g,
-                u=u, x=x, d=d, opening=opening, charge=charge, discharge=discharge, spill=spill,
-                resold=resold, grid=grid)
+    return dict(hours=hours, site_id=int(hours["site_id"].iloc[0]), terms_id=terms_id, pct=pct, p=p,
+                ef=ef, ess_price=ess_price, resell_rate=resell_rate, carbon_price=carbon_price,
+                fee=float(hours["contract_fee"].iloc[0]), cap_mw=cap_mw, peak_solar_mw=peak_solar_mw,
+                capacity=capacity, L=L, r=r, e=e, g=g, u=u, x=x, d=d, opening=opening, charge=charge,
+                discharge=discharge, spill=spill, resold=resold, grid=grid)
 
 
-def _totals(pdf: pd.DataFrame) -> pd.DataFrame:
-    z = _scan_group(pdf)
+def _totals(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+    if hours.empty or plan.empty:
+        return pd.DataFrame({f.name: [] for f in TOTALS_SCHEMA.fields})
+    z = _scan_site(hours, plan)
     L, u, grid, p = z["L"], z["u"], z["grid"], z["p"]
     used = np.minimum(u, L)
-    ts = z["pdf"]["ts"].to_numpy()
+    ts = z["hours"]["ts"].to_numpy()
     peak = grid.max(axis=0)
     at_peak = grid == peak[None, :]
-    first_at_peak = at_peak.argmax(axis=0)
     positive = peak > 0
     n = len(z["pct"])
-    first = z["first"]
-    ppa_emis = (used * z["ef"]).sum(axis=0)
-    grid_emis = (grid * z["e"]).sum(axis=0)
     return pd.DataFrame({
-        "site_id": np.full(n, first["site_id"], dtype=np.int64),
-        "terms_id": [first["terms_id"]] * n,
+        "site_id": np.full(n, z["site_id"], dtype=np.int64),
+        "terms_id": z["terms_id"],
         "ppa_percent": z["pct"].astype(np.int32),
-        "contract_fee": np.full(n, float(first["contract_fee"])),
-        "carbon_price": np.full(n, float(first["carbon_price"])),
+        "contract_fee": np.full(n, z["fee"]),
+        "carbon_price": z["carbon_price"],
         "load_capacity_mw": np.full(n, z["cap_mw"]),
         "peak_solar_mw": np.full(n, z["peak_solar_mw"]),
-        "ess_capacity_kwh": np.full(n, z["capacity"]),
+        "ess_capacity_kwh": z["capacity"],
         "ppa_gross": (u * p).sum(axis=0),
         "resale_sum": (z["resold"] * p * z["resell_rate"]).sum(axis=0),
         "peak_grid": peak,
-        "peak_ts": pd.Series(np.where(positive, ts[first_at_peak], np.datetime64("NaT"))),
+        "peak_ts": pd.Series(np.where(positive, ts[at_peak.argmax(axis=0)], np.datetime64("NaT"))),
         "peak_hours": np.where(positive, at_peak.sum(axis=0), 0).astype(np.int64),
         "grid_energy": (grid * z["r"]).sum(axis=0),
         "emissions": (used * z["ef"] + grid * z["e"]).sum(axis=0),
@@ -163,23 +166,24 @@ def _totals(pdf: pd.DataFrame) -> pd.DataFrame:
         "purchase_sum": u.sum(axis=0),
         "excess_sum": z["x"].sum(axis=0),
         "resold_sum": z["resold"].sum(axis=0),
-        "ppa_emissions": ppa_emis,
-        "grid_emissions": grid_emis,
+        "ppa_emissions": (used * z["ef"]).sum(axis=0),
+        "grid_emissions": (grid * z["e"]).sum(axis=0),
     })
 
 
-def _hourly(pdf: pd.DataFrame) -> pd.DataFrame:
-    z = _scan_group(pdf)
+def _hourly(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+    if hours.empty or plan.empty:
+        return pd.DataFrame({f.name: [] for f in HOURLY_SCHEMA.fields})
+    z = _scan_site(hours, plan)
     n_hours, n_scen = z["g"].shape
-    first = z["first"]
-    ts = z["pdf"]["ts"].to_numpy()
+    ts = z["hours"]["ts"].to_numpy()
 
     def flat(a):
         return np.ascontiguousarray(a).reshape(-1)
 
     return pd.DataFrame({
-        "site_id": np.full(n_hours * n_scen, first["site_id"], dtype=np.int64),
-        "terms_id": [first["terms_id"]] * (n_hours * n_scen),
+        "site_id": np.full(n_hours * n_scen, z["site_id"], dtype=np.int64),
+        "terms_id": np.tile(z["terms_id"], n_hours),
         "ppa_percent": np.tile(z["pct"].astype(np.int32), n_hours),
         "ts": np.repeat(ts, n_scen),
         "load_kwh": np.repeat(z["L"][:, 0], n_scen),
@@ -197,16 +201,19 @@ def _hourly(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _scan_input(hours: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each settlement hour paired with each battery terms row (a small parameter table)."""
-    return hours.select(*HOUR_INPUT).crossJoin(broadcast_small(storage_terms(valid)))
+def _cogrouped(hours: DataFrame, plan: DataFrame):
+    """A site's hours (shipped once) next to its battery terms rows."""
+    # Fresh attribute for the key: both sides may descend from the same sites table.
+    storage_plan = (plan.filter(F.col("ess_include"))
+                    .select(F.col("site_id").alias("site_id"), *TERMS_PARAMS))
+    site_hours = hours.select(*HOUR_INPUT).join(
+        storage_plan.select(F.col("site_id").alias("site_id")).distinct(), "site_id", "left_semi")
+    return site_hours.groupBy("site_id").cogroup(storage_plan.groupBy("site_id"))
 
 
-def storage_totals(hours: DataFrame, valid: DataFrame) -> DataFrame:
+def storage_totals(hours: DataFrame, plan: DataFrame) -> DataFrame:
     """Per site, battery terms row and coverage: the sums a battery settlement needs."""
-    return (_scan_input(hours, valid)
-            .groupBy("site_id", "terms_id")
-            .applyInPandas(_totals, schema=TOTALS_SCHEMA))
+    return _cogrouped(hours, plan).applyInPandas(_totals, schema=TOTALS_SCHEMA)
 
 
 def scenario_sweep_storage(totals: DataFrame) -> DataFrame:
@@ -214,11 +221,9 @@ def scenario_sweep_storage(totals: DataFrame) -> DataFrame:
     return results_from_sums(totals, extra=["ess_capacity_kwh", "peak_solar_mw"])
 
 
-def storage_hourly(hours: DataFrame, valid: DataFrame) -> DataFrame:
+def storage_hourly(hours: DataFrame, plan: DataFrame) -> DataFrame:
     """Per site, battery terms row, coverage and hour: the battery ledger and balances."""
-    return (_scan_input(hours, valid)
-            .groupBy("site_id", "terms_id")
-            .applyInPandas(_hourly, schema=HOURLY_SCHEMA))
+    return _cogrouped(hours, plan).applyInPandas(_hourly, schema=HOURLY_SCHEMA)
 
 
 def storage_balance(hourly: DataFrame) -> DataFrame:

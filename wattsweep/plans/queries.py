@@ -147,12 +147,12 @@ def grid_only_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    return settlement.monthly_scenario_summary(r.hours, r.grid)
+    return settlement.monthly_scenario_summary(r.hours, r.plan)
 
 
 def demand_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    a = settlement.demand_peak(r.hours, r.grid)
+    a = settlement.demand_peak(r.hours, r.plan)
     b = r.storage_sums.select(
         "site_id", "terms_id", "ppa_percent", F.lit(True).alias("with_storage"),
         F.greatest(F.lit(0.0), F.col("peak_grid")).alias("peak_grid_kw"), "peak_ts", "peak_hours",
@@ -162,7 +162,7 @@ def demand_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    return storage.size_storage(r.hours, r.valid_terms)
+    return storage.size_storage(r.hours, r.plan)
 
 
 def storage_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def multiyear_contract_settlement(spark: SparkSession, data_dir: str,
                                   num_years: int = PROJECTION_YEARS,
                                   rate_increase: float = PROJECTION_RATE_INCREASE) -> DataFrame:
     r = _run(spark, data_dir)
-    return settlement.multiyear_settlement(r.hours, r.grid, start_year, num_years, rate_increase)
+    return settlement.multiyear_settlement(r.hours, r.plan, start_year, num_years, rate_increase)
 
 
 # ---- comparisons --------------------------------------------------------------------------

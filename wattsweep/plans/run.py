@@ -55,8 +55,7 @@ class SettlementRun:
     # ---- readings ------------------------------------------------------------------------
     @cached_property
     def versions(self) -> DataFrame:
-        return self._written(ingest.latest_versions(self.t.meter_readings), "versions",
-                             ["site_id", "ts"])
+        return self._written(ingest.latest_versions(self.t.meter_readings), "versions", [])
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -119,13 +118,17 @@ class SettlementRun:
 
     @cached_property
     def hours(self) -> DataFrame:
-        return self._written(prepare.settlement_hours(self.priced, self.eligible), "hours",
-                             ["site_id", "ts"])
+        return self._written(prepare.settlement_hours(self.priced, self.eligible), "hours", [])
+
+    @cached_property
+    def plan(self) -> DataFrame:
+        """Eligible sites x valid terms rows, with each row's coverage levels."""
+        return self._small(settlement.settlement_plan(self.eligible, self.valid_terms))
 
     # ---- sweeps --------------------------------------------------------------------------
     @cached_property
     def sums(self) -> DataFrame:
-        return settlement.sweep_sums(self.hours, self.grid)
+        return settlement.sweep_sums(self.hours, self.plan)
 
     @cached_property
     def sweep(self) -> DataFrame:
@@ -133,7 +136,7 @@ class SettlementRun:
 
     @cached_property
     def storage_sums(self) -> DataFrame:
-        return storage.storage_totals(self.hours, self.valid_terms)
+        return storage.storage_totals(self.hours, self.plan)
 
     @cached_property
     def sweep_storage(self) -> DataFrame:
@@ -141,7 +144,7 @@ class SettlementRun:
 
     @cached_property
     def storage_hourly(self) -> DataFrame:
-        return storage.storage_hourly(self.hours, self.valid_terms)
+        return storage.storage_hourly(self.hours, self.plan)
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -158,8 +161,8 @@ class SettlementRun:
     # ---- detail period -------------------------------------------------------------------
     @cached_property
     def ledger(self) -> DataFrame:
-        return settlement.hourly_ledger(self.hours, self.grid, self.include_end_day)
+        return settlement.hourly_ledger(self.hours, self.plan, self.include_end_day)
 
     @cached_property
     def period(self) -> DataFrame:
-        return report.period_hours(self.hours, self.valid_terms, self.include_end_day)
+        return report.period_hours(self.hours, self.plan, self.include_end_day)
