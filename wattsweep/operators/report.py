@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattsweep.functions import per_kwh
 from wattsweep.operators.settlement import SCENARIO_KEY, period_filter
+from wattsweep.session import broadcast_small
 
 LEDGER_SUMS = ["ppa_gen_kwh", "mandatory_kwh", "optional_kwh", "purchase_kwh", "ppa_cost",
                "grid_kwh", "grid_energy_cost", "excess_kwh", "resell_revenue", "energy_cost"]
@@ -31,10 +32,11 @@ def annual_summary(ledger: DataFrame) -> DataFrame:
                     per_kwh("energy_cost", L).alias("energy_cost_per_kwh")))
 
 
-def period_hours(hours: DataFrame, plan: DataFrame, include_end_day: bool = False) -> DataFrame:
-    """Each eligible site's hours inside each valid terms row's period."""
-    terms = plan.select("site_id", "terms_id", "ppa_price", "period_start", "period_end")
-    return hours.join(terms, "site_id").filter(period_filter(include_end_day))
+def period_hours(hours: DataFrame, terms: DataFrame, include_end_day: bool = False) -> DataFrame:
+    """Each eligible site's hours inside each valid terms row's period (the terms table is a
+    small parameter table, counted before it is broadcast)."""
+    t = terms.select("terms_id", "ppa_price", "period_start", "period_end")
+    return hours.crossJoin(broadcast_small(t)).filter(period_filter(include_end_day))
 
 
 def period_summary(period: DataFrame) -> DataFrame:

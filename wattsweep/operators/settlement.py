@@ -32,25 +32,24 @@ TERMS_PARAMS = ["terms_id", "ppa_price", "ppa_mintake", "ppa_resell", "ppa_resel
                 "ppa_range_start", "ppa_range_end", "ppa_range_step", "period_start", "period_end"]
 
 
-def settlement_plan(sites: DataFrame, valid: DataFrame) -> DataFrame:
-    """What to settle: one row per eligible site and valid terms row, with the terms' parameters
-    and its coverage levels as an array.
-
-    Its size is sites x terms rows, independent of the hours; the terms table is counted before it
-    is broadcast into the pairing."""
-    terms = (valid.select(*TERMS_PARAMS)
-             .withColumn("ppa_emission_factor", F.coalesce("ppa_emission_factor", F.lit(0.0)))
-             .withColumn("percents", F.sequence("ppa_range_start", "ppa_range_end", "ppa_range_step")))
-    return sites.select("site_id").crossJoin(broadcast_small(terms))
-
-
-def expand_scenarios(hours: DataFrame, plan: DataFrame) -> DataFrame:
-    """Pair every settlement hour with every scenario of its site's plan.
-
-    An equi-join on ``site_id`` (the planner broadcasts the plan when its size allows, otherwise
-    both sides are shuffled by site) followed by ``explode`` of the coverage levels, so the whole
-    expansion and the aggregate that consumes it stay in one code-generated stage."""
-    return (hours.join(plan, "site_id")
+def sweep_terms(valid: DataFrame) -> DataFrame:
+    """Valid terms rows with their parameters and coverage levels as an array (a null PPA emission
+    factor counts as 0).  This is the parameter table of every sweep: one row per contract
+    candidate, independent of the meter data."""
+    return (valid.select(*TERMS_PARAMS)
+            .withColumn("ppa_emission_factor", F.coalesce("ppa_emission_factor", F.lit(0.0)))
+            .withColumn("percents", F.sequence("ppa_range_start", "ppa_range_end", "ppa_range_step")))
+
+
+def expand_scenarios(hours: DataFrame, terms: DataFrame) -> DataFrame:
+    """Pair every settlement hour with every scenario: each contract candidate of the parameter
+    table, at each of its coverage levels.
+
+    The parameter table is counted before it is broadcast, so the pairing needs no shuffle of the
+    hours at any scale; the coverage levels are generated with ``explode``.  The pairing, the
+    settlement expressions and the partial aggregate that consumes them run in one code-generated
+    stage."""
+    return (hours.crossJoin(broadcast_small(terms))
             .withColumn("ppa_percent", F.explode("percents"))
             .withColumn("ppa_factor", F.col("ppa_percent") / F.lit(100.0))
             .withColumn("ppa_scenario", F.concat(F.lit("PPA"), F.col("ppa_percent").cast("string")))
@@ -108,9 +107,9 @@ def results_from_sums(sums: DataFrame, extra: list[str] | None = None) -> DataFr
     return out
 
 
-def sweep_sums(hours: DataFrame, plan: DataFrame) -> DataFrame:
+def sweep_sums(hours: DataFrame, terms: DataFrame) -> DataFrame:
     """Per-scenario sums of the no-battery settlement; one hash aggregate over the expansion."""
-    s = settle(expand_scenarios(hours, plan))
+    s = settle(expand_scenarios(hours, terms))
     resold = F.when(F.col("ppa_resell"), F.col("x")).otherwise(F.lit(0.0))
     return (s.groupBy(*SCENARIO_KEY, "contract_fee", "carbon_price", "load_capacity_mw")
             .agg(F.sum(F.col("u") * F.col("ppa_price")).alias("ppa_gross"),
@@ -178,34 +177,34 @@ def period_filter(include_end_day: bool = False):
     return (F.col("ts") >= F.col("period_start")) & (F.col("ts") <= end)
 
 
-def hourly_ledger(hours: DataFrame, plan: DataFrame, include_end_day: bool = False) -> DataFrame:
+def hourly_ledger(hours: DataFrame, terms: DataFrame, include_end_day: bool = False) -> DataFrame:
     """One row per eligible site, valid terms row, scenario and hour of the terms' period."""
-    expanded = expand_scenarios(hours, plan).filter(period_filter(include_end_day))
+    expanded = expand_scenarios(hours, terms).filter(period_filter(include_end_day))
     return ledger_columns(settle(expanded))
 
 
-def monthly_scenario_summary(hours: DataFrame, plan: DataFrame) -> DataFrame:
+def monthly_scenario_summary(hours: DataFrame, terms: DataFrame) -> DataFrame:
     """Per site, terms, coverage and calendar month over all hours: energy and cost sums."""
-    led = ledger_columns(settle(expand_scenarios(hours, plan)))
+    led = ledger_columns(settle(expand_scenarios(hours, terms)))
     sums = ["load_kwh", "ppa_gen_kwh", "purchase_kwh", "excess_kwh", "grid_kwh", "ppa_cost",
             "grid_energy_cost", "resell_revenue", "energy_cost"]
     return (led.groupBy(*SCENARIO_KEY, "month")
             .agg(F.count(F.lit(1)).alias("hours"), *[F.sum(c).alias(c) for c in sums]))
 
 
-def demand_peak(hours: DataFrame, plan: DataFrame) -> DataFrame:
+def demand_peak(hours: DataFrame, terms: DataFrame) -> DataFrame:
     """The hour that sets each no-battery scenario's demand charge: the largest grid purchase,
     its earliest hour and how many hours reach it.
 
     First pass: max and earliest argmax per scenario in one aggregate.  Second pass: the site's
     hours are joined to its scenario maxima on ``site_id`` (an equi-join, so the hours, not the
-    expanded rows, are what moves) and the hours at the maximum are counted."""
-    s = settle(expand_scenarios(hours, plan))
+    hours x scenarios rows, are what may move) and the hours at the maximum are counted."""
+    s = settle(expand_scenarios(hours, terms))
     peaks = (s.groupBy(*SCENARIO_KEY, "contract_fee")
              .agg(F.max("d").alias("raw_max"),
                   F.min_by("ts", F.struct(-F.col("d"), F.col("ts"))).alias("argmax_ts")))
     targets = (peaks.select(*SCENARIO_KEY, "raw_max")
-               .join(plan.drop("percents"), ["site_id", "terms_id"]))
+               .join(broadcast_small(terms.drop("percents")), "terms_id"))
     at_max = hours.join(targets, "site_id")
     counts = (settle(at_max).filter(F.col("d") == F.col("raw_max"))
               .groupBy(*SCENARIO_KEY).agg(F.count(F.lit(1)).alias("at_max")))
@@ -219,7 +218,7 @@ def demand_peak(hours: DataFrame, plan: DataFrame) -> DataFrame:
                     (peak * F.col("contract_fee")).alias("grid_demand_cost")))
 
 
-def multiyear_settlement(hours: DataFrame, plan: DataFrame, start_year: int, num_years: int,
+def multiyear_settlement(hours: DataFrame, terms: DataFrame, start_year: int, num_years: int,
                          rate_increase: float) -> DataFrame:
     """Settle each site's observed hourly shape over future years at escalated prices.
 
@@ -243,7 +242,7 @@ def multiyear_settlement(hours: DataFrame, plan: DataFrame, start_year: int, num
               .filter(~is_feb29 | leap)
               .withColumn("rate", F.col("rate") * growth)
               .withColumn("contract_fee", F.col("contract_fee") * growth))
-    s = settle(expand_scenarios(future, plan))
+    s = settle(expand_scenarios(future, terms))
     sums = (s.groupBy(*SCENARIO_KEY, "year", "contract_fee")
             .agg(F.sum("load_kwh").alias("load_kwh"),
                  F.sum(F.col("u") * F.col("ppa_price")).alias("ppa_gross"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattsweep.operators.settlement import results_from_sums
+from wattsweep.session import broadcast_small
 
 # The scan functions run in Python workers.  Shipping this module by value means executors need
 # numpy and pandas, not an installed copy of this package.
@@ -59,6 +60,14 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+def storage_plan(eligible: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each eligible site paired with each valid terms row that includes a battery: the groups of
+    the battery scan.  Sites x battery terms rows; the terms side is counted before broadcast."""
+    terms = (valid.filter(F.col("ess_include")).select(*TERMS_PARAMS)
+             .withColumn("ppa_emission_factor", F.coalesce("ppa_emission_factor", F.lit(0.0))))
+    return eligible.select("site_id").crossJoin(broadcast_small(terms))
+
+
 def size_storage(hours: DataFrame, plan: DataFrame) -> DataFrame:
     """Battery size per eligible site and battery terms row: ``peak_solar_mw`` is the site's
     maximum solar share times its capacity; ``ess_capacity_kwh`` is that times the terms' ratio
@@ -66,7 +75,7 @@ def size_storage(hours: DataFrame, plan: DataFrame) -> DataFrame:
     peak = (hours.groupBy("site_id", "load_capacity_mw")
             .agg(F.max("solar").alias("max_solar"))
             .select("site_id", (F.col("max_solar") * F.col("load_capacity_mw")).alias("peak_solar_mw")))
-    terms = plan.filter(F.col("ess_include")).select("site_id", "terms_id", "ess_capacity")
+    terms = plan.select("site_id", "terms_id", "ess_capacity")
     return (peak.join(terms, "site_id")
             .select("site_id", "terms_id", "peak_solar_mw",
                     (F.col("peak_solar_mw") * F.col("ess_capacity") * F.lit(1000.0)).alias("ess_capacity_kwh")))
@@ -204,11 +213,10 @@ def _hourly(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
 def _cogrouped(hours: DataFrame, plan: DataFrame):
     """A site's hours (shipped once) next to its battery terms rows."""
     # Fresh attribute for the key: both sides may descend from the same sites table.
-    storage_plan = (plan.filter(F.col("ess_include"))
-                    .select(F.col("site_id").alias("site_id"), *TERMS_PARAMS))
+    groups = plan.select(F.col("site_id").alias("site_id"), *TERMS_PARAMS)
     site_hours = hours.select(*HOUR_INPUT).join(
-        storage_plan.select(F.col("site_id").alias("site_id")).distinct(), "site_id", "left_semi")
-    return site_hours.groupBy("site_id").cogroup(storage_plan.groupBy("site_id"))
+        groups.select(F.col("site_id").alias("site_id")).distinct(), "site_id", "left_semi")
+    return site_hours.groupBy("site_id").cogroup(groups.groupBy("site_id"))
 
 
 def storage_totals(hours: DataFrame, plan: DataFrame) -> DataFrame:

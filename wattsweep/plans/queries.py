@@ -147,12 +147,12 @@ def grid_only_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    return settlement.monthly_scenario_summary(r.hours, r.plan)
+    return settlement.monthly_scenario_summary(r.hours, r.terms)
 
 
 def demand_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    a = settlement.demand_peak(r.hours, r.plan)
+    a = settlement.demand_peak(r.hours, r.terms)
     b = r.storage_sums.select(
         "site_id", "terms_id", "ppa_percent", F.lit(True).alias("with_storage"),
         F.greatest(F.lit(0.0), F.col("peak_grid")).alias("peak_grid_kw"), "peak_ts", "peak_hours",
@@ -184,7 +184,7 @@ def multiyear_contract_settlement(spark: SparkSession, data_dir: str,
                                   num_years: int = PROJECTION_YEARS,
                                   rate_increase: float = PROJECTION_RATE_INCREASE) -> DataFrame:
     r = _run(spark, data_dir)
-    return settlement.multiyear_settlement(r.hours, r.plan, start_year, num_years, rate_increase)
+    return settlement.multiyear_settlement(r.hours, r.terms, start_year, num_years, rate_increase)
 
 
 # ---- comparisons --------------------------------------------------------------------------

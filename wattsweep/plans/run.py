@@ -120,15 +120,20 @@ class SettlementRun:
     def hours(self) -> DataFrame:
         return self._written(prepare.settlement_hours(self.priced, self.eligible), "hours", [])
 
+    @cached_property
+    def terms(self) -> DataFrame:
+        """Valid terms rows with their coverage levels: the sweep's parameter table."""
+        return self._small(settlement.sweep_terms(self.valid_terms))
+
     @cached_property
     def plan(self) -> DataFrame:
-        """Eligible sites x valid terms rows, with each row's coverage levels."""
-        return self._small(settlement.settlement_plan(self.eligible, self.valid_terms))
+        """Eligible sites x valid battery terms rows: the groups of the battery scan."""
+        return self._small(storage.storage_plan(self.eligible, self.valid_terms))
 
     # ---- sweeps --------------------------------------------------------------------------
     @cached_property
     def sums(self) -> DataFrame:
-        return settlement.sweep_sums(self.hours, self.plan)
+        return settlement.sweep_sums(self.hours, self.terms)
 
     @cached_property
     def sweep(self) -> DataFrame:
@@ -161,8 +166,8 @@ class SettlementRun:
     # ---- detail period -------------------------------------------------------------------
     @cached_property
     def ledger(self) -> DataFrame:
-        return settlement.hourly_ledger(self.hours, self.plan, self.include_end_day)
+        return settlement.hourly_ledger(self.hours, self.terms, self.include_end_day)
 
     @cached_property
     def period(self) -> DataFrame:
-        return report.period_hours(self.hours, self.plan, self.include_end_day)
+        return report.period_hours(self.hours, self.terms, self.include_end_day)
