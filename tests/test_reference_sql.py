@@ -21,6 +21,25 @@ CASES = {
     "ledger": (q.hourly_ledger_report, R.HOURLY_LEDGER_SQL, ["site_id", "terms_id", "ppa_percent", "ts"]),
     "balance": (q.storage_balance, R.STORAGE_BALANCE_SQL, ["site_id", "terms_id", "ppa_percent", "ts"]),
     "optimal": (q.optimal_scenario, R.OPTIMAL_NO_STORAGE_SQL, ["site_id", "terms_id", "with_storage"]),
+    "rejections": (q.site_rejections, R.SITE_REJECTIONS_SQL, ["site_id"]),
+    "quality": (q.reading_quality_report, R.READING_QUALITY_REPORT_SQL, ["site_id"]),
+    "restatements": (q.restatement_audit, R.RESTATEMENT_AUDIT_SQL, ["site_id", "ts"]),
+    "gaps": (q.reading_gap_report, R.READING_GAP_REPORT_SQL, ["site_id", "gap_start"]),
+    "daily_shape": (q.daily_shape, R.DAILY_SHAPE_SQL, ["site_id", "hour"]),
+    "input_review": (q.input_review_report, R.INPUT_REVIEW_REPORT_SQL, ["site_id"]),
+    "calendar": (q.build_priced_calendar, R.BUILD_PRICED_CALENDAR_SQL, ["tariff_id", "ts"]),
+    "rate_overview": (q.rate_overview, R.RATE_OVERVIEW_SQL, ["tariff_id"]),
+    "rate_by_hour": (q.rate_by_hour, R.RATE_BY_HOUR_SQL, ["tariff_id", "hour"]),
+    "annual": (q.annual_summary, R.ANNUAL_SUMMARY_SQL, ["site_id", "terms_id", "ppa_percent"]),
+    "monthly": (q.monthly_scenario_summary, R.MONTHLY_SCENARIO_SUMMARY_SQL,
+                ["site_id", "terms_id", "ppa_percent", "month"]),
+    "period": (q.period_summary, R.PERIOD_SUMMARY_SQL, ["site_id", "terms_id"]),
+    "cost_comparison": (q.cost_comparison, R.COST_COMPARISON_SQL, ["site_id", "terms_id", "ppa_percent"]),
+    "select": (q.select_scenarios, R.SELECT_SCENARIOS_SQL, ["site_id", "terms_id", "ppa_percent"]),
+    "savings": (q.savings_vs_baseline, R.SAVINGS_VS_BASELINE_SQL, ["site_id", "terms_id", "ppa_percent"]),
+    "leading": (q.leading_intervals, R.LEADING_INTERVALS_SQL, ["site_id", "ts"]),
+    "describe": (q.describe_inputs, R.DESCRIBE_INPUTS_SQL, ["site_id", "measure"]),
+    "tariff_switch": (q.tariff_switch_comparison, R.TARIFF_SWITCH_COMPARISON_SQL, ["site_id", "tariff_id"]),
 }
 
 
@@ -41,7 +60,14 @@ def _compare(a, b, key):
         if x.dtype.kind == "f" or y.dtype.kind == "f":
             assert np.allclose(x.astype(float), y.astype(float), rtol=1e-9, atol=1e-6, equal_nan=True), c
         else:
-            assert [str(v)[:19] for v in x] == [str(v)[:19] for v in y], c
+            assert [_text(v) for v in x] == [_text(v) for v in y], c
+
+
+def _text(v):
+    """Comparable text of a value: arrays as lists, timestamps to the second."""
+    if hasattr(v, "__len__") and not isinstance(v, str):
+        return str([str(e) for e in v])
+    return str(v)[:19]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -256,3 +256,227 @@ UNION ALL
 SELECT 'site', CAST(site_id AS VARCHAR), 'capacity_not_positive' FROM sites
 WHERE load_capacity_mw IS NULL OR isnan(load_capacity_mw) OR load_capacity_mw <= 0
 """
+
+SITE_REJECTIONS_SQL = "WITH " + _BASE + r""",
+candidates AS (SELECT site_id FROM meter_readings UNION SELECT site_id FROM sites),
+facts AS (
+  SELECT c.site_id, st.site_id IS NOT NULL AS in_sites, st.load_capacity_mw AS cap,
+         st.tariff_id IN (SELECT tariff_id FROM fees) AS tariff_known,
+         (SELECT count(*) FROM clean k WHERE k.site_id = c.site_id) AS clean_hours,
+         (SELECT count(*) FROM priced p WHERE p.site_id = c.site_id AND p.rate IS NULL) AS unpriced,
+         (SELECT count(*) FROM latest l WHERE l.site_id = c.site_id AND l.reason IS NOT NULL) AS bad_hours
+  FROM candidates c LEFT JOIN sites st ON st.site_id = c.site_id
+),
+reasons AS (
+  SELECT site_id, bad_hours, list_sort(list_filter([
+    CASE WHEN NOT in_sites THEN 'unknown_site' END,
+    CASE WHEN in_sites AND (cap IS NULL OR isnan(cap) OR cap <= 0) THEN 'bad_capacity' END,
+    CASE WHEN in_sites AND NOT coalesce(tariff_known, false) THEN 'unknown_tariff' END,
+    CASE WHEN in_sites AND coalesce(tariff_known, false) AND unpriced > 0 THEN 'missing_rate' END,
+    CASE WHEN bad_hours > 0 THEN 'bad_reading' END,
+    CASE WHEN in_sites AND clean_hours = 0 THEN 'no_readings' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM facts
+)
+SELECT site_id, reasons, bad_hours FROM reasons WHERE len(reasons) > 0
+"""
+
+READING_QUALITY_REPORT_SQL = "WITH " + _BASE + r""",
+per_hour AS (
+  SELECT site_id, ts, count(*) AS deliveries, count(DISTINCT reading_id) AS versions
+  FROM meter_readings GROUP BY site_id, ts
+),
+bad AS (SELECT site_id, count(*) AS bad_hours FROM latest WHERE reason IS NOT NULL GROUP BY site_id)
+SELECT p.site_id, sum(deliveries) AS deliveries, sum(deliveries) - sum(versions) AS repeated,
+       count(*) AS hours, count(*) FILTER (WHERE versions > 1) AS restated_hours,
+       coalesce(any_value(b.bad_hours), 0) AS bad_hours, min(ts) AS first_ts, max(ts) AS last_ts,
+       date_diff('hour', min(ts), max(ts)) + 1 - count(*) AS missing_hours
+FROM per_hour p LEFT JOIN bad b ON b.site_id = p.site_id
+GROUP BY p.site_id
+"""
+
+RESTATEMENT_AUDIT_SQL = r"""
+WITH versions AS (SELECT DISTINCT * FROM meter_readings),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, ts ORDER BY received_at, reading_id) AS first_rank,
+         row_number() OVER (PARTITION BY site_id, ts ORDER BY received_at DESC, reading_id DESC) AS valid_rank,
+         count(*) OVER (PARTITION BY site_id, ts) AS versions
+  FROM versions
+)
+SELECT f.site_id, f.ts, f.versions, f.reading_id AS first_reading_id, v.reading_id AS valid_reading_id,
+       f.received_at AS first_received_at, v.received_at AS valid_received_at,
+       f.load AS first_load, v.load AS valid_load, f.solar AS first_solar, v.solar AS valid_solar
+FROM ranked f JOIN ranked v ON f.site_id = v.site_id AND f.ts = v.ts
+WHERE f.first_rank = 1 AND v.valid_rank = 1 AND f.versions >= 2
+"""
+
+READING_GAP_REPORT_SQL = "WITH " + _BASE + r""",
+steps AS (SELECT site_id, ts, lag(ts) OVER (PARTITION BY site_id ORDER BY ts) AS prev FROM clean)
+SELECT site_id, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', prev, ts) - 1 AS hours
+FROM steps WHERE date_diff('hour', prev, ts) > 1
+"""
+
+DAILY_SHAPE_SQL = "WITH " + _BASE + r"""
+SELECT site_id, hour(ts) AS hour, count(*) AS hours, avg(load) AS avg_load, avg(solar) AS avg_solar,
+       avg(emission) AS avg_emission
+FROM clean GROUP BY site_id, hour(ts)
+"""
+
+INPUT_REVIEW_REPORT_SQL = "WITH " + _BASE + r""",
+agg AS (
+  SELECT site_id, count(*) AS hours, max(load) AS peak_load, max(solar) AS peak_solar,
+         covar_samp(load, solar) AS cov, stddev_samp(load) AS sl, stddev_samp(solar) AS ss
+  FROM clean GROUP BY site_id
+),
+c AS (SELECT *, CASE WHEN sl > 0 AND ss > 0 THEN cov / (sl * ss) END AS correlation FROM agg)
+SELECT site_id, hours, hours / 24.0 AS days, peak_load, peak_solar, correlation,
+       CASE WHEN correlation < 0 THEN 'negative' WHEN correlation > 0.5 THEN 'strong' ELSE 'weak' END
+         AS correlation_class
+FROM c
+"""
+
+_CALENDAR = r""",
+usable AS (
+  SELECT tariff_id FROM lookup GROUP BY tariff_id HAVING count(rate) = 288
+  INTERSECT SELECT tariff_id FROM fees
+),
+year_hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-12-31 23:00:00',
+                                INTERVAL 1 HOUR)) AS ts
+),
+calendar AS (
+  SELECT lk.tariff_id, y.ts, month(y.ts) AS month, hour(y.ts) AS hour, lk.season, lk.band, lk.rate,
+         f.contract_fee
+  FROM year_hours y
+  JOIN lookup lk ON lk.month = month(y.ts) AND lk.hour = hour(y.ts)
+  JOIN usable u ON u.tariff_id = lk.tariff_id
+  JOIN fees f ON f.tariff_id = lk.tariff_id
+)
+"""
+
+BUILD_PRICED_CALENDAR_SQL = "WITH " + _BASE + _CALENDAR + r"""
+SELECT tariff_id, ts, month, hour, season, band, rate, contract_fee FROM calendar
+"""
+
+RATE_OVERVIEW_SQL = "WITH " + _BASE + _CALENDAR + r"""
+SELECT tariff_id, count(*) AS hours, count(*) / 24.0 AS days, min(rate) AS min_rate,
+       max(rate) AS max_rate, avg(rate) AS avg_rate, any_value(contract_fee) AS contract_fee
+FROM calendar GROUP BY tariff_id
+"""
+
+RATE_BY_HOUR_SQL = "WITH " + _BASE + _CALENDAR + r"""
+SELECT tariff_id, hour, avg(rate) AS avg_rate FROM calendar GROUP BY tariff_id, hour
+"""
+
+_LEDGER = r""",
+ledger AS (
+  SELECT site_id, terms_id, ppa_percent, ts, L AS load_kwh, g AS ppa_gen_kwh, m AS mandatory_kwh,
+         o AS optional_kwh, u AS purchase_kwh, u * p - resale AS ppa_cost, d AS grid_kwh,
+         d * r AS grid_energy_cost, x AS excess_kwh, resale AS resell_revenue,
+         (u * p - resale) + d * r AS energy_cost
+  FROM flows
+)
+"""
+
+ANNUAL_SUMMARY_SQL = "WITH " + _BASE + r""",
+period AS (SELECT * FROM flows WHERE ts >= period_start AND ts <= period_end)
+""" + _LEDGER.replace("FROM flows", "FROM period") + r"""
+SELECT site_id, terms_id, ppa_percent, sum(ppa_gen_kwh) AS ppa_gen_kwh, sum(mandatory_kwh) AS mandatory_kwh,
+       sum(optional_kwh) AS optional_kwh, sum(purchase_kwh) AS purchase_kwh, sum(ppa_cost) AS ppa_cost,
+       sum(grid_kwh) AS grid_kwh, sum(grid_energy_cost) AS grid_energy_cost, sum(excess_kwh) AS excess_kwh,
+       sum(resell_revenue) AS resell_revenue, sum(energy_cost) AS energy_cost,
+       CASE WHEN sum(load_kwh) <> 0 THEN sum(purchase_kwh) / sum(load_kwh) * 100.0 END AS purchase_to_load_pct,
+       CASE WHEN sum(load_kwh) <> 0 THEN sum(ppa_cost) / sum(load_kwh) END AS ppa_cost_per_kwh,
+       CASE WHEN sum(load_kwh) <> 0 THEN sum(grid_energy_cost) / sum(load_kwh) END AS grid_energy_cost_per_kwh,
+       CASE WHEN sum(load_kwh) <> 0 THEN sum(energy_cost) / sum(load_kwh) END AS energy_cost_per_kwh
+FROM ledger GROUP BY site_id, terms_id, ppa_percent
+"""
+
+MONTHLY_SCENARIO_SUMMARY_SQL = "WITH " + _BASE + _LEDGER + r"""
+SELECT site_id, terms_id, ppa_percent, month(ts) AS month, count(*) AS hours, sum(load_kwh) AS load_kwh,
+       sum(ppa_gen_kwh) AS ppa_gen_kwh, sum(purchase_kwh) AS purchase_kwh, sum(excess_kwh) AS excess_kwh,
+       sum(grid_kwh) AS grid_kwh, sum(ppa_cost) AS ppa_cost, sum(grid_energy_cost) AS grid_energy_cost,
+       sum(resell_revenue) AS resell_revenue, sum(energy_cost) AS energy_cost
+FROM ledger GROUP BY site_id, terms_id, ppa_percent, month(ts)
+"""
+
+PERIOD_SUMMARY_SQL = "WITH " + _BASE + r""",
+period AS (
+  SELECT h.site_id, v.terms_id, v.ppa_price, h.load_kwh, h.rate
+  FROM hours h CROSS JOIN (SELECT DISTINCT terms_id, ppa_price, period_start, period_end FROM grid) v
+  WHERE h.ts >= v.period_start AND h.ts <= v.period_end
+)
+SELECT site_id, terms_id, count(*) AS hours, count(*) / 24.0 AS days, sum(load_kwh) AS total_load_kwh,
+       avg(rate) AS avg_rate, min(rate) AS min_rate, max(rate) AS max_rate,
+       avg(rate) - any_value(ppa_price) AS avg_rate_minus_ppa
+FROM period GROUP BY site_id, terms_id
+"""
+
+COST_COMPARISON_SQL = "WITH " + _BASE + "," + _SWEEP_SUMS + r"""
+SELECT site_id, terms_id, ppa_percent, total_cost, ppa_cost, grid_cost - grid_demand_cost AS grid_energy_cost,
+       grid_demand_cost, ess_cost,
+       CASE WHEN total_kwh <> 0 THEN total_cost / total_kwh END AS total_cost_per_kwh,
+       CASE WHEN total_kwh <> 0 THEN ppa_cost / total_kwh END AS ppa_cost_per_kwh,
+       CASE WHEN total_kwh <> 0 THEN (grid_cost - grid_demand_cost) / total_kwh END AS grid_energy_cost_per_kwh,
+       CASE WHEN total_kwh <> 0 THEN grid_demand_cost / total_kwh END AS grid_demand_cost_per_kwh,
+       CASE WHEN total_kwh <> 0 THEN ess_cost / total_kwh END AS ess_cost_per_kwh
+FROM results
+"""
+
+SELECT_SCENARIOS_SQL = "WITH " + _BASE + "," + _SWEEP_SUMS + r"""
+SELECT site_id, terms_id, ppa_percent, total_cost FROM results WHERE ppa_percent IN (0, 50, 100, 150, 200)
+"""
+
+SAVINGS_VS_BASELINE_SQL = "WITH " + _BASE + "," + _SWEEP_SUMS + r""",
+base AS (
+  SELECT site_id, terms_id, min(ppa_percent) AS baseline_percent, arg_min(total_cost, ppa_percent) AS baseline_cost
+  FROM results GROUP BY site_id, terms_id
+)
+SELECT r.site_id, r.terms_id, r.ppa_percent, b.baseline_percent,
+       (b.baseline_cost - r.total_cost) / 1000000.0 AS savings_mkrw
+FROM results r JOIN base b USING (site_id, terms_id)
+"""
+
+LEADING_INTERVALS_SQL = "WITH " + _BASE + r""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY ts) AS seq FROM hours)
+SELECT site_id, CAST(seq AS INTEGER) AS seq, ts, load, solar, emission, rate FROM numbered WHERE seq <= 24
+"""
+
+DESCRIBE_INPUTS_SQL = "WITH " + _BASE + r""",
+long AS (
+  SELECT site_id, 'load' AS measure, load AS value FROM hours
+  UNION ALL SELECT site_id, 'solar', solar FROM hours
+  UNION ALL SELECT site_id, 'emission', emission FROM hours
+  UNION ALL SELECT site_id, 'rate', rate FROM hours
+)
+SELECT site_id, measure, count(value) AS n, avg(value) AS mean_value, stddev_samp(value) AS std_value,
+       min(value) AS min_value, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max_value
+FROM long GROUP BY site_id, measure
+"""
+
+TARIFF_SWITCH_COMPARISON_SQL = "WITH " + _BASE + r""",
+usable AS (
+  SELECT tariff_id FROM lookup GROUP BY tariff_id HAVING count(rate) = 288
+  INTERSECT SELECT tariff_id FROM fees
+),
+ok_sites AS (
+  SELECT site_id, tariff_id AS own, load_capacity_mw AS cap FROM sites
+  WHERE load_capacity_mw > 0 AND NOT isnan(load_capacity_mw)
+    AND site_id NOT IN (SELECT site_id FROM latest WHERE reason IS NOT NULL)
+),
+bills AS (
+  SELECT s.site_id, lk.tariff_id, any_value(s.own) AS own,
+         sum(c.load * s.cap * 1000.0 * lk.rate) AS energy_cost,
+         max(c.load * s.cap * 1000.0) * any_value(f.contract_fee) AS demand_cost
+  FROM clean c JOIN ok_sites s ON s.site_id = c.site_id
+  JOIN lookup lk ON lk.month = month(c.ts) AND lk.hour = hour(c.ts)
+  JOIN usable u ON u.tariff_id = lk.tariff_id
+  JOIN fees f ON f.tariff_id = lk.tariff_id
+  GROUP BY s.site_id, lk.tariff_id
+)
+SELECT site_id, tariff_id, energy_cost, demand_cost, energy_cost + demand_cost AS total_cost,
+       tariff_id = own AS is_current,
+       CAST(row_number() OVER (PARTITION BY site_id ORDER BY energy_cost + demand_cost, tariff_id) AS INTEGER) AS rank
+FROM bills
+"""
