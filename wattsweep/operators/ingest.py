@@ -78,9 +78,11 @@ def merge_versions(stored_versions: DataFrame, new_readings: DataFrame) -> DataF
 
 
 def _distinct_deliveries(readings: DataFrame) -> DataFrame:
-    """One row per ``(site_id, ts, reading_id)`` with its copy count.  The rows are clustered by
-    ``(site_id, ts)`` once so the per-hour aggregation that follows needs no second shuffle."""
-    return (readings.repartition(*HOUR_KEY)
+    """One row per ``(site_id, ts, reading_id)`` with its copy count.
+
+    Copies are combined map-side before the shuffle, so an hour delivered any number of times
+    sends one row per task to the next stage; no task receives a hot group's raw copies."""
+    return (readings
             .groupBy("site_id", "ts", "reading_id")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.first("received_at").alias("received_at"),
