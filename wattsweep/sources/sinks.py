@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = (), mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet.  With ``partition_by`` the rows are first clustered on those
-    columns so that each task writes few files per partition value."""
+    """Write ``df`` as Parquet, optionally partitioned into folders by ``partition_by``.
+
+    Rows are not shuffled by the partition columns (that would send all rows of one folder value,
+    say one month, to a single task); each task sorts its own rows by the partition columns and
+    writes one file per value it holds."""
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+    if partition_by or sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
