@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 def spark():
     builder = (SparkSession.builder.master("local[4]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
@@ -22,3 +23,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def _release_cached_tables(spark):
+    yield
+    spark.catalog.clearCache()

@@ -107,26 +107,33 @@ def results_from_sums(sums: DataFrame, extra: list[str] | None = None) -> DataFr
     return out
 
 
-def sweep_sums(hours: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per-scenario sums of the no-battery settlement; one hash aggregate over the expansion."""
+def sweep_sums(hours: DataFrame, terms: DataFrame, diagnostics: bool = False) -> DataFrame:
+    """Per-scenario sums of the no-battery settlement; one hash aggregate over the expansion.
+
+    Site and terms constants (demand fee, carbon price, capacity) ride along with ``first``
+    rather than widening the grouping key.  ``diagnostics`` adds the energy-flow sums of
+    :func:`wattsweep.operators.compare.scenario_diagnostics`."""
     s = settle(expand_scenarios(hours, terms))
-    resold = F.when(F.col("ppa_resell"), F.col("x")).otherwise(F.lit(0.0))
-    return (s.groupBy(*SCENARIO_KEY, "contract_fee", "carbon_price", "load_capacity_mw")
-            .agg(F.sum(F.col("u") * F.col("ppa_price")).alias("ppa_gross"),
-                 F.sum("resale").alias("resale_sum"),
-                 F.max("d").alias("peak_grid"),
-                 F.sum(F.col("d") * F.col("rate")).alias("grid_energy"),
-                 F.sum(F.col("used") * F.col("ppa_emission_factor")
-                       + F.col("d") * F.col("emission")).alias("emissions"),
-                 F.sum("load_kwh").alias("load_sum"),
-                 F.sum("g").alias("gen_sum"),
+    aggs = [F.first("contract_fee").alias("contract_fee"),
+            F.first("carbon_price").alias("carbon_price"),
+            F.first("load_capacity_mw").alias("load_capacity_mw"),
+            F.sum(F.col("u") * F.col("ppa_price")).alias("ppa_gross"),
+            F.sum("resale").alias("resale_sum"),
+            F.max("d").alias("peak_grid"),
+            F.sum(F.col("d") * F.col("rate")).alias("grid_energy"),
+            F.sum(F.col("used") * F.col("ppa_emission_factor")
+                  + F.col("d") * F.col("emission")).alias("emissions"),
+            F.sum("load_kwh").alias("load_sum")]
+    if diagnostics:
+        resold = F.when(F.col("ppa_resell"), F.col("x")).otherwise(F.lit(0.0))
+        aggs += [F.sum("g").alias("gen_sum"),
                  F.sum("used").alias("used_sum"),
                  F.sum("u").alias("purchase_sum"),
                  F.sum("x").alias("excess_sum"),
                  F.sum(resold).alias("resold_sum"),
                  F.sum(F.col("used") * F.col("ppa_emission_factor")).alias("ppa_emissions"),
-                 F.sum(F.col("d") * F.col("emission")).alias("grid_emissions"))
-            .withColumn("ess_sum", F.lit(0.0)))
+                 F.sum(F.col("d") * F.col("emission")).alias("grid_emissions")]
+    return s.groupBy(*SCENARIO_KEY).agg(*aggs).withColumn("ess_sum", F.lit(0.0))
 
 
 def scenario_sweep(sums: DataFrame) -> DataFrame:

@@ -175,7 +175,8 @@ def storage_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    return (compare.scenario_diagnostics(r.sums, False)
+    sums = settlement.sweep_sums(r.hours, r.terms, diagnostics=True)
+    return (compare.scenario_diagnostics(sums, False)
             .unionByName(compare.scenario_diagnostics(r.storage_sums, True)))
 
 
