@@ -147,3 +147,10 @@ def test_rec_price_curve(spark):
     rows = tariff.rec_price_curve(spark, 2024, 2026, 100.0, 0.5).orderBy("year").collect()
     assert [(r.year, r.value) for r in rows] == [(2024, 100.0), (2025, 150.0), (2026, 225.0)]
     assert tariff.rec_price_curve(spark, 2026, 2024, 100.0, 0.5).count() == 0
+
+
+def test_lateness_is_measured_from_the_end_of_the_hour(spark):
+    rows = [reading(1, 1, 0, 0.5, 0.1, received_offset_h=3), reading(2, 1, 5, 0.5, 0.1, received_offset_h=49)]
+    df = make_tables(spark, rows, []).meter_readings
+    r = ingest.late_delivery_report(df).collect()[0]
+    assert (r.deliveries, r.min_late_hours, r.max_late_hours, r.later_than_1d) == (2, 2.0, 48.0, 1)

@@ -158,9 +158,11 @@ def late_delivery_report(readings: DataFrame, utc_offset_hours: int = 0) -> Data
     place the hour on the UTC axis of ``received_at``.  Lateness is measured from the end of the
     covered hour, in hours.  Quantiles are approximate (1% relative rank error): this report sets
     stream lateness limits and runs over the whole delivery table."""
-    hour_end_utc = (F.unix_timestamp(F.to_utc_timestamp(F.col("ts").cast("timestamp"), "UTC"))
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    # Seconds of the naive hour on the UTC axis, independent of the session time zone.
+    hour_end_utc = (F.timestamp_diff("SECOND", epoch, F.col("ts"))
                     + F.lit(3600 - 3600 * utc_offset_hours))
-    late_h = (F.unix_timestamp("received_at") - hour_end_utc) / F.lit(3600.0)
+    late_h = (F.unix_micros("received_at") / F.lit(1e6) - hour_end_utc) / F.lit(3600.0)
     return (readings.select("site_id", "source", late_h.alias("late_h"))
             .groupBy("site_id", "source")
             .agg(F.count(F.lit(1)).alias("deliveries"),
