@@ -45,6 +45,7 @@ def test_stream_with_restart_equals_batch(spark):
     _split_files(spark, tables.meter_readings.schema, [first[:40], first[40:]], src)
     s = ReadingStream(spark, src, f"{root}/state", tables=tables, max_files_per_trigger=1)
     s.run_sweep()
+    assert s.compact() >= 1                     # later batches resolve against the snapshot
     _split_files(spark, tables.meter_readings.schema, [later, old], src, start=2)
     s = ReadingStream(spark, src, f"{root}/state", tables=tables, max_files_per_trigger=1)
     s.run_sweep()
