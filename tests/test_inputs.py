@@ -154,3 +154,13 @@ def test_lateness_is_measured_from_the_end_of_the_hour(spark):
     df = make_tables(spark, rows, []).meter_readings
     r = ingest.late_delivery_report(df).collect()[0]
     assert (r.deliveries, r.min_late_hours, r.max_late_hours, r.later_than_1d) == (2, 2.0, 48.0, 1)
+
+
+def test_run_from_ingested_versions_equals_run_from_raw(spark):
+    rd = [reading(i + 1, 1, i, 0.4, 0.1 * (i % 3)) for i in range(10)] + [reading(50, 9, 0, 0.5, 0.1)]
+    t = make_tables(spark, rd, [(1, 1, "T", 1.0, "s")])
+    versions = ingest.latest_versions(t.meter_readings)
+    a = SettlementRun(spark, t, materialize=False)
+    b = SettlementRun(spark, t, materialize=False, versions=versions)
+    assert sorted(a.sweep.collect()) == sorted(b.sweep.collect())
+    assert sorted(a.rejections.collect()) == sorted(b.rejections.collect())

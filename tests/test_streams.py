@@ -5,7 +5,6 @@ import os
 import shutil
 import tempfile
 
-import pytest
 
 from builders import make_tables, reading, terms_row
 from compare import assert_same_rows

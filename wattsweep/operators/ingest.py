@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattsweep.functions import bad_number
 
 HOUR_KEY = ["site_id", "ts"]
 
+# Columns a delivery or a stored version needs for the latest-version pick.
+VERSION_INPUT = ["site_id", "ts", "reading_id", "received_at", "account_id", "load", "solar", "emission"]
+
 # Quarantine reasons, in the order they are tested.
 QUARANTINE_REASONS = ["load_missing", "load_nan", "load_negative",
                       "solar_missing", "solar_nan", "solar_negative"]
@@ -73,8 +75,8 @@ def merge_versions(stored_versions: DataFrame, new_readings: DataFrame) -> DataF
 
     The merge is idempotent and order-free: re-applying a delivery, or applying one older than the
     stored version, changes nothing."""
-    cols = ["site_id", "ts", "reading_id", "received_at", "account_id", "load", "solar", "emission"]
-    return latest_versions(stored_versions.select(*cols).unionByName(new_readings.select(*cols)))
+    return latest_versions(stored_versions.select(*VERSION_INPUT)
+                           .unionByName(new_readings.select(*VERSION_INPUT)))
 
 
 def _distinct_deliveries(readings: DataFrame) -> DataFrame:

@@ -36,7 +36,10 @@ def price_hours(clean: DataFrame, sites: DataFrame, lookup: DataFrame,
 
 def site_status(priced: DataFrame, quarantine: DataFrame, sites: DataFrame,
                 readings: DataFrame) -> DataFrame:
-    """One row per site named by ``sites`` or by any delivery, with the facts eligibility needs."""
+    """One row per site named by ``sites`` or by any delivery, with the facts eligibility needs.
+
+    ``readings`` is any table holding every delivered ``site_id`` (the raw deliveries or the
+    versions table, which has one row per delivered hour)."""
     per_site = (priced.groupBy("site_id")
                 .agg(F.count(F.lit(1)).alias("clean_hours"),
                      F.count(F.when(F.col("rate").isNull(), True)).alias("unpriced_hours")))

@@ -25,15 +25,19 @@ class SettlementRun:
     """Inputs and shared intermediates of one run.
 
     ``year`` is the calendar year priced by the tariff reports; ``include_end_day`` extends each
-    terms row's detail period to the end of its last day."""
+    terms row's detail period to the end of its last day.  ``versions`` may name an already
+    ingested versions table (the output of the ingest job), in which case the raw deliveries are
+    not read again."""
 
     def __init__(self, spark: SparkSession, tables: Tables, year: int = 2024,
-                 include_end_day: bool = False, materialize: bool = True):
+                 include_end_day: bool = False, materialize: bool = True,
+                 versions: DataFrame | None = None):
         self.spark = spark
         self.t = tables
         self.year = year
         self.include_end_day = include_end_day
         self.materialize = materialize
+        self._given_versions = versions
 
     @cached_property
     def run_dir(self) -> str:
@@ -55,6 +59,8 @@ class SettlementRun:
     # ---- readings ------------------------------------------------------------------------
     @cached_property
     def versions(self) -> DataFrame:
+        if self._given_versions is not None:
+            return ingest.latest_versions(self._given_versions.select(*ingest.VERSION_INPUT))
         return self._written(ingest.latest_versions(self.t.meter_readings), "versions", [])
 
     @cached_property
@@ -105,7 +111,7 @@ class SettlementRun:
 
     @cached_property
     def site_status(self) -> DataFrame:
-        status = prepare.site_status(self.priced, self.quarantine, self.t.sites, self.t.meter_readings)
+        status = prepare.site_status(self.priced, self.quarantine, self.t.sites, self.versions)
         return self._small(prepare.with_reasons(status, self.t.tariff_fees))
 
     @cached_property
