@@ -12,7 +12,7 @@ only partial sums cross the shuffle; no Python runs anywhere in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsweep.functions import per_kwh, ratio_zero_safe
@@ -36,9 +36,20 @@ def sweep_terms(valid: DataFrame) -> DataFrame:
     """Valid terms rows with their parameters and coverage levels as an array (a null PPA emission
     factor counts as 0).  This is the parameter table of every sweep: one row per contract
     candidate, independent of the meter data."""
+    # terms_idx: dense integer id of the row (by terms_id) so that grouping keys hash an int, not
+    # a string; the window runs over this small parameter table only.
     return (valid.select(*TERMS_PARAMS)
             .withColumn("ppa_emission_factor", F.coalesce("ppa_emission_factor", F.lit(0.0)))
-            .withColumn("percents", F.sequence("ppa_range_start", "ppa_range_end", "ppa_range_step")))
+            .withColumn("percents", F.sequence("ppa_range_start", "ppa_range_end", "ppa_range_step"))
+            .withColumn("terms_idx", F.row_number().over(Window.orderBy("terms_id")).cast("int")))
+
+
+def group_scenarios(settled: DataFrame, terms: DataFrame, aggs: list, extra_keys: tuple = ()) -> DataFrame:
+    """Aggregate settled rows per site, terms row, coverage (and ``extra_keys``), keyed by the
+    integer terms index; ``terms_id`` is joined back onto the small aggregated result."""
+    ids = broadcast_small(terms.select("terms_idx", "terms_id"))
+    return (settled.groupBy("site_id", "terms_idx", "ppa_percent", *extra_keys).agg(*aggs)
+            .join(ids, "terms_idx").drop("terms_idx"))
 
 
 def expand_scenarios(hours: DataFrame, terms: DataFrame) -> DataFrame:
@@ -133,7 +144,7 @@ def sweep_sums(hours: DataFrame, terms: DataFrame, diagnostics: bool = False) ->
                  F.sum(resold).alias("resold_sum"),
                  F.sum(F.col("used") * F.col("ppa_emission_factor")).alias("ppa_emissions"),
                  F.sum(F.col("d") * F.col("emission")).alias("grid_emissions")]
-    return s.groupBy(*SCENARIO_KEY).agg(*aggs).withColumn("ess_sum", F.lit(0.0))
+    return group_scenarios(s, terms, aggs).withColumn("ess_sum", F.lit(0.0))
 
 
 def scenario_sweep(sums: DataFrame) -> DataFrame:
@@ -153,8 +164,9 @@ def grid_only_bill(hours: DataFrame) -> DataFrame:
                     (F.col("energy_cost") + F.col("demand_cost")).alias("total_cost"), "emissions"))
 
 
-def ledger_columns(s: DataFrame) -> DataFrame:
-    """Hourly ledger measures of a settled, expanded frame (no battery, no demand charge)."""
+def ledger_columns(s: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Hourly ledger measures of a settled, expanded frame (no battery, no demand charge).
+    ``keep`` names extra input columns to carry along."""
     L = F.col("load_kwh")
     return (s.withColumn("ppa_cost", F.col("u") * F.col("ppa_price") - F.col("resale"))
             .withColumn("grid_energy_cost", F.col("d") * F.col("rate"))
@@ -173,7 +185,8 @@ def ledger_columns(s: DataFrame) -> DataFrame:
                 ratio_zero_safe("u", L, 100.0).alias("purchase_to_load_pct"),
                 ratio_zero_safe("x", "g", 100.0).alias("excess_to_gen_pct"),
                 (L * F.col("rate") - F.col("energy_cost")).alias("savings_vs_grid"),
-                ratio_zero_safe("energy_cost", L).alias("cost_per_kwh")))
+                ratio_zero_safe("energy_cost", L).alias("cost_per_kwh"),
+                *(keep or [])))
 
 
 def period_filter(include_end_day: bool = False):
@@ -192,11 +205,13 @@ def hourly_ledger(hours: DataFrame, terms: DataFrame, include_end_day: bool = Fa
 
 def monthly_scenario_summary(hours: DataFrame, terms: DataFrame) -> DataFrame:
     """Per site, terms, coverage and calendar month over all hours: energy and cost sums."""
-    led = ledger_columns(settle(expand_scenarios(hours, terms)))
+    led = ledger_columns(settle(expand_scenarios(hours, terms)), keep=["terms_idx"])
     sums = ["load_kwh", "ppa_gen_kwh", "purchase_kwh", "excess_kwh", "grid_kwh", "ppa_cost",
             "grid_energy_cost", "resell_revenue", "energy_cost"]
-    return (led.groupBy(*SCENARIO_KEY, "month")
-            .agg(F.count(F.lit(1)).alias("hours"), *[F.sum(c).alias(c) for c in sums]))
+    out = group_scenarios(led.drop("terms_id"), terms,
+                          [F.count(F.lit(1)).alias("hours"), *[F.sum(c).alias(c) for c in sums]],
+                          extra_keys=("month",))
+    return out.select(*SCENARIO_KEY, "month", "hours", *sums)
 
 
 def demand_peak(hours: DataFrame, terms: DataFrame) -> DataFrame:
