@@ -27,9 +27,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = (),
          sort_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, read back with ``df``'s schema (so an
-    empty partitioned result reads back as an empty table, not an error)."""
+    empty partitioned result reads back as an empty table, not an error) and column order
+    (partition columns would otherwise move to the end)."""
     write_table(df, path, partition_by=partition_by, sort_by=sort_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
