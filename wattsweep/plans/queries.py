@@ -122,7 +122,8 @@ def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_settlement_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = jobs.settlement_hours_job(_run(spark, data_dir), new_run_dir(spark, "hours"))
+    out = jobs.settlement_hours_job(_run(spark, data_dir, materialize_hours=False),
+                                    new_run_dir(spark, "hours"))
     return out["hours"]
 
 

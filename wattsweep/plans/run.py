@@ -27,17 +27,19 @@ class SettlementRun:
     ``year`` is the calendar year priced by the tariff reports; ``include_end_day`` extends each
     terms row's detail period to the end of its last day.  ``versions`` may name an already
     ingested versions table (the output of the ingest job), in which case the raw deliveries are
-    not read again."""
+    not read again.  ``materialize_hours=False`` leaves the settlement hours unwritten, for jobs
+    that write them themselves."""
 
     def __init__(self, spark: SparkSession, tables: Tables, year: int = 2024,
                  include_end_day: bool = False, materialize: bool = True,
-                 versions: DataFrame | None = None):
+                 versions: DataFrame | None = None, materialize_hours: bool = True):
         self.spark = spark
         self.t = tables
         self.year = year
         self.include_end_day = include_end_day
         self.materialize = materialize
         self._given_versions = versions
+        self.materialize_hours = materialize_hours
 
     @cached_property
     def run_dir(self) -> str:
@@ -124,7 +126,8 @@ class SettlementRun:
 
     @cached_property
     def hours(self) -> DataFrame:
-        return self._written(prepare.settlement_hours(self.priced, self.eligible), "hours", [])
+        hours = prepare.settlement_hours(self.priced, self.eligible)
+        return self._written(hours, "hours", []) if self.materialize_hours else hours
 
     @cached_property
     def terms(self) -> DataFrame:
