@@ -75,3 +75,14 @@ def test_exact_and_approximate_quartiles(spark):
     assert exact["load"].std_value == pytest.approx(3.5355339059327378)
     approx = {r.measure: r for r in profile.describe_inputs(df, approx=True).collect()}
     assert approx["load"].q50 in {2.0, 3.0, 4.0}
+
+
+def test_ledger_wide_has_ten_measures_per_level(spark):
+    run = SettlementRun(spark, _january(spark), materialize=False)
+    wide = report.ledger_wide(run.ledger, report.coverage_levels(run.terms))
+    assert wide.count() == 721
+    assert {"ppa_gen_0pct", "total_cost_100pct", "grid_purchase_100pct", "resell_revenue_0pct"} <= set(wide.columns)
+    assert len([c for c in wide.columns if c.endswith("pct")]) == 10 * 2
+    row = wide.orderBy("ts").first()
+    led = {r.ppa_percent: r for r in run.ledger.filter(F.col("ts") == row.ts).collect()}
+    assert row.total_cost_100pct == led[100].energy_cost and row.ppa_gen_0pct == 0.0

@@ -71,11 +71,21 @@ def peak_offpeak_hours(period: DataFrame, top: int = 12) -> DataFrame:
                     (F.col("peak_avg_rate") - F.col("ppa_price")).alias("peak_savings_per_kwh")))
 
 
-def ledger_wide(ledger: DataFrame) -> DataFrame:
-    """One row per site, terms and hour; ten measures per coverage as ``<measure>_<pct>pct``."""
+def coverage_levels(terms: DataFrame) -> list[int]:
+    """Distinct coverage levels of the terms table (a short list: the pivot's column values)."""
+    levels = terms.select(F.explode("percents").alias("p")).distinct().collect()
+    return sorted(r.p for r in levels)
+
+
+def ledger_wide(ledger: DataFrame, levels: list[int] | None = None) -> DataFrame:
+    """One row per site, terms and hour; ten measures per coverage as ``<measure>_<pct>pct``.
+
+    ``levels`` are the pivot values; passing them (see :func:`coverage_levels`) spares Spark a
+    pass over the whole ledger to discover them."""
     aggs = [F.first(src).alias(dst) for src, dst in WIDE_MEASURES.items()]
-    wide = (ledger.groupBy("site_id", "terms_id", "ts", "load_kwh", "rate")
-            .pivot("ppa_percent").agg(*aggs))
+    grouped = ledger.groupBy("site_id", "terms_id", "ts", "load_kwh", "rate")
+    wide = (grouped.pivot("ppa_percent", levels) if levels is not None
+            else grouped.pivot("ppa_percent")).agg(*aggs)
     renamed = []
     for c in wide.columns:
         if "_" in c and c.split("_", 1)[0].isdigit():

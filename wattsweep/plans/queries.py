@@ -264,7 +264,8 @@ def peak_offpeak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.ledger_wide(_run(spark, data_dir).ledger)
+    r = _run(spark, data_dir)
+    return report.ledger_wide(r.ledger, report.coverage_levels(r.terms))
 
 
 # ---- profiles -----------------------------------------------------------------------------
