@@ -7,7 +7,6 @@ the current stage only, never the whole chain back to the raw deliveries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattsweep.operators import compare, ingest, profile, report, tariff
 from wattsweep.plans.run import SettlementRun
@@ -75,19 +74,13 @@ def projection_job(run: SettlementRun, out_dir: str, base_year: int, start_year:
     return out
 
 
-SITE_BUCKETS = 64
-
-
 def settlement_hours_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
-    """Settlement-ready hours partitioned by site (a hash bucket of ``site_id``, so the folder
-    count stays fixed however many sites there are; a reader of one site prunes to one bucket)
-    and sorted by site and hour inside; plus the rejected sites."""
-    bucket = F.pmod(F.xxhash64("site_id"), F.lit(SITE_BUCKETS)).cast("int").alias("site_bucket")
-    hours = save(run.hours.select("*", bucket), f"{out_dir}/hours", partition_by=["site_bucket"],
-                 sort_by=HOUR_ORDER)
+    """Settlement-ready hours partitioned by site (hash-partitioned on ``site_id``, so every file
+    holds whole sites, sorted by site and hour; a site's hours are bounded by its data window)
+    and the rejected sites."""
     return {
         "rejections": save(run.rejections, f"{out_dir}/site_rejections"),
-        "hours": hours.drop("site_bucket"),
+        "hours": save(run.hours, f"{out_dir}/hours", cluster_by=["site_id"], sort_by=HOUR_ORDER),
     }
 
 

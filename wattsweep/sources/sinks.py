@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> str:
+                sort_by: Sequence[str] = (), mode: str = "overwrite",
+                cluster_by: Sequence[str] = ()) -> str:
     """Write ``df`` as Parquet, optionally partitioned into folders by ``partition_by``.
 
     Rows are not shuffled by the partition columns (that would send all rows of one folder value,
     say one month, to a single task); each task sorts its own rows by the partition columns and
-    writes one file per value it holds."""
+    writes one file per value it holds.  ``cluster_by`` hash-partitions the rows on those columns
+    first, so that each file holds whole keys (for example whole sites); use it only for keys
+    whose groups are bounded."""
     out = df
+    if cluster_by:
+        out = out.repartition(*cluster_by)
     if partition_by or sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode)
@@ -25,11 +30,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-         sort_by: Sequence[str] = ()) -> DataFrame:
+         sort_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet and return the written table, read back with ``df``'s schema (so an
     empty partitioned result reads back as an empty table, not an error) and column order
     (partition columns would otherwise move to the end)."""
-    write_table(df, path, partition_by=partition_by, sort_by=sort_by)
+    write_table(df, path, partition_by=partition_by, sort_by=sort_by, cluster_by=cluster_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
