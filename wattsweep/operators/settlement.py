@@ -5,9 +5,10 @@ Symbols per hour and scenario: ``L`` load kWh, ``r`` grid rate, ``e`` grid emiss
 take, ``o`` the optional purchase (only when the PPA is strictly cheaper than the grid), ``u``
 the total purchase, ``x`` the excess over load and ``d`` the deficit bought from the grid.
 
-Plan shape: settlement hours are expanded by a broadcast scenario grid (a small parameter table
-whose size is counted first) and aggregated per ``(site, terms, coverage)`` in the same stage, so
-only partial sums cross the shuffle; no Python runs anywhere in it.
+Plan shape: settlement hours are paired with the broadcast terms table (a small parameter table,
+counted first), each row's coverage levels are generated with ``explode``, and the result is
+aggregated per ``(site, terms, coverage)`` in the same code-generated stage, so the hours are
+never shuffled and only partial sums cross the shuffle; no Python runs anywhere in it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ RESULT_COLUMNS = ["total_cost", "ppa_cost", "grid_cost", "grid_demand_cost", "es
                   "grid_demand_cost_per_kwh", "ess_cost_per_kwh", "carbon_cost_per_kwh",
                   "total_cost_with_carbon_per_kwh", "total_emissions", "emissions_per_kwh"]
 
-
 TERMS_PARAMS = ["terms_id", "ppa_price", "ppa_mintake", "ppa_resell", "ppa_resellrate",
                 "ppa_emission_factor", "carbon_price", "ess_include", "ess_capacity", "ess_price",
                 "ppa_range_start", "ppa_range_end", "ppa_range_step", "period_start", "period_end"]
@@ -44,7 +44,8 @@ def sweep_terms(valid: DataFrame) -> DataFrame:
             .withColumn("terms_idx", F.row_number().over(Window.orderBy("terms_id")).cast("int")))
 
 
-def group_scenarios(settled: DataFrame, terms: DataFrame, aggs: list, extra_keys: tuple = ()) -> DataFrame:
+def group_scenarios(settled: DataFrame, terms: DataFrame, aggs: list,
+                    extra_keys: tuple = ()) -> DataFrame:
     """Aggregate settled rows per site, terms row, coverage (and ``extra_keys``), keyed by the
     integer terms index; ``terms_id`` is joined back onto the small aggregated result."""
     ids = broadcast_small(terms.select("terms_idx", "terms_id"))
