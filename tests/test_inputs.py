@@ -164,3 +164,17 @@ def test_run_from_ingested_versions_equals_run_from_raw(spark):
     b = SettlementRun(spark, t, materialize=False, versions=versions)
     assert sorted(a.sweep.collect()) == sorted(b.sweep.collect())
     assert sorted(a.rejections.collect()) == sorted(b.rejections.collect())
+
+
+def test_position_alignment_ignores_timestamps(spark):
+    # Made-up site whose readings start on Jan 2 at 05:00: by position its first hour takes the
+    # rate of Jan 1 00:00, by timestamp the rate of its own hour.
+    band = {0: "NIGHT", 5: "DAWN"}
+    rd = [reading(i + 1, 1, i, 0.5, 0.0, start=datetime(2024, 1, 2, 5)) for i in range(3)]
+    t = make_tables(spark, rd, [(1, 1, "T", 1.0, "s")], band_by_hour=band,
+                    rates=[("T", "FLAT", 100.0), ("T", "NIGHT", 50.0), ("T", "DAWN", 70.0)])
+    by_ts = sorted(SettlementRun(spark, t, materialize=False).hours.collect(), key=lambda r: r.ts)
+    by_pos = sorted(SettlementRun(spark, t, materialize=False, align="position").hours.collect(),
+                    key=lambda r: r.ts)
+    assert [r.rate for r in by_ts] == [70.0, 100.0, 100.0]
+    assert [r.rate for r in by_pos] == [50.0, 100.0, 100.0]

@@ -7,7 +7,7 @@ fail are never dropped silently: :func:`site_rejections` lists each with every r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsweep.session import broadcast_small
@@ -34,6 +34,26 @@ def price_hours(clean: DataFrame, sites: DataFrame, lookup: DataFrame,
             .drop("month", "hour"))
 
 
+def price_hours_by_position(clean: DataFrame, sites: DataFrame, calendar: DataFrame,
+                            tariff_fees: DataFrame) -> DataFrame:
+    """Like :func:`price_hours`, but the k-th clean hour of a site (in time order) takes the rate
+    of the k-th hour of its tariff's priced calendar, whatever its own timestamp.
+
+    This reproduces tools that align series by row position.  It misprices data with gaps or a
+    different start, so :func:`price_hours` (join on the timestamp) is the default.  Hours beyond
+    the calendar's length find no rate.  Both windows hold one site's or one tariff's hours."""
+    site_cols = sites.select("site_id", "tariff_id", "load_capacity_mw", F.lit(True).alias("in_sites"))
+    fees = tariff_fees.dropDuplicates(["tariff_id"]).select("tariff_id", "contract_fee")
+    numbered = (clean.join(site_cols, "site_id", "left")
+                .withColumn("pos", F.row_number().over(Window.partitionBy("site_id").orderBy("ts"))))
+    cal = (calendar.select("tariff_id", "ts", "season", "band", "rate")
+           .withColumn("pos", F.row_number().over(Window.partitionBy("tariff_id").orderBy("ts")))
+           .drop("ts"))
+    return (numbered.join(cal, ["tariff_id", "pos"], "left")
+            .join(broadcast_small(fees), "tariff_id", "left")
+            .drop("pos"))
+
+
 def site_status(priced: DataFrame, quarantine: DataFrame, sites: DataFrame,
                 readings: DataFrame) -> DataFrame:
     """One row per site named by ``sites`` or by any delivery, with the facts eligibility needs.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsweep.operators import compare, ingest, prepare, report, settlement, storage, tariff, terms
-from wattsweep.session import new_run_dir
+from wattsweep.session import broadcast_small, new_run_dir
 from wattsweep.sources import Tables, read_tables, save
 
 
@@ -28,11 +28,13 @@ class SettlementRun:
     terms row's detail period to the end of its last day.  ``versions`` may name an already
     ingested versions table (the output of the ingest job), in which case the raw deliveries are
     not read again.  ``materialize_hours=False`` leaves the settlement hours unwritten, for jobs
-    that write them themselves."""
+    that write them themselves.  ``align="position"`` prices the k-th clean hour of a site with
+    the k-th hour of ``year``'s calendar instead of joining on the timestamp."""
 
     def __init__(self, spark: SparkSession, tables: Tables, year: int = 2024,
                  include_end_day: bool = False, materialize: bool = True,
-                 versions: DataFrame | None = None, materialize_hours: bool = True):
+                 versions: DataFrame | None = None, materialize_hours: bool = True,
+                 align: str = "ts"):
         self.spark = spark
         self.t = tables
         self.year = year
@@ -40,6 +42,9 @@ class SettlementRun:
         self.materialize = materialize
         self._given_versions = versions
         self.materialize_hours = materialize_hours
+        if align not in ("ts", "position"):
+            raise ValueError("align must be 'ts' or 'position'")
+        self.align = align
 
     @cached_property
     def run_dir(self) -> str:
@@ -109,6 +114,12 @@ class SettlementRun:
     # ---- sites and hours -----------------------------------------------------------------
     @cached_property
     def priced(self) -> DataFrame:
+        if self.align == "position":
+            year = tariff.year_hours(self.spark, self.year).select(
+                "ts", F.month("ts").alias("month"), F.hour("ts").alias("hour"))
+            calendar = year.join(broadcast_small(self.lookup), ["month", "hour"])
+            return prepare.price_hours_by_position(self.clean, self.t.sites, calendar,
+                                                   self.t.tariff_fees)
         return prepare.price_hours(self.clean, self.t.sites, self.lookup, self.t.tariff_fees)
 
     @cached_property
