@@ -86,3 +86,26 @@ def test_ledger_wide_has_ten_measures_per_level(spark):
     row = wide.orderBy("ts").first()
     led = {r.ppa_percent: r for r in run.ledger.filter(F.col("ts") == row.ts).collect()}
     assert row.total_cost_100pct == led[100].energy_cost and row.ppa_gen_0pct == 0.0
+
+
+def test_multiyear_settlement_escalates_rates_and_fee(spark):
+    from datetime import datetime
+
+    from wattsweep.operators import settlement
+
+    # Made-up site with hours on Feb 28 and Feb 29, 2024; the PPA costs more than the grid and
+    # nothing is mandatory, so the bill is the grid bill.
+    rd = [reading(1, 1, 0, 0.5, 0.3, start=datetime(2024, 2, 28, 12)),
+          reading(2, 1, 24, 0.75, 0.3, start=datetime(2024, 2, 28, 12))]
+    t = make_tables(spark, rd, [(1, 1, "T", 1.0, "s")], rates=[("T", "FLAT", 100.0)], fees=[("T", 1000.0)],
+                    terms=[terms_row(price=500.0, mintake=0.0, start=0, end=0, step=1)])
+    run = SettlementRun(spark, t, materialize=False)
+    rows = {r.year: r for r in settlement.multiyear_settlement(run.hours, run.terms, 2027, 2, 0.1).collect()}
+    assert set(rows) == {2027, 2028}
+    # 2027 is a common year: only the Feb 28 hour settles; 2028 is a leap year: both hours.
+    assert rows[2027].load_kwh == 500.0 and rows[2028].load_kwh == 1250.0
+    assert rows[2027].grid_energy_cost == pytest.approx(500 * 100.0)
+    assert rows[2027].grid_demand_cost == pytest.approx(500 * 1000.0)
+    assert rows[2028].grid_energy_cost == pytest.approx(1250 * 110.0)
+    assert rows[2028].grid_demand_cost == pytest.approx(750 * 1100.0)
+    assert rows[2028].total_cost == pytest.approx(1250 * 110.0 + 750 * 1100.0)
