@@ -40,6 +40,13 @@ CASES = {
     "leading": (q.leading_intervals, R.LEADING_INTERVALS_SQL, ["site_id", "ts"]),
     "describe": (q.describe_inputs, R.DESCRIBE_INPUTS_SQL, ["site_id", "measure"]),
     "tariff_switch": (q.tariff_switch_comparison, R.TARIFF_SWITCH_COMPARISON_SQL, ["site_id", "tariff_id"]),
+    "tariff_tables": (q.load_tariff_tables, R.LOAD_TARIFF_TABLES_SQL, ["tariff_id", "band", "season"]),
+    "fee_projection": (q.project_contract_fees, R.PROJECT_CONTRACT_FEES_SQL, ["tariff_id", "year"]),
+    "leap_day": (q.fill_leap_day, R.FILL_LEAP_DAY_SQL, ["tariff_id", "month", "day", "hour"]),
+    "histogram": (q.rate_histogram, R.RATE_HISTOGRAM_SQL, ["tariff_id", "bin"]),
+    "battery_size": (q.size_storage, R.SIZE_STORAGE_SQL, ["site_id", "terms_id"]),
+    "rate_projection": (q.multiyear_rate_projection, R.MULTIYEAR_RATE_PROJECTION_SQL, ["tariff_id", "ts"]),
+    "fee_amortization": (q.amortize_contract_fee, R.AMORTIZE_CONTRACT_FEE_SQL, ["tariff_id", "ts"]),
 }
 
 

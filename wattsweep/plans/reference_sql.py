@@ -480,3 +480,66 @@ SELECT site_id, tariff_id, energy_cost, demand_cost, energy_cost + demand_cost A
        CAST(row_number() OVER (PARTITION BY site_id ORDER BY energy_cost + demand_cost, tariff_id) AS INTEGER) AS rank
 FROM bills
 """
+
+LOAD_TARIFF_TABLES_SQL = r"""
+SELECT DISTINCT tariff_id, band, 'summer' AS season, summer AS rate FROM tariff_rates
+UNION ALL SELECT DISTINCT tariff_id, band, 'mild', mild FROM tariff_rates
+UNION ALL SELECT DISTINCT tariff_id, band, 'winter', winter FROM tariff_rates
+"""
+
+# Projection parameters of the registered queries: start 2025, 3 years, 3% a year.
+PROJECT_CONTRACT_FEES_SQL = r"""
+SELECT tariff_id, CAST(y AS INTEGER) AS year, contract_fee * pow(1.0 + 0.03, y - 2025) AS contract_fee
+FROM tariff_fees, (SELECT unnest(generate_series(2025, 2027)) AS y)
+"""
+
+FILL_LEAP_DAY_SQL = "WITH " + _BASE + _CALENDAR + r"""
+SELECT tariff_id, month, day(ts) AS day, hour, season, band, rate FROM calendar
+"""
+
+RATE_HISTOGRAM_SQL = "WITH " + _BASE + _CALENDAR + r""",
+rng AS (SELECT tariff_id, min(rate) AS lo, max(rate) AS hi FROM calendar GROUP BY tariff_id),
+binned AS (
+  SELECT c.tariff_id,
+         CASE WHEN lo < hi THEN least(50, 1 + CAST(floor(50 * (rate - lo) / (hi - lo)) AS INTEGER)) ELSE 1 END AS bin,
+         count(*) AS hours
+  FROM calendar c JOIN rng USING (tariff_id) GROUP BY ALL
+),
+frame AS (
+  SELECT tariff_id, lo, hi, unnest(generate_series(1, CASE WHEN lo < hi THEN 50 ELSE 1 END)) AS bin FROM rng
+)
+SELECT f.tariff_id, CAST(f.bin AS INTEGER) AS bin, lo + (f.bin - 1) * (hi - lo) / 50 AS bin_lower,
+       lo + f.bin * (hi - lo) / 50 AS bin_upper, coalesce(b.hours, 0) AS hours
+FROM frame f LEFT JOIN binned b ON b.tariff_id = f.tariff_id AND b.bin = f.bin
+"""
+
+SIZE_STORAGE_SQL = "WITH " + _BASE + r""",
+peak AS (SELECT site_id, max(solar) * any_value(load_capacity_mw) AS peak_solar_mw FROM hours GROUP BY site_id)
+SELECT p.site_id, v.terms_id, p.peak_solar_mw, p.peak_solar_mw * v.ess_capacity * 1000.0 AS ess_capacity_kwh
+FROM peak p CROSS JOIN valid v WHERE v.ess_include
+"""
+
+MULTIYEAR_RATE_PROJECTION_SQL = "WITH " + _BASE + _CALENDAR + r""",
+template AS (SELECT tariff_id, month, day(ts) AS day, hour, season, band, rate FROM calendar),
+future AS (
+  SELECT unnest(generate_series(TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2027-12-31 23:00:00',
+                                INTERVAL 1 HOUR)) AS ts
+)
+SELECT t.tariff_id, f.ts, CAST(year(f.ts) AS INTEGER) AS year, t.season, t.band,
+       t.rate * pow(1.0 + 0.03, year(f.ts) - 2025) AS rate
+FROM future f JOIN template t ON t.month = month(f.ts) AND t.day = day(f.ts) AND t.hour = hour(f.ts)
+"""
+
+AMORTIZE_CONTRACT_FEE_SQL = "WITH " + _BASE + _CALENDAR + r""",
+template AS (SELECT DISTINCT tariff_id, month, day(ts) AS day, hour FROM calendar),
+future AS (
+  SELECT unnest(generate_series(TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2027-12-31 23:00:00',
+                                INTERVAL 1 HOUR)) AS ts
+)
+SELECT t.tariff_id, f.ts, CAST(year(f.ts) AS INTEGER) AS year,
+       fe.contract_fee * pow(1.0 + 0.03, year(f.ts) - 2025)
+         / (CASE WHEN (year(f.ts) % 4 = 0 AND year(f.ts) % 100 <> 0) OR year(f.ts) % 400 = 0 THEN 8784 ELSE 8760 END)
+         AS contract_fee_hourly
+FROM future f JOIN template t ON t.month = month(f.ts) AND t.day = day(f.ts) AND t.hour = hour(f.ts)
+JOIN tariff_fees fe ON fe.tariff_id = t.tariff_id
+"""
