@@ -109,3 +109,29 @@ def test_multiyear_settlement_escalates_rates_and_fee(spark):
     assert rows[2028].grid_energy_cost == pytest.approx(1250 * 110.0)
     assert rows[2028].grid_demand_cost == pytest.approx(750 * 1100.0)
     assert rows[2028].total_cost == pytest.approx(1250 * 110.0 + 750 * 1100.0)
+
+
+def test_approximate_quartiles_are_actual_values_near_the_exact_rank(spark, data_root):
+    import math
+
+    from wattsweep.plans import queries
+
+    folder = f"{data_root}/sf0.001"
+    run = SettlementRun.from_folder(spark, folder, materialize=False)
+    approx = {(r.site_id, r.measure): r for r in queries.describe_inputs_approx(spark, folder).collect()}
+    exact = {(r.site_id, r.measure): r for r in queries.describe_inputs(spark, folder).collect()}
+    assert approx.keys() == exact.keys() and approx
+    values = {}
+    for h in run.hours.collect():
+        for m in ("load", "solar", "emission", "rate"):
+            values.setdefault((h.site_id, m), []).append(getattr(h, m))
+    for key, a in approx.items():
+        vals = sorted(values[key])
+        n = len(vals)
+        assert (a.n, a.min_value, a.max_value) == (exact[key].n, exact[key].min_value, exact[key].max_value)
+        assert math.isclose(a.mean_value, exact[key].mean_value, rel_tol=1e-9)
+        for p, q in ((0.25, a.q25), (0.5, a.q50), (0.75, a.q75)):
+            assert q in vals
+            target = 1 + (n - 1) * p
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert min(abs(r - target) for r in ranks) <= math.ceil(0.01 * n)
