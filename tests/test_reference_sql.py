@@ -47,6 +47,7 @@ CASES = {
     "battery_size": (q.size_storage, R.SIZE_STORAGE_SQL, ["site_id", "terms_id"]),
     "rate_projection": (q.multiyear_rate_projection, R.MULTIYEAR_RATE_PROJECTION_SQL, ["tariff_id", "ts"]),
     "fee_amortization": (q.amortize_contract_fee, R.AMORTIZE_CONTRACT_FEE_SQL, ["tariff_id", "ts"]),
+    "peak_hours": (q.peak_offpeak_hours, R.PEAK_OFFPEAK_HOURS_SQL, ["site_id", "terms_id"]),
 }
 
 
@@ -73,7 +74,7 @@ def _compare(a, b, key):
 def _text(v):
     """Comparable text of a value: arrays as lists, timestamps to the second."""
     if hasattr(v, "__len__") and not isinstance(v, str):
-        return str([str(e) for e in v])
+        return str([str(int(e)) if isinstance(e, (int, float)) or hasattr(e, "dtype") else str(e) for e in v])
     return str(v)[:19]
 
 

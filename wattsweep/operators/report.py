@@ -53,10 +53,13 @@ def period_summary(period: DataFrame) -> DataFrame:
 def peak_offpeak_hours(period: DataFrame, top: int = 12) -> DataFrame:
     """Hours of day ranked by mean rate over the period: the ``top`` dearest and cheapest hours
     (sorted lists), their row-weighted mean rates and the PPA saving at peak."""
+    # Hours are ranked on an exact decimal mean: equal rate sets must tie exactly (and fall back
+    # to the hour), which double sums added in different orders do not guarantee.
     by_hour = (period.groupBy("site_id", "terms_id", "ppa_price", F.hour("ts").alias("hour"))
-               .agg(F.sum("rate").alias("rate_sum"), F.count(F.lit(1)).alias("n")))
+               .agg(F.sum("rate").alias("rate_sum"), F.count(F.lit(1)).alias("n"),
+                    F.sum(F.col("rate").cast("decimal(28,10)")).alias("exact_sum")))
     w = Window.partitionBy("site_id", "terms_id").orderBy(
-        F.desc(F.col("rate_sum") / F.col("n")), F.asc("hour"))
+        F.desc(F.col("exact_sum") / F.col("n")), F.asc("hour"))
     ranked = (by_hour.withColumn("pos", F.row_number().over(w))
               .withColumn("cnt", F.count(F.lit(1)).over(Window.partitionBy("site_id", "terms_id"))))
     peak = F.col("pos") <= top

@@ -543,3 +543,35 @@ SELECT t.tariff_id, f.ts, CAST(year(f.ts) AS INTEGER) AS year,
 FROM future f JOIN template t ON t.month = month(f.ts) AND t.day = day(f.ts) AND t.hour = hour(f.ts)
 JOIN tariff_fees fe ON fe.tariff_id = t.tariff_id
 """
+
+# DuckDB divides decimals into doubles, so the exact mean is rounded to 9 places before ranking:
+# equal means must tie, and distinct means of rates with two decimals over at most 366 days differ
+# by far more than 1e-9.
+PEAK_OFFPEAK_HOURS_SQL = "WITH " + _BASE + r""",
+period AS (
+  SELECT h.site_id, v.terms_id, v.ppa_price, h.ts, h.rate
+  FROM hours h CROSS JOIN (SELECT DISTINCT terms_id, ppa_price, period_start, period_end FROM grid) v
+  WHERE h.ts >= v.period_start AND h.ts <= v.period_end
+),
+by_hour AS (
+  SELECT site_id, terms_id, any_value(ppa_price) AS p, hour(ts) AS hr, sum(rate) AS s, count(*) AS n,
+         sum(CAST(rate AS DECIMAL(28, 10))) AS exact_s
+  FROM period GROUP BY site_id, terms_id, hour(ts)
+),
+hour_rank AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, terms_id ORDER BY round(exact_s / n, 9) DESC, hr) AS pos,
+         count(*) OVER (PARTITION BY site_id, terms_id) AS cnt
+  FROM by_hour
+),
+lists AS (
+  SELECT site_id, terms_id, any_value(p) AS p,
+         list_sort(list(hr) FILTER (WHERE pos <= 12)) AS peak_hours,
+         list_sort(list(hr) FILTER (WHERE pos > cnt - 12)) AS offpeak_hours,
+         sum(s) FILTER (WHERE pos <= 12) / sum(n) FILTER (WHERE pos <= 12) AS peak_avg_rate,
+         sum(s) FILTER (WHERE pos > cnt - 12) / sum(n) FILTER (WHERE pos > cnt - 12) AS offpeak_avg_rate
+  FROM hour_rank GROUP BY site_id, terms_id
+)
+SELECT site_id, terms_id, peak_hours, offpeak_hours, peak_avg_rate, offpeak_avg_rate,
+       peak_avg_rate - p AS peak_savings_per_kwh
+FROM lists
+"""
