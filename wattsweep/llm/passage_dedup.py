@@ -28,7 +28,7 @@ def remove_repeated_passages(docs: DataFrame, n_words: int = WINDOW_WORDS) -> Da
     of fewer than ``n_words`` words and empty tables come back whole.  Equal rows are copies of
     each other.
     """
-    windows = Windows("word", n_words, reach=max(1, n_words // 2 - 1), gram=min(4, n_words // 2 + 1))
+    windows = Windows("word", n_words, reach=max(1, 3 * n_words // 4), gram=max(1, min(4, n_words // 5)))
     return (remove_repeated(docs, windows, _by_minimiser)
             .withColumnRenamed("n_units", "n_words")
             .withColumn("text", F.col("kept").cast("string")).drop("kept"))

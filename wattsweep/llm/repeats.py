@@ -27,9 +27,11 @@ from wattsweep.session import new_run_dir
 # Different surroundings of one anchor that are compared within a task; beyond it, by aggregate.
 IN_TASK_STRINGS = 5_000
 
-RUNS = ("row_key binary, anchor long, run1 long, run2 long, first int, n_windows int, "
+RUNS = ("row_id long, version int, anchor long, run long, first int, n_windows int, "
         "lead int, from_byte int, n_bytes int")
-MARKS = "anchor long, run1 long, run2 long, lo int, hi int"
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RUN = ["anchor", "run"]
+MARKS = "anchor long, run long, lo int, hi int"
 
 
 @dataclass(frozen=True)
@@ -50,16 +52,26 @@ class Windows:
         return tx.word_codes(data, starts, ends), starts, ends, first
 
 
-def row_key() -> F.Column:
-    """Identity of a document row: its id and text.  Rows equal in both have equal results."""
-    return F.unhex(F.md5(F.concat_ws("\x00", F.col("doc_id").cast("string"), F.col("text"))))
+def row_key() -> list[F.Column]:
+    """Identity of a document row: its id and a hash of its text.  Rows equal in both are copies."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("row_id"),
+            F.hash("text").alias("version")]
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """Write to the shared work folder and read back, so that lost executors cost no earlier work."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write to the shared work folder and read back, so that lost executors cost no earlier work.
+
+    The shuffle files behind it are dropped at once instead of when the driver collects garbage.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,12 +85,12 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n - width + 1], forward[width - 1:n])
 
 
-def _runs_of(column: pa.Array, keys: pa.Array, w: Windows) -> pa.RecordBatch | None:
-    data, offsets = tx.text_buffer(column)
+def _runs_of(part: pa.RecordBatch, w: Windows, names: list[str]) -> pa.RecordBatch | None:
+    data, offsets = tx.text_buffer(part.column("text"))
     codes, begin, end, first = w.units(data, offsets)
     if len(codes) < w.size:
         return None
-    roll, other = tx.Rolling(codes), tx.Rolling(codes, tx.BASES[1])
+    roll = tx.Rolling(codes)
     at = np.arange(len(codes) - w.gram + 1)
     # The place in the low bits settles equal hashes in favour of the leftmost, and tells where it is.
     low = np.uint64(max(1, int(len(at)).bit_length()))
@@ -96,25 +108,28 @@ def _runs_of(column: pa.Array, keys: pa.Array, w: Windows) -> pa.RecordBatch | N
     hi = np.append(lo[1:], len(start))
     a, doc, p, q = anchor[lo], doc[lo], start[lo], start[hi - 1] + w.size
     core = a + w.size - w.reach + 1
-    columns = [keys.take(pa.array(doc)), tx.signed(roll(a, core)), tx.signed(roll(p, q)),
-               tx.signed(other(p, q)), p - first[doc], hi - lo, begin[a] - begin[p],
-               begin[p] - offsets[doc], end[q - 1] - begin[p]]
-    names = [x.split()[0] for x in RUNS.split(", ")]
-    kinds = [pa.binary(), *[pa.int64()] * 3, *[pa.int32()] * 5]
+    anchors = tx.signed(roll(a, core))
+    if names == ["anchor"]:
+        return pa.RecordBatch.from_arrays([pa.array(anchors)], names=names)
+    rows = part.select(["row_id", "version"]).take(pa.array(doc))
+    columns = [anchors, tx.signed(tx.Rolling(codes, tx.BASES[1])(p, q)), p - first[doc], hi - lo,
+               begin[a] - begin[p], begin[p] - offsets[doc], end[q - 1] - begin[p]]
+    kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 5]
     return pa.RecordBatch.from_arrays(
-        [pa.array(c).cast(k) for c, k in zip(columns, kinds)], names=names)
+        [*rows.columns, *(pa.array(c).cast(k) for c, k in zip(columns, kinds))], names=names)
 
 
-def window_runs(docs: DataFrame, w: Windows) -> DataFrame:
+def window_runs(docs: DataFrame, w: Windows, schema: str = RUNS) -> DataFrame:
     """Runs of windows that share an anchor: hash of what all of them hold, and of all they cover."""
+    names = [x.split()[0] for x in schema.split(", ")]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch, "text"):
-                if (out := _runs_of(part.column("text"), part.column("row_key"), w)) is not None:
+                if (out := _runs_of(part, w, names)) is not None:
                     yield out
 
-    return docs.select(row_key().alias("row_key"), "text").mapInArrow(scan, RUNS)
+    return docs.select(*row_key(), "text").mapInArrow(scan, schema)
 
 
 def _window_hashes(strings: pa.Array, w: Windows):
@@ -134,11 +149,11 @@ def _ranges(batch: pa.RecordBatch, owner: np.ndarray, place: np.ndarray) -> pa.R
     new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
     lo = np.flatnonzero(new)
     hi = np.append(lo[1:], len(owner)) - 1
-    rows = batch.select(["anchor", "run1", "run2"]).take(pa.array(owner[lo]))
+    rows = batch.select(RUN).take(pa.array(owner[lo]))
     return pa.RecordBatch.from_arrays(
         [*rows.columns, pa.array(place[lo].astype(np.int32)),
          pa.array((place[hi] + 1 if len(lo) else place[hi[:0]]).astype(np.int32))],
-        names=["anchor", "run1", "run2", "lo", "hi"])
+        names=[*RUN, "lo", "hi"])
 
 
 def _compare_sorted(w: Windows, max_bytes: int = 1 << 21):
@@ -188,49 +203,45 @@ def _compare_counted(strings: DataFrame, w: Windows) -> DataFrame:
         for batch in batches:
             for part in tx.slices(batch, "packed"):
                 owner, place, h1, h2 = _window_hashes(part.column("packed"), w)
-                rows = part.select(["anchor", "run1", "run2"]).take(pa.array(owner))
+                rows = part.select(RUN).take(pa.array(owner))
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(place.astype(np.int32)), pa.array(tx.signed(h1)),
-                     pa.array(tx.signed(h2))], names=["anchor", "run1", "run2", "lo", "h1", "h2"])
+                     pa.array(tx.signed(h2))], names=[*RUN, "lo", "h1", "h2"])
 
-    single = strings.mapInArrow(explode, "anchor long, run1 long, run2 long, lo int, h1 long, h2 long")
+    single = strings.mapInArrow(explode, "anchor long, run long, lo int, h1 long, h2 long")
     again = single.groupBy("h1", "h2").count().filter("count > 1").select("h1", "h2")
     return (single.join(again, ["h1", "h2"], "left_semi")
-            .select("anchor", "run1", "run2", "lo", (F.col("lo") + 1).alias("hi")))
+            .select(*RUN, "lo", (F.col("lo") + 1).alias("hi")))
 
 
 def repeated_windows(docs: DataFrame, w: Windows,
                      partition: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Windows found at least twice, as ranges of window starts: ``row_key, spans array<lo, hi>``.
+    """Windows found at least twice, as ranges of starts: ``row_id, version, spans array<lo, hi>``.
 
-    ``partition`` spreads packed strings over tasks, all of an anchor to one task and
-    next to each other.
-    Ranges may touch or overlap.  Rows of ``docs`` without a repeated window are absent.
+    ``partition`` spreads packed strings over tasks, all of an anchor to one task and next to each
+    other.  Ranges may touch or overlap.  Rows of ``docs`` without a repeated window are absent.
     """
-    runs = written(window_runs(docs, w), "window-runs")
-    kinds = runs.groupBy("anchor", "run1", "run2").agg(
+    shared = window_runs(docs, w, "anchor long").groupBy("anchor").count().filter("count > 1")
+    runs = written(window_runs(docs, w).join(shared, "anchor", "left_semi"), "window-runs")
+    kinds = runs.groupBy(*RUN).agg(
         F.count("*").alias("n"),
-        F.min(F.struct("row_key", "from_byte", "n_bytes", "lead", "n_windows")).alias("at"))
-    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds"), F.sum("n").alias("n_runs"))
-    kinds = written(kinds.join(per_anchor.filter("n_runs > 1"), "anchor"), "run-kinds")
-
-    whole = kinds.filter("n > 1").select("anchor", "run1", "run2", F.lit(0).alias("lo"),
-                                         F.col("at.n_windows").alias("hi"))
-    unclear = (kinds.filter("n_kinds > 1")
-               .select("anchor", "run1", "run2", "n_kinds", "at.*")
-               .withColumnRenamed("row_key", "key"))
-    strings = (docs.select(row_key().alias("key"), F.col("text").cast("binary").alias("bytes"))
-               .join(unclear, "key")
-               .select("anchor", "run1", "run2", "n_kinds", "lead",
+        F.min(F.struct("row_id", "version", "from_byte", "n_bytes", "lead", "n_windows")).alias("at"))
+    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds"))
+    kinds = written(kinds.join(per_anchor, "anchor"), "run-kinds")
+
+    whole = kinds.filter("n > 1").select(*RUN, F.lit(0).alias("lo"), F.col("at.n_windows").alias("hi"))
+    unclear = kinds.filter("n_kinds > 1").select(*RUN, "n_kinds", "at.*")
+    strings = (docs.select(*row_key(), F.col("text").cast("binary").alias("bytes"))
+               .join(unclear, ["row_id", "version"])
+               .select(*RUN, "n_kinds", "lead",
                        F.substring("bytes", F.col("from_byte") + 1, F.col("n_bytes")).alias("packed")))
-    strings = written(strings.dropDuplicates(["anchor", "run1", "run2"]), "packed-strings")
+    strings = written(strings, "packed-strings").dropDuplicates(RUN)
     few = partition(strings.filter(F.col("n_kinds") <= IN_TASK_STRINGS))
     marks = (whole
-             .unionByName(few.select("anchor", "run1", "run2", "packed")
-                          .mapInArrow(_compare_sorted(w), MARKS))
+             .unionByName(few.select(*RUN, "packed").mapInArrow(_compare_sorted(w), MARKS))
              .unionByName(_compare_counted(strings.filter(F.col("n_kinds") > IN_TASK_STRINGS), w)))
-    found = (runs.join(marks, ["anchor", "run1", "run2"])
-             .groupBy("row_key")
+    found = (runs.join(marks, RUN)
+             .groupBy("row_id", "version")
              .agg(F.collect_set(F.struct((F.col("first") + F.col("lo")).alias("lo"),
                                          (F.col("first") + F.col("hi")).alias("hi"))).alias("spans")))
     return written(found, "repeated-windows")
@@ -285,8 +296,8 @@ def remove_repeated(docs: DataFrame, w: Windows,
     """
     found = repeated_windows(docs.select("doc_id", "text"), w, partition)
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-    rows = (docs.select(row_key().alias("row_key"), rest.alias("doc"), "text")
-            .join(found, "row_key", "left").select("doc", "text", "spans"))
+    rows = (docs.select(*row_key(), rest.alias("doc"), "text")
+            .join(found, ["row_id", "version"], "left").select("doc", "text", "spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

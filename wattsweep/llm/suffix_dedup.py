@@ -31,7 +31,7 @@ def remove_repeated_strings(docs: DataFrame, n_bytes: int = WINDOW_BYTES) -> Dat
     counts as empty; shorter texts and empty tables come back whole.  Equal rows are copies of each
     other.
     """
-    windows = Windows("byte", n_bytes, reach=max(1, n_bytes // 2), gram=min(16, n_bytes // 2 + 1))
+    windows = Windows("byte", n_bytes, reach=max(1, 3 * n_bytes // 4), gram=max(1, min(16, n_bytes // 5)))
     return (remove_repeated(docs, windows, _by_leading_bytes)
             .withColumnRenamed("n_units", "n_bytes"))
 
