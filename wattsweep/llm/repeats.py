@@ -221,7 +221,9 @@ def repeated_windows(docs: DataFrame, w: Windows,
     ``partition`` spreads packed strings over tasks, all of an anchor to one task and next to each
     other.  Ranges may touch or overlap.  Rows of ``docs`` without a repeated window are absent.
     """
-    shared = window_runs(docs, w, "anchor long").groupBy("anchor").count().filter("count > 1")
+    # Written first: Spark splits a skewed join only where neither side comes straight from an aggregate.
+    shared = written(window_runs(docs, w, "anchor long").groupBy("anchor").count()
+                     .filter("count > 1").select("anchor"), "shared-anchors")
     runs = written(window_runs(docs, w).join(shared, "anchor", "left_semi"), "window-runs")
     kinds = runs.groupBy(*RUN).agg(
         F.count("*").alias("n"),
