@@ -242,10 +242,12 @@ def repeated_windows(docs: DataFrame, w: Windows,
     marks = (whole
              .unionByName(few.select(*RUN, "packed").mapInArrow(_compare_sorted(w), MARKS))
              .unionByName(_compare_counted(strings.filter(F.col("n_kinds") > IN_TASK_STRINGS), w)))
-    found = (runs.join(marks, RUN)
-             .groupBy("row_id", "version")
-             .agg(F.collect_set(F.struct((F.col("first") + F.col("lo")).alias("lo"),
-                                         (F.col("first") + F.col("hi")).alias("hi"))).alias("spans")))
+    # One row per run, so that the join makes no more rows than there are runs.
+    marks = written(marks.groupBy(*RUN).agg(F.collect_set(F.struct("lo", "hi")).alias("ranges")), "run-marks")
+    in_text = F.transform("ranges", lambda x: F.struct((x["lo"] + F.col("first")).alias("lo"),
+                                                       (x["hi"] + F.col("first")).alias("hi")))
+    found = (runs.join(marks, RUN).select("row_id", "version", in_text.alias("ranges")).distinct()
+             .groupBy("row_id", "version").agg(F.flatten(F.collect_list("ranges")).alias("spans")))
     return written(found, "repeated-windows")
 
 
