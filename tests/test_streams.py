@@ -61,6 +61,32 @@ def test_stream_with_restart_equals_batch(spark):
     assert_same_rows(s.storage_balances(want_b), want_b, ["site_id", "terms_id", "ppa_percent", "ts"])
 
 
+def test_jobs_on_one_state_folder_lose_no_delivery(spark):
+    first, later, old = _deliveries()
+    sites = [(1, 1, "T", 2.0, "a"), (2, 1, "T", 1.0, "b")]
+    tables = make_tables(spark, first + later + old, sites, terms=[terms_row(start=0, end=100, step=50)])
+    root = tempfile.mkdtemp(prefix="stream-")
+    schema = tables.meter_readings.schema
+    _split_files(spark, schema, [first[:30], first[30:60], first[60:]], f"{root}/src")
+    ReadingStream(spark, f"{root}/src", f"{root}/state", tables=tables, max_files_per_trigger=1).run_sweep()
+    s = ReadingStream(spark, f"{root}/src", f"{root}/state", tables=tables)
+    s.compact()
+    # This job starts after the snapshot, in one batch with the number 0, and brings new deliveries.
+    _split_files(spark, schema, [later + old], f"{root}/src", start=3)
+    s.run_ingest()
+    assert sorted(s.clean().collect()) == sorted(ingest.ingest(tables.meter_readings)[0].collect())
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark):
+    first, _, _ = _deliveries()
+    tables = make_tables(spark, first, [(1, 1, "T", 2.0, "a")])
+    root = tempfile.mkdtemp(prefix="stream-")
+    tables.meter_readings.repartition(3).write.parquet(f"{root}/src/meter_readings.parquet")
+    s = ReadingStream(spark, f"{root}/src", f"{root}/state", tables=tables)
+    s.run_ingest()
+    assert s.clean().count() == ingest.ingest(tables.meter_readings)[0].count() > 0
+
+
 def test_refresh_replaces_only_changed_sites(spark):
     first, later, old = _deliveries()
     sites = [(1, 1, "T", 2.0, "a"), (2, 1, "T", 1.0, "b"), (3, 1, "T", 1.0, "c")]

@@ -26,16 +26,28 @@ def tag_results(sweep: DataFrame, sweep_storage: DataFrame | None) -> DataFrame:
     return a.unionByName(b)
 
 
+def _is_least(key: list[str], measure: str):
+    """Whether a row has the least ``measure`` of its group.
+
+    Equal costs can differ in their last digits, as they are sums taken in different orders; values
+    within a billionth of the least count as equal to it."""
+    least = F.min(measure).over(Window.partitionBy(*key))
+    return F.coalesce(F.col(measure) <= least + F.abs(least) * F.lit(1e-9), F.lit(False))
+
+
+def _with_ties(df: DataFrame, key: list[str], *measures: str) -> DataFrame:
+    return df.select("*", *[_is_least(key, m).alias(f"least_{m}") for m in measures])
+
+
 def _argmin(value, measure):
-    """``value`` at the smallest ``measure`` (nulls skipped), ties to the lowest coverage."""
-    order = F.when(F.col(measure).isNotNull(), F.struct(F.col(measure), F.col("ppa_percent")))
-    return F.min_by(value, order)
+    """``value`` at the lowest coverage among the rows with the least ``measure``."""
+    return F.min_by(value, F.when(F.col(f"least_{measure}"), F.col("ppa_percent")))
 
 
 def optimal_scenario(tagged: DataFrame) -> DataFrame:
     """Cheapest coverage per site, terms and battery variant.  Carbon counts only when the
     lowest-coverage scenario of the group carries a carbon cost."""
-    agg = (tagged.groupBy(*VARIANT_KEY)
+    agg = (_with_ties(tagged, VARIANT_KEY, "total_cost", "total_cost_with_carbon").groupBy(*VARIANT_KEY)
            .agg(F.min_by("carbon_cost", "ppa_percent").alias("first_carbon"),
                 _argmin(F.struct("ppa_percent", "total_cost"), "total_cost").alias("by_cost"),
                 _argmin(F.struct("ppa_percent", "total_cost_with_carbon"),
@@ -58,7 +70,8 @@ def chosen_results(optimal: DataFrame, tagged: DataFrame) -> DataFrame:
 def curve_minima(tagged: DataFrame) -> DataFrame:
     """Coverage with the lowest unit cost (with carbon when any scenario has a carbon cost) and
     coverage with the lowest emissions per kWh, per site, terms and battery variant."""
-    agg = (tagged.groupBy(*VARIANT_KEY)
+    agg = (_with_ties(tagged, VARIANT_KEY, "total_cost_per_kwh", "total_cost_with_carbon_per_kwh",
+                      "emissions_per_kwh").groupBy(*VARIANT_KEY)
            .agg((F.sum("carbon_cost") > 0).alias("carbon_used"),
                 _argmin("ppa_percent", "total_cost_per_kwh").alias("p_cost"),
                 F.min("total_cost_per_kwh").alias("v_cost"),
@@ -119,11 +132,10 @@ def cost_breakdown(tagged: DataFrame) -> DataFrame:
 
 def best_offer_per_site(tagged: DataFrame) -> DataFrame:
     """The single cheapest (terms, battery variant, coverage) per site, carbon excluded."""
-    order = F.when(F.col("total_cost").isNotNull(),
-                   F.struct("total_cost", "terms_id", "with_storage", "ppa_percent"))
+    order = F.when(F.col("least_total_cost"), F.struct("terms_id", "with_storage", "ppa_percent"))
     pick = F.struct("terms_id", "with_storage", "ppa_percent", "total_cost",
                     "total_cost_with_carbon", "total_cost_per_kwh", "total_emissions")
-    return (tagged.groupBy("site_id").agg(F.min_by(pick, order).alias("b"))
+    return (_with_ties(tagged, ["site_id"], "total_cost").groupBy("site_id").agg(F.min_by(pick, order).alias("b"))
             .filter(F.col("b").isNotNull()).select("site_id", "b.*"))
 
 

@@ -118,7 +118,8 @@ def tariff_switch_comparison(clean: DataFrame, sites: DataFrame, quarantine: Dat
     bills = (h.join(broadcast_small(lk), ["month", "hour"])
              .groupBy("site_id", "own_tariff", "tariff_id", "contract_fee")
              .agg(F.sum(F.col("L") * F.col("rate")).alias("energy_cost"), F.max("L").alias("peak")))
-    w = Window.partitionBy("site_id").orderBy("total_cost", "tariff_id")
+    # Rounded, as equal bills summed in different orders can differ in their last digits.
+    w = Window.partitionBy("site_id").orderBy(F.round("total_cost", 4), "tariff_id")
     return (bills.withColumn("demand_cost", F.col("peak") * F.col("contract_fee"))
             .withColumn("total_cost", F.col("energy_cost") + F.col("demand_cost"))
             .withColumn("rank", F.row_number().over(w).cast("int"))

@@ -53,13 +53,16 @@ def rate_lookup(tou_grid: DataFrame, season_map: DataFrame, tariff_rates: DataFr
             .select("tariff_id", "month", "hour", "season", "band", "rate"))
 
 
-def tariff_usability(lookup: DataFrame, tariff_fees: DataFrame) -> DataFrame:
+def tariff_usability(lookup: DataFrame, tariff_fees: DataFrame,
+                     tariff_rates: DataFrame | None = None) -> DataFrame:
     """Every tariff named by the rate or fee sheet with ``usable`` and its ``reasons``:
-    ``no_fee`` (no fee row) and ``missing_rate`` (some month-hour cell lacks a non-null rate)."""
+    ``no_fee`` (no fee row) and ``missing_rate`` (some month-hour cell lacks a non-null rate).
+    With ``tariff_rates``, tariffs whose bands occur in no month-hour cell are named too."""
     priced = (lookup.groupBy("tariff_id")
               .agg(F.count(F.when(F.col("rate").isNotNull(), True)).alias("priced_cells")))
     fees = tariff_fees.select("tariff_id", F.lit(True).alias("has_fee"))
-    ids = priced.select("tariff_id").unionByName(fees.select("tariff_id")).distinct()
+    named = (lookup if tariff_rates is None else tariff_rates).select("tariff_id")
+    ids = named.unionByName(fees.select("tariff_id")).distinct()
     reasons = F.array_compact(F.array(
         F.when(F.col("has_fee").isNull(), F.lit("no_fee")),
         F.when(F.coalesce("priced_cells", F.lit(0)) < HOURS_PER_MONTH_GRID, F.lit("missing_rate"))))
@@ -68,9 +71,10 @@ def tariff_usability(lookup: DataFrame, tariff_fees: DataFrame) -> DataFrame:
             .withColumn("usable", F.size("reasons") == 0))
 
 
-def unusable_tariffs(lookup: DataFrame, tariff_fees: DataFrame) -> DataFrame:
+def unusable_tariffs(lookup: DataFrame, tariff_fees: DataFrame,
+                     tariff_rates: DataFrame | None = None) -> DataFrame:
     """One row per unusable tariff and reason."""
-    return (tariff_usability(lookup, tariff_fees).filter(~F.col("usable"))
+    return (tariff_usability(lookup, tariff_fees, tariff_rates).filter(~F.col("usable"))
             .select("tariff_id", F.explode("reasons").alias("reason")))
 
 

@@ -89,7 +89,7 @@ class SettlementRun:
 
     @cached_property
     def unusable_tariffs(self) -> DataFrame:
-        return tariff.unusable_tariffs(self.lookup, self.t.tariff_fees)
+        return tariff.unusable_tariffs(self.lookup, self.t.tariff_fees, self.t.tariff_rates)
 
     def priced_calendar(self, year: int | None = None) -> DataFrame:
         return tariff.priced_calendar(self.spark, self.usable_lookup, year or self.year)
