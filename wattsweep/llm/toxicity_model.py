@@ -135,16 +135,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
 
     rows = (labelled_sample(docs, labels, "toxic", max_rows)
             .mapInArrow(hashed, "slot array<int>, sentence array<int>, label int").toArrow())
+    label = rows["label"].to_numpy().astype(float)
     slot, sentence, doc, n = [], [], [], 0
     for k, (a, b) in enumerate(zip(rows["slot"], rows["sentence"])):
-        a, b = a.values.to_numpy(), b.values.to_numpy()
-        kinds, place = np.unique(b, return_inverse=True)
-        slot.append(a)
-        sentence.append(place + n)
-        doc.append(np.full(len(kinds), k))
+        kinds, place = np.unique(b.values.to_numpy(), return_inverse=True)
+        slot.append(a.values.to_numpy())
+        sentence.append((place + n).astype(np.int32))
+        doc.append(np.full(len(kinds), k, np.int32))
         n += len(kinds)
-    join = lambda x: np.concatenate([np.empty(0, np.int64), *x]).astype(np.int64)
-    return train(join(slot), join(sentence), join(doc), rows["label"].to_numpy().astype(float))
+    join = lambda x: np.concatenate([np.empty(0, np.int32), *x])
+    slot, sentence, doc = join(slot), join(sentence), join(doc)
+    del rows
+    return train(slot, sentence, doc, label)
 
 
 def score_toxicity(docs: DataFrame, model: Words, flag_from: float = FLAG_FROM) -> DataFrame:
