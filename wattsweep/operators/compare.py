@@ -26,7 +26,7 @@ def tag_results(sweep: DataFrame, sweep_storage: DataFrame | None) -> DataFrame:
     return a.unionByName(b)
 
 
-def _is_least(key: list[str], measure: str):
+def _is_least(key: Sequence[str], measure: str):
     """Whether a row has the least ``measure`` of its group.
 
     Equal costs can differ in their last digits, as they are sums taken in different orders; values
@@ -35,7 +35,7 @@ def _is_least(key: list[str], measure: str):
     return F.coalesce(F.col(measure) <= least + F.abs(least) * F.lit(1e-9), F.lit(False))
 
 
-def _with_ties(df: DataFrame, key: list[str], *measures: str) -> DataFrame:
+def _with_ties(df: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
     return df.select("*", *[_is_least(key, m).alias(f"least_{m}") for m in measures])
 
 
@@ -44,17 +44,18 @@ def _argmin(value, measure):
     return F.min_by(value, F.when(F.col(f"least_{measure}"), F.col("ppa_percent")))
 
 
-def optimal_scenario(tagged: DataFrame) -> DataFrame:
-    """Cheapest coverage per site, terms and battery variant.  Carbon counts only when the
-    lowest-coverage scenario of the group carries a carbon cost."""
-    agg = (_with_ties(tagged, VARIANT_KEY, "total_cost", "total_cost_with_carbon").groupBy(*VARIANT_KEY)
+def optimal_scenario(tagged: DataFrame, key: Sequence[str] = VARIANT_KEY,
+                     include_carbon: bool = True) -> DataFrame:
+    """Cheapest coverage per ``key``: site, terms and battery variant.  Carbon counts only when the
+    lowest-coverage scenario of the group carries a carbon cost, and never without ``include_carbon``."""
+    agg = (_with_ties(tagged, key, "total_cost", "total_cost_with_carbon").groupBy(*key)
            .agg(F.min_by("carbon_cost", "ppa_percent").alias("first_carbon"),
                 _argmin(F.struct("ppa_percent", "total_cost"), "total_cost").alias("by_cost"),
                 _argmin(F.struct("ppa_percent", "total_cost_with_carbon"),
                         "total_cost_with_carbon").alias("by_carbon")))
-    included = F.coalesce(F.col("first_carbon") > 0, F.lit(False))
+    included = F.lit(include_carbon) & F.coalesce(F.col("first_carbon") > 0, F.lit(False))
     return agg.select(
-        *VARIANT_KEY,
+        *key,
         F.when(included, F.col("by_carbon.ppa_percent")).otherwise(F.col("by_cost.ppa_percent"))
         .alias("ppa_percent"),
         F.when(included, F.col("by_carbon.total_cost_with_carbon"))
@@ -62,6 +63,76 @@ def optimal_scenario(tagged: DataFrame) -> DataFrame:
         included.alias("carbon_included"))
 
 
+def mark_optimal(tagged: DataFrame, name: str, cost: str = "total_cost") -> DataFrame:
+    """Add ``name``: whether :func:`optimal_scenario` would choose the row, were ``cost`` its total cost."""
+    group = Window.partitionBy(*VARIANT_KEY)
+    carbon = F.when(F.min_by("carbon_cost", "ppa_percent").over(group) > 0, F.col("carbon_cost"))
+    return (tagged.withColumn("compared", F.col(cost) + F.coalesce(carbon, F.lit(0.0)))
+            .withColumn("tied", _is_least(VARIANT_KEY, "compared"))
+            .withColumn("chosen", F.min(F.when(F.col("tied"), F.col("ppa_percent"))).over(group))
+            .withColumn(name, F.coalesce(F.col("ppa_percent") == F.col("chosen"), F.lit(False)))
+            .drop("compared", "tied", "chosen"))
+
+
+def monthly_demand_bill(tagged: DataFrame, months: DataFrame) -> DataFrame:
+    """Each scenario's bill with one demand charge on its largest grid hour, beside the bill with the
+    full fee charged every month on that month's largest hour, and which coverage either rule favours.
+    ``months`` holds each month's ``demand_cost`` per scenario."""
+    key = VARIANT_KEY + ["ppa_percent"]
+    billed = (tagged.join(months.groupBy(*key).agg(F.sum("demand_cost").alias("monthly_demand_cost")), key)
+              .withColumn("monthly_total_cost",
+                          F.col("total_cost") - F.col("grid_demand_cost") + F.col("monthly_demand_cost")))
+    marked = mark_optimal(mark_optimal(billed, "is_optimal"), "is_optimal_monthly", "monthly_total_cost")
+    return marked.select(*SCENARIO_KEY, "with_storage", "total_cost", "grid_demand_cost", "monthly_demand_cost",
+                         "monthly_total_cost", "is_optimal", "is_optimal_monthly")
+
+
+def carbon_price_sensitivity(tagged: DataFrame, prices: Sequence[float]) -> DataFrame:
+    """The cheapest coverage at each carbon price (KRW per tonne), whatever price the terms name."""
+    key = VARIANT_KEY + ["carbon_price"]
+    priced = (tagged.withColumn("carbon_price", F.explode(F.array(*[F.lit(float(p)) for p in prices])))
+              .withColumn("cost_with_carbon", F.col("total_cost")
+                          + F.col("total_emissions") / F.lit(1000.0) * F.col("carbon_price")))
+    pick = F.struct("ppa_percent", "total_cost", "total_emissions", "cost_with_carbon")
+    return (_with_ties(priced, key, "cost_with_carbon").groupBy(*key)
+            .agg(_argmin(pick, "cost_with_carbon").alias("best")).select(*key, "best.*"))
+
+
+def storage_investment(sweep: DataFrame, sized: DataFrame) -> DataFrame:
+    """The most that a battery of each size may cost: how far it lowers the bill at the best coverage.
+    Both tables hold result measures; ``sized`` also has ``ess_capacity_kwh`` as part of its key."""
+    with_battery = optimal_scenario(sized, ["site_id", "terms_id", "ess_capacity_kwh"])
+    without = (optimal_scenario(sweep, ["site_id", "terms_id"])
+               .select("site_id", "terms_id", F.col("optimal_cost").alias("cost_without_storage")))
+    gap = F.col("cost_without_storage") - F.col("optimal_cost")
+    equal = F.abs(gap) <= F.least(F.abs("cost_without_storage"), F.abs("optimal_cost")) * F.lit(1e-9)
+    return (with_battery.join(without, ["site_id", "terms_id"])
+            .withColumn("max_investment", F.when(equal, F.lit(0.0)).otherwise(gap))
+            .select("site_id", "terms_id", "ess_capacity_kwh", "ppa_percent", "optimal_cost", "cost_without_storage",
+                    "max_investment", F.try_divide("max_investment", "ess_capacity_kwh").alias("investment_per_kwh")))
+
+
+def load_duration(grid_hours: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each site's hours from the largest grid purchase to the smallest, with the energy above each level
+    and the demand charge saved by staying at it.  ``offers`` has one row per site.
+
+    Purchases are compared in millionths of a kWh, as whole numbers, so that equal hours get equal sums."""
+    by_size = Window.partitionBy("site_id").orderBy(F.desc("micro"), "ts")
+    down_to = (Window.partitionBy("site_id").orderBy(F.desc("micro"))
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    site = Window.partitionBy("site_id")
+    million = F.lit(1_000_000.0)
+    return (grid_hours.join(offers, "site_id")
+            .withColumn("micro", F.rint(F.col("grid_kwh") * million).cast("bigint"))
+            .withColumn("hour_rank", F.row_number().over(by_size))
+            .withColumn("above", F.sum("micro").over(down_to) - F.count("micro").over(down_to) * F.col("micro"))
+            .withColumn("below_peak", F.max("micro").over(site) - F.col("micro"))
+            .select("site_id", "ts", "terms_id", "with_storage", "ppa_percent", "hour_rank",
+                    (F.col("hour_rank") / F.count("micro").over(site)).alias("hours_share"),
+                    (F.col("micro") / million).alias("grid_kw"), (F.col("above") / million).alias("above_kwh"),
+                    (F.col("below_peak") / million * F.col("contract_fee")).alias("demand_saving")))
+
+
 def chosen_results(optimal: DataFrame, tagged: DataFrame) -> DataFrame:
     """Each optimum with the full results of its chosen scenario."""
     return optimal.join(tagged, VARIANT_KEY + ["ppa_percent"])

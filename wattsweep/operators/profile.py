@@ -105,19 +105,20 @@ def tariff_switch_comparison(clean: DataFrame, sites: DataFrame, quarantine: Dat
                              usable: DataFrame) -> DataFrame:
     """Each qualifying site's grid-only bill under every usable tariff, ranked cheapest first.
 
-    Hours are joined to the usable rate lookup on ``(month, hour)``: an equi-join against a table
-    of 288 rows per tariff."""
+    A rate depends on month and hour of day only, so each site's load is first summed over those (288
+    rows at most) and then priced under all tariffs."""
     cap = F.col("load_capacity_mw")
     ok_sites = (sites.filter(cap.isNotNull() & ~F.isnan(cap) & (cap > 0))
                 .join(quarantine.select("site_id").distinct(), "site_id", "left_anti")
                 .select("site_id", F.col("tariff_id").alias("own_tariff"), "load_capacity_mw"))
     h = (clean.join(ok_sites, "site_id")
          .select("site_id", "own_tariff", F.month("ts").alias("month"), F.hour("ts").alias("hour"),
-                 (F.col("load") * cap * F.lit(1000.0)).alias("L")))
+                 (F.col("load") * cap * F.lit(1000.0)).alias("L"))
+         .groupBy("site_id", "own_tariff", "month", "hour").agg(F.sum("L").alias("L"), F.max("L").alias("top")))
     lk = usable.select("tariff_id", "month", "hour", "rate", "contract_fee")
     bills = (h.join(broadcast_small(lk), ["month", "hour"])
              .groupBy("site_id", "own_tariff", "tariff_id", "contract_fee")
-             .agg(F.sum(F.col("L") * F.col("rate")).alias("energy_cost"), F.max("L").alias("peak")))
+             .agg(F.sum(F.col("L") * F.col("rate")).alias("energy_cost"), F.max("top").alias("peak")))
     # Rounded, as equal bills summed in different orders can differ in their last digits.
     w = Window.partitionBy("site_id").orderBy(F.round("total_cost", 4), "tariff_id")
     return (bills.withColumn("demand_cost", F.col("peak") * F.col("contract_fee"))

@@ -215,6 +215,15 @@ def monthly_scenario_summary(hours: DataFrame, terms: DataFrame) -> DataFrame:
     return out.select(*SCENARIO_KEY, "month", "hours", *sums)
 
 
+def month_peaks(hours: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per site, terms, coverage and calendar month: the largest grid hour and the demand fee."""
+    s = (settle(expand_scenarios(hours, terms))
+         .withColumn("year", F.year("ts")).withColumn("month", F.month("ts")))
+    out = group_scenarios(s, terms, [F.max("d").alias("peak_grid"), F.first("contract_fee").alias("contract_fee")],
+                          extra_keys=("year", "month"))
+    return out.select(*SCENARIO_KEY, "year", "month", "peak_grid", "contract_fee")
+
+
 def demand_peak(hours: DataFrame, terms: DataFrame) -> DataFrame:
     """The hour that sets each no-battery scenario's demand charge: the largest grid purchase,
     its earliest hour and how many hours reach it.

@@ -1,20 +1,21 @@
 """Battery (ESS) settlement: a path-dependent stored-energy balance per site, terms and coverage.
 
 The balance is clamped to ``[0, C]`` at every hour, so it is not a clamped running sum and cannot
-be a window ``sum``.  Each site's hours (bounded by its data window) are co-grouped with the site's
-battery terms rows and scanned once in time order inside ``applyInPandas``; NumPy steps every
-coverage level of every battery terms row together, and only the scan runs in Python.  Pricing of the no-battery quantities uses
-the same formulas as :mod:`wattsweep.operators.settlement`.
+be a window ``sum``.  Each site's hours (bounded by its data window) are co-grouped with a block of
+the site's battery scenarios and scanned in time order inside ``applyInPandas``; NumPy steps the
+scenarios of a block together, and only the scan runs in Python.  Pricing of the no-battery
+quantities uses the same formulas as :mod:`wattsweep.operators.settlement`.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +28,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TERMS_PARAMS = ["terms_id", "ppa_price", "ppa_mintake", "ppa_resell", "ppa_resellrate",
                 "ppa_emission_factor", "ppa_range_start", "ppa_range_end", "ppa_range_step",
-                "carbon_price", "ess_capacity", "ess_price"]
+                "carbon_price", "ess_capacity", "ess_price", "ess_size_kwh"]
+
+# Scenarios of one block.  A block holds fewer than twice as many, so the memory of a scan depends on
+# the site's hours alone, however many terms, coverage levels and battery sizes there are.
+BLOCK_SCENARIOS = 64
 
 HOUR_INPUT = ["site_id", "ts", "load_kwh", "solar_kwh", "rate", "emission", "contract_fee",
               "load_capacity_mw", "solar"]
@@ -46,8 +51,14 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("used_sum", T.DoubleType()), T.StructField("purchase_sum", T.DoubleType()),
     T.StructField("excess_sum", T.DoubleType()), T.StructField("resold_sum", T.DoubleType()),
     T.StructField("ppa_emissions", T.DoubleType()), T.StructField("grid_emissions", T.DoubleType()),
+    T.StructField("charge_sum", T.DoubleType()), T.StructField("discharge_sum", T.DoubleType()),
+    T.StructField("hours", T.LongType()), T.StructField("full_hours", T.LongType()),
+    T.StructField("empty_hours", T.LongType()),
 ])
 
+MONTH_PEAKS_SCHEMA = ("site_id long, terms_id string, ppa_percent int, year int, month int, "
+                      "peak_grid double, contract_fee double")
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("site_id", T.LongType()), T.StructField("terms_id", T.StringType()),
     T.StructField("ppa_percent", T.IntegerType()), T.StructField("ts", T.TimestampNTZType()),
@@ -60,10 +71,18 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def storage_plan(eligible: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each eligible site paired with each valid terms row that includes a battery: the groups of
-    the battery scan.  Sites x battery terms rows; the terms side is counted before broadcast."""
-    terms = (valid.filter(F.col("ess_include")).select(*TERMS_PARAMS)
+HOUR_KEY = ["site_id", "terms_id", "ppa_percent", "ts"]
+BALANCES = ["opening_soc_kwh", "closing_soc_kwh"]
+
+
+def storage_plan(eligible: DataFrame, valid: DataFrame, sizes_kwh: Sequence[float] = ()) -> DataFrame:
+    """Each eligible site paired with each valid terms row that includes a battery: what the battery
+    scan settles.  Sites x battery terms rows; the terms side is counted before broadcast.
+
+    ``sizes_kwh`` sets the battery's capacity, one row for each size; without it the capacity follows
+    from the terms' share of the site's peak solar."""
+    size = F.explode(F.array(*[F.lit(float(s)) for s in sizes_kwh])) if sizes_kwh else F.lit(None).cast("double")
+    terms = (valid.filter(F.col("ess_include")).withColumn("ess_size_kwh", size).select(*TERMS_PARAMS)
              .withColumn("ppa_emission_factor", F.coalesce("ppa_emission_factor", F.lit(0.0))))
     return eligible.select("site_id").crossJoin(broadcast_small(terms))
 
@@ -82,7 +101,7 @@ def size_storage(hours: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _scan_site(hours: pd.DataFrame, plan: pd.DataFrame):
-    """Settle one site under all its battery terms rows and their coverage levels, hour by hour.
+    """Settle one site under a block of its battery scenarios, hour by hour.
 
     Scenarios of every terms row are laid side by side as columns of (hours x scenarios) arrays,
     with each scenario's parameters as a vector, so one pass over the hours steps them all."""
@@ -107,7 +126,8 @@ def _scan_site(hours: pd.DataFrame, plan: pd.DataFrame):
     ef = per_scenario("ppa_emission_factor")
     ess_price = per_scenario("ess_price")
     carbon_price = per_scenario("carbon_price")
-    capacity = peak_solar_mw * per_scenario("ess_capacity") * 1000.0
+    size = per_scenario("ess_size_kwh")
+    capacity = np.where(np.isnan(size), peak_solar_mw * per_scenario("ess_capacity") * 1000.0, size)
 
     L = hours["load_kwh"].to_numpy(dtype=np.float64)[:, None]
     r = hours["rate"].to_numpy(dtype=np.float64)[:, None]
@@ -152,6 +172,8 @@ def _totals(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
     at_peak = grid == peak[None, :]
     positive = peak > 0
     n = len(z["pct"])
+    closing = z["opening"] + z["charge"] - z["discharge"]
+    rounding = z["capacity"] * 1e-9
     return pd.DataFrame({
         "site_id": np.full(n, z["site_id"], dtype=np.int64),
         "terms_id": z["terms_id"],
@@ -177,46 +199,79 @@ def _totals(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
         "resold_sum": z["resold"].sum(axis=0),
         "ppa_emissions": (used * z["ef"]).sum(axis=0),
         "grid_emissions": (grid * z["e"]).sum(axis=0),
+        "charge_sum": z["charge"].sum(axis=0),
+        "discharge_sum": z["discharge"].sum(axis=0),
+        "hours": np.full(n, len(L), dtype=np.int64),
+        "full_hours": (closing >= z["capacity"] - rounding).sum(axis=0),
+        "empty_hours": (closing <= rounding).sum(axis=0),
     })
 
 
-def _hourly(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+def _month_peaks(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
     if hours.empty or plan.empty:
-        return pd.DataFrame({f.name: [] for f in HOURLY_SCHEMA.fields})
+        return pd.DataFrame({c: [] for c in ("site_id", "terms_id", "ppa_percent", "year", "month",
+                                             "peak_grid", "contract_fee")})
+    z = _scan_site(hours, plan)
+    months = z["hours"]["ts"].to_numpy().astype("datetime64[M]").astype(np.int64)
+    first = np.flatnonzero(np.diff(months, prepend=months[0] - 1))
+    n, n_scen = len(first), len(z["pct"])
+    return pd.DataFrame({
+        "site_id": np.full(n * n_scen, z["site_id"], dtype=np.int64),
+        "terms_id": np.tile(z["terms_id"], n),
+        "ppa_percent": np.tile(z["pct"].astype(np.int32), n),
+        "year": np.repeat(1970 + months[first] // 12, n_scen),
+        "month": np.repeat(1 + months[first] % 12, n_scen),
+        "peak_grid": np.maximum.reduceat(z["grid"], first, axis=0).reshape(-1),
+        "contract_fee": np.full(n * n_scen, z["fee"]),
+    })
+
+
+def _hourly(hours: pd.DataFrame, plan: pd.DataFrame, measures: list[str]) -> pd.DataFrame:
+    if hours.empty or plan.empty:
+        return pd.DataFrame({c: [] for c in HOUR_KEY + measures})
     z = _scan_site(hours, plan)
     n_hours, n_scen = z["g"].shape
     ts = z["hours"]["ts"].to_numpy()
 
-    def flat(a):
-        return np.ascontiguousarray(a).reshape(-1)
-
+    by_hour = {
+        "load_kwh": np.broadcast_to(z["L"], z["g"].shape), "purchase_kwh": z["u"],
+        "excess_kwh": z["x"], "deficit_kwh": z["d"], "charge_kwh": z["charge"],
+        "discharge_kwh": z["discharge"], "spill_kwh": z["spill"], "resold_kwh": z["resold"],
+        "grid_kwh": z["grid"], "ess_cost": z["discharge"] * z["p"] * z["ess_price"],
+        "opening_soc_kwh": z["opening"],
+        "closing_soc_kwh": z["opening"] + z["charge"] - z["discharge"],
+    }
     return pd.DataFrame({
         "site_id": np.full(n_hours * n_scen, z["site_id"], dtype=np.int64),
         "terms_id": np.tile(z["terms_id"], n_hours),
         "ppa_percent": np.tile(z["pct"].astype(np.int32), n_hours),
         "ts": np.repeat(ts, n_scen),
-        "load_kwh": np.repeat(z["L"][:, 0], n_scen),
-        "purchase_kwh": flat(z["u"]),
-        "excess_kwh": flat(z["x"]),
-        "deficit_kwh": flat(z["d"]),
-        "charge_kwh": flat(z["charge"]),
-        "discharge_kwh": flat(z["discharge"]),
-        "spill_kwh": flat(z["spill"]),
-        "resold_kwh": flat(z["resold"]),
-        "grid_kwh": flat(z["grid"]),
-        "ess_cost": flat(z["discharge"] * z["p"] * z["ess_price"]),
-        "opening_soc_kwh": flat(z["opening"]),
-        "closing_soc_kwh": flat(z["opening"] + z["charge"] - z["discharge"]),
+        **{m: by_hour[m].reshape(-1) for m in measures},
     })
 
 
+def _blocks(plan: DataFrame) -> DataFrame:
+    """The plan's rows dealt into numbered blocks per site; a long coverage range is cut into several rows."""
+    stride = F.col("ppa_range_step") * BLOCK_SCENARIOS
+    cut = (plan.select("site_id", *TERMS_PARAMS)
+           .withColumn("first", F.explode(F.sequence("ppa_range_start", "ppa_range_end", stride)))
+           .withColumn("ppa_range_end", F.least("ppa_range_end", F.col("first") + stride - 1))
+           .withColumn("ppa_range_start", F.col("first")).drop("first"))
+    levels = F.floor((F.col("ppa_range_end") - F.col("ppa_range_start")) / F.col("ppa_range_step")) + 1
+    before = (Window.partitionBy("site_id").orderBy("terms_id", "ess_size_kwh", "ppa_range_start")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    block = F.floor(F.coalesce(F.sum(levels).over(before), F.lit(0)) / BLOCK_SCENARIOS)
+    return cut.withColumn("block", block)
+
+
 def _cogrouped(hours: DataFrame, plan: DataFrame):
-    """A site's hours (shipped once) next to its battery terms rows."""
-    # Fresh attribute for the key: both sides may descend from the same sites table.
-    groups = plan.select(F.col("site_id").alias("site_id"), *TERMS_PARAMS)
-    site_hours = hours.select(*HOUR_INPUT).join(
-        groups.select(F.col("site_id").alias("site_id")).distinct(), "site_id", "left_semi")
-    return site_hours.groupBy("site_id").cogroup(groups.groupBy("site_id"))
+    """A site's hours next to each block of its battery scenarios."""
+    blocks = _blocks(plan)
+    # Fresh attributes for the keys: both sides descend from the plan, and maybe from one sites table.
+    key = [F.col(c).alias(c) for c in ("site_id", "block")]
+    groups = blocks.select(*key, *TERMS_PARAMS)
+    site_hours = hours.select(*HOUR_INPUT).join(blocks.select(*key).distinct(), "site_id")
+    return site_hours.groupBy("site_id", "block").cogroup(groups.groupBy("site_id", "block"))
 
 
 def storage_totals(hours: DataFrame, plan: DataFrame) -> DataFrame:
@@ -224,18 +279,36 @@ def storage_totals(hours: DataFrame, plan: DataFrame) -> DataFrame:
     return _cogrouped(hours, plan).applyInPandas(_totals, schema=TOTALS_SCHEMA)
 
 
+def storage_month_peaks(hours: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per site, battery terms row, coverage and calendar month: the largest grid hour and the demand fee."""
+    return _cogrouped(hours, plan).applyInPandas(_month_peaks, schema=MONTH_PEAKS_SCHEMA)
+
+
+def storage_cycles(totals: DataFrame) -> DataFrame:
+    """How hard each battery works: energy through it, full cycles, and hours that end full or empty.
+
+    A battery of no capacity has no cycles (null) and is both full and empty in every hour."""
+    return totals.select(
+        "site_id", "terms_id", "ppa_percent", "ess_capacity_kwh", F.col("charge_sum").alias("charged_kwh"),
+        F.col("discharge_sum").alias("discharged_kwh"),
+        F.try_divide("discharge_sum", "ess_capacity_kwh").alias("cycles"), "hours", "full_hours", "empty_hours")
+
+
 def scenario_sweep_storage(totals: DataFrame) -> DataFrame:
     """The 18 result measures with a battery, plus its size."""
     return results_from_sums(totals, extra=["ess_capacity_kwh", "peak_solar_mw"])
 
 
-def storage_hourly(hours: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per site, battery terms row, coverage and hour: the battery ledger and balances."""
-    return _cogrouped(hours, plan).applyInPandas(_hourly, schema=HOURLY_SCHEMA)
+def storage_hourly(hours: DataFrame, plan: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Per site, battery terms row, coverage and hour: the battery ledger and balances, or only the
+    ``measures`` named, as columns dropped later would still leave Python."""
+    names = [f.name for f in HOURLY_SCHEMA.fields if f.name not in HOUR_KEY and (not measures or f.name in measures)]
+    schema = T.StructType([HOURLY_SCHEMA[c] for c in HOUR_KEY + names])
+    return _cogrouped(hours, plan).applyInPandas(lambda h, p: _hourly(h, p, names), schema=schema)
 
 
 def storage_balance(hourly: DataFrame) -> DataFrame:
-    return hourly.select("site_id", "terms_id", "ppa_percent", "ts", "opening_soc_kwh", "closing_soc_kwh")
+    return hourly.select(*HOUR_KEY, *BALANCES)
 
 
 def storage_flows(hourly: DataFrame) -> DataFrame:

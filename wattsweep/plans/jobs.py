@@ -6,9 +6,12 @@ the current stage only, never the whole chain back to the raw deliveries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wattsweep.operators import compare, ingest, profile, report, tariff
+from wattsweep.operators import compare, ingest, profile, report, settlement, storage, tariff
 from wattsweep.plans.run import SettlementRun
 from wattsweep.sources import Tables, save, write_csv
 
@@ -109,6 +112,44 @@ def coverage_sweep_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]
     return out
 
 
+def monthly_demand_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
+    """Each scenario's largest grid hour and demand charge per month, and the bills under both billing rules."""
+    plain = settlement.month_peaks(run.hours, run.terms).withColumn("with_storage", F.lit(False))
+    battery = storage.storage_month_peaks(run.hours, run.plan).withColumn("with_storage", F.lit(True))
+    months = save(plain.unionByName(battery)
+                  .withColumn("demand_cost", F.greatest(F.lit(0.0), F.col("peak_grid")) * F.col("contract_fee")),
+                  f"{out_dir}/monthly_demand")
+    return {"months": months,
+            "bill": save(compare.monthly_demand_bill(run.tagged, months), f"{out_dir}/demand_bill")}
+
+
+def storage_investment_job(run: SettlementRun, out_dir: str, sizes_kwh: Sequence[float]) -> dict[str, DataFrame]:
+    """Results of every scenario with a battery of each size, and what each battery may cost at most."""
+    plan = storage.storage_plan(run.eligible, run.valid_terms, sizes_kwh)
+    sized = save(storage.scenario_sweep_storage(storage.storage_totals(run.hours, plan)),
+                 f"{out_dir}/results_by_size")
+    return {"results": sized,
+            "investment": save(compare.storage_investment(run.sweep, sized), f"{out_dir}/investment")}
+
+
+def load_duration_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
+    """Each site's best offer, and its hours at that offer sorted by grid purchase."""
+    fees = run.hours.groupBy("site_id").agg(F.first("contract_fee").alias("contract_fee"))
+    offers = save(compare.best_offer_per_site(run.tagged)
+                  .select("site_id", "terms_id", "with_storage", "ppa_percent").join(fees, "site_id"),
+                  f"{out_dir}/offers")
+    choice = offers.drop("contract_fee")
+    plain = settlement.settle(run.hours.join(
+        choice.filter(~F.col("with_storage")).join(run.terms, "terms_id"), "site_id"))
+    plan = (run.plan.join(choice.filter("with_storage"), ["site_id", "terms_id"])
+            .withColumn("ppa_range_start", F.col("ppa_percent")).withColumn("ppa_range_end", F.col("ppa_percent")))
+    battery = storage.storage_hourly(run.hours, plan, ["grid_kwh"])
+    grid = (plain.select("site_id", "ts", F.col("d").alias("grid_kwh"))
+            .unionByName(battery.select("site_id", "ts", "grid_kwh")))
+    return {"offers": offers,
+            "duration": save(compare.load_duration(grid, offers), f"{out_dir}/load_duration")}
+
+
 def ledger_report_job(run: SettlementRun, out_dir: str, csv: bool = False) -> dict[str, DataFrame]:
     """Detail run: hourly ledger (partitioned by year and month), annual summary, cost comparison
     and peak-hour report; each also as CSV with a header when ``csv`` is set."""

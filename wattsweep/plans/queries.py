@@ -23,6 +23,10 @@ PROJECTION_START_YEAR = 2025
 PROJECTION_YEARS = 3
 PROJECTION_RATE_INCREASE = 0.03
 
+# Carbon prices in KRW per tonne and battery sizes in kWh that the what-if queries try.
+CARBON_PRICES = range(0, 100_001, 10_000)
+BATTERY_SIZES_KWH = (500, 1_000, 2_000, 5_000, 10_000, 20_000, 50_000)
+
 
 def _run(spark: SparkSession, data_dir: str, **kw) -> SettlementRun:
     return SettlementRun.from_folder(spark, data_dir, **kw)
@@ -167,13 +171,25 @@ def size_storage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storage.storage_balance(_run(spark, data_dir).storage_hourly)
+    return _run(spark, data_dir).storage_balances
 
 
 def storage_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.storage_flows(_run(spark, data_dir).storage_hourly)
 
 
+def storage_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Battery throughput and hours full or empty per scenario, to judge battery sizing."""
+    return storage.storage_cycles(_run(spark, data_dir).storage_sums)
+
+
+def storage_investment_run(spark: SparkSession, data_dir: str,
+                           sizes_kwh: Sequence[float] = BATTERY_SIZES_KWH) -> DataFrame:
+    """The most that a battery of each size may cost per site and terms."""
+    out = jobs.storage_investment_job(_run(spark, data_dir), new_run_dir(spark, "investment"), sizes_kwh)
+    return out["investment"]
+
+
 def scenario_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
     sums = settlement.sweep_sums(r.hours, r.terms, diagnostics=True)
@@ -233,6 +249,22 @@ def savings_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.savings_vs_baseline(_run(spark, data_dir).sweep)
 
 
+def monthly_demand_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills with the demand charge taken monthly, beside those with one charge for the whole time."""
+    return jobs.monthly_demand_job(_run(spark, data_dir), new_run_dir(spark, "monthly-demand"))["bill"]
+
+
+def carbon_price_sensitivity(spark: SparkSession, data_dir: str,
+                             prices: Sequence[float] = CARBON_PRICES) -> DataFrame:
+    """The cheapest coverage at each carbon price."""
+    return compare.carbon_price_sensitivity(_run(spark, data_dir).tagged, prices)
+
+
+def site_load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's hours sorted by grid purchase at its best offer."""
+    return jobs.load_duration_job(_run(spark, data_dir), new_run_dir(spark, "load-duration"))["duration"]
+
+
 def tariff_switch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
     return profile.tariff_switch_comparison(r.clean, r.t.sites, r.quarantine, r.usable_lookup)
@@ -316,6 +348,5 @@ def storage_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly battery balances kept current from the delivery stream."""
     s = _stream(spark, data_dir, "balance-stream")
     s.run_storage_balance()
-    like = storage.storage_balance(SettlementRun(spark, read_tables(spark, data_dir),
-                                                 materialize=False).storage_hourly)
+    like = SettlementRun(spark, read_tables(spark, data_dir), materialize=False).storage_balances
     return s.storage_balances(like)

@@ -147,7 +147,7 @@ class SettlementRun:
 
     @cached_property
     def plan(self) -> DataFrame:
-        """Eligible sites x valid battery terms rows: the groups of the battery scan."""
+        """Eligible sites x valid battery terms rows: what the battery scan settles."""
         return self._small(storage.storage_plan(self.eligible, self.valid_terms))
 
     # ---- sweeps --------------------------------------------------------------------------
@@ -171,6 +171,10 @@ class SettlementRun:
     def storage_hourly(self) -> DataFrame:
         return storage.storage_hourly(self.hours, self.plan)
 
+    @cached_property
+    def storage_balances(self) -> DataFrame:
+        return storage.storage_balance(storage.storage_hourly(self.hours, self.plan, storage.BALANCES))
+
     @cached_property
     def tagged(self) -> DataFrame:
         return compare.tag_results(self.sweep, self.sweep_storage)
