@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsweep.operators import compare, ingest, profile, report, settlement, storage, tariff, terms
+from wattsweep.operators import compare, ingest, invoices, profile, report, settlement, storage, tariff, terms
 from wattsweep.plans import jobs
 from wattsweep.plans.run import SettlementRun
 from wattsweep.sources import read_meter_readings, read_tables
@@ -150,6 +150,12 @@ def grid_only_bill(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.grid_only_bill(_run(spark, data_dir).hours)
 
 
+def invoice_true_up(spark: SparkSession, data_dir: str, invoice_day: int = 5) -> DataFrame:
+    """Monthly energy charges as invoiced and as they stand after late and restated readings."""
+    r = _run(spark, data_dir)
+    return invoices.invoice_true_up(r.hours, invoices.invoiced_readings(r.t.meter_readings, invoice_day))
+
+
 def monthly_scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
     return settlement.monthly_scenario_summary(r.hours, r.terms)
