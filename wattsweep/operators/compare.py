@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsweep.functions import per_kwh, round_half_even
@@ -98,16 +98,21 @@ def carbon_price_sensitivity(tagged: DataFrame, prices: Sequence[float]) -> Data
             .agg(_argmin(pick, "cost_with_carbon").alias("best")).select(*key, "best.*"))
 
 
+def saving(before: str, after: str) -> Column:
+    """How far a cost falls; costs within a billionth of each other are equal and save nothing."""
+    gap = F.col(before) - F.col(after)
+    equal = F.abs(gap) <= F.least(F.abs(before), F.abs(after)) * F.lit(1e-9)
+    return F.when(equal, F.lit(0.0)).otherwise(gap)
+
+
 def storage_investment(sweep: DataFrame, sized: DataFrame) -> DataFrame:
     """The most that a battery of each size may cost: how far it lowers the bill at the best coverage.
     Both tables hold result measures; ``sized`` also has ``ess_capacity_kwh`` as part of its key."""
     with_battery = optimal_scenario(sized, ["site_id", "terms_id", "ess_capacity_kwh"])
     without = (optimal_scenario(sweep, ["site_id", "terms_id"])
                .select("site_id", "terms_id", F.col("optimal_cost").alias("cost_without_storage")))
-    gap = F.col("cost_without_storage") - F.col("optimal_cost")
-    equal = F.abs(gap) <= F.least(F.abs("cost_without_storage"), F.abs("optimal_cost")) * F.lit(1e-9)
     return (with_battery.join(without, ["site_id", "terms_id"])
-            .withColumn("max_investment", F.when(equal, F.lit(0.0)).otherwise(gap))
+            .withColumn("max_investment", saving("cost_without_storage", "optimal_cost"))
             .select("site_id", "terms_id", "ess_capacity_kwh", "ppa_percent", "optimal_cost", "cost_without_storage",
                     "max_investment", F.try_divide("max_investment", "ess_capacity_kwh").alias("investment_per_kwh")))
 

@@ -258,12 +258,13 @@ def multiyear_settlement(hours: DataFrame, terms: DataFrame, start_year: int, nu
     ``start_year`` (Feb 29 only in leap years).  Energy rates and the demand fee grow by
     ``(1 + g) ** (year - start_year)``, exactly as the multi-year tariff projection does, and the
     demand charge is billed per year on that year's largest grid hour.  One row per site, terms,
-    coverage and year."""
+    coverage and year; ``contract_cost`` is the total over all years."""
     if num_years < 1:
         return hours.sparkSession.createDataFrame(
             [], "site_id bigint, terms_id string, ppa_percent int, year int, load_kwh double, "
                 "ppa_cost double, grid_energy_cost double, grid_demand_cost double, "
-                "total_cost double, total_emissions double, total_cost_per_kwh double")
+                "total_cost double, total_emissions double, total_cost_per_kwh double, "
+                "contract_cost double")
     years = F.sequence(F.lit(start_year), F.lit(start_year + num_years - 1))
     growth = F.pow(F.lit(1.0) + F.lit(float(rate_increase)),
                    (F.col("year") - F.lit(start_year)).cast("double"))
@@ -290,4 +291,5 @@ def multiyear_settlement(hours: DataFrame, terms: DataFrame, start_year: int, nu
                         + F.col("grid_demand_cost"))
             .select(*SCENARIO_KEY, "year", "load_kwh", "ppa_cost", "grid_energy_cost",
                     "grid_demand_cost", "total_cost", "total_emissions",
-                    per_kwh("total_cost", "load_kwh").alias("total_cost_per_kwh")))
+                    per_kwh("total_cost", "load_kwh").alias("total_cost_per_kwh"),
+                    F.sum("total_cost").over(Window.partitionBy(*SCENARIO_KEY)).alias("contract_cost")))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsweep.operators import compare, ingest, profile, report, settlement, storage, tariff
+from wattsweep.operators import compare, ingest, profile, report, settlement, storage, tariff, what_if
 from wattsweep.plans.run import SettlementRun
 from wattsweep.sources import Tables, save, write_csv
 
@@ -132,6 +132,23 @@ def storage_investment_job(run: SettlementRun, out_dir: str, sizes_kwh: Sequence
             "investment": save(compare.storage_investment(run.sweep, sized), f"{out_dir}/investment")}
 
 
+def annual_estimate_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
+    """Every hour of ``run.year`` per site, estimated where it was not measured, and the year's bill of every scenario."""
+    hours = save(what_if.completed_year(run.hours, run.usable_lookup, run.year), f"{out_dir}/completed_hours",
+                 cluster_by=["site_id"], sort_by=HOUR_ORDER)
+    sites = hours.groupBy("site_id").agg(F.count_if(~F.col("estimated")).alias("measured_hours"),
+                                         F.count_if("estimated").alias("estimated_hours"))
+    battery = storage.storage_totals(hours, storage.storage_plan(sites, run.valid_terms))
+    results = save(compare.tag_results(settlement.scenario_sweep(settlement.sweep_sums(hours, run.terms)),
+                                       storage.scenario_sweep_storage(battery)), f"{out_dir}/results")
+    bill = (compare.mark_optimal(results, "is_optimal").join(sites, "site_id")
+            .select("site_id", "terms_id", "ppa_percent", "with_storage", "measured_hours", "estimated_hours",
+                    "total_cost", "ppa_cost", "grid_cost", "grid_demand_cost", "ess_cost", "carbon_cost",
+                    "total_cost_with_carbon", "total_electricity_kwh", "total_cost_per_kwh", "total_emissions",
+                    "is_optimal"))
+    return {"hours": hours, "bill": save(bill, f"{out_dir}/annual_bill")}
+
+
 def load_duration_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
     """Each site's best offer, and its hours at that offer sorted by grid purchase."""
     fees = run.hours.groupBy("site_id").agg(F.first("contract_fee").alias("contract_fee"))

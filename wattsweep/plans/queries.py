@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsweep.operators import compare, ingest, invoices, profile, report, settlement, storage, tariff, terms
+from wattsweep.operators import compare, ingest, invoices, profile, report, settlement, storage, tariff, terms, what_if
 from wattsweep.plans import jobs
 from wattsweep.plans.run import SettlementRun
 from wattsweep.sources import read_meter_readings, read_tables
@@ -26,6 +26,8 @@ PROJECTION_RATE_INCREASE = 0.03
 # Carbon prices in KRW per tonne and battery sizes in kWh that the what-if queries try.
 CARBON_PRICES = range(0, 100_001, 10_000)
 BATTERY_SIZES_KWH = (500, 1_000, 2_000, 5_000, 10_000, 20_000, 50_000)
+# Shares of generation that must be bought, strictest first, in contract talks.
+MIN_TAKES = (1.0, 0.8, 0.5)
 
 
 def _run(spark: SparkSession, data_dir: str, **kw) -> SettlementRun:
@@ -196,6 +198,18 @@ def storage_investment_run(spark: SparkSession, data_dir: str,
     return out["investment"]
 
 
+def contract_negotiation_run(spark: SparkSession, data_dir: str,
+                             min_takes: Sequence[float] = MIN_TAKES) -> DataFrame:
+    """What each concession in contract talks is worth: a lower minimum take, or the right to resell."""
+    r = _run(spark, data_dir)
+    return what_if.negotiated_optima(r.hours, r.valid_terms, min_takes)
+
+
+def annual_estimate_run(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Bills of a whole year for every site, so that sites metered for a week or for months compare."""
+    return jobs.annual_estimate_job(_run(spark, data_dir, year=year), new_run_dir(spark, "annual-estimate"))["bill"]
+
+
 def scenario_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
     sums = settlement.sweep_sums(r.hours, r.terms, diagnostics=True)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite",
+                sort_by: Sequence[str] = (), mode: str = "error",
                 cluster_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet, optionally partitioned into folders by ``partition_by``.
+    """Write ``df`` as Parquet, optionally partitioned into folders by ``partition_by``.  An existing
+    folder is left alone and raises an error, unless ``mode`` says otherwise.
 
     Rows are not shuffled by the partition columns (that would send all rows of one folder value,
     say one month, to a single task); each task sorts its own rows by the partition columns and
@@ -38,7 +39,7 @@ def save(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> str:
     """Write ``df`` as CSV files with a header line.  Array columns are joined with ';'."""
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
