@@ -65,7 +65,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
              .select("row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
              .withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy")))
     names = [c for c in docs.columns if c != "copy"]
-    return (mixed.repartitionByRange("place").sortWithinPartitions("place")
+    # A hash of a random number deals rows out evenly; ranges would need a sample, for which all would run twice.
+    return (mixed.repartition("place").sortWithinPartitions("place")
             .select(*[F.col(f"row.`{c}`") for c in names], "copy"))
 
 
