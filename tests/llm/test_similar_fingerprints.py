@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 import xxhash
 
-from wattsweep.llm.similar_fingerprints import (
-    _word_lists, fingerprint, fingerprint_groups, fingerprint_links, similar_documents)
+from wattsweep.llm.similar_fingerprints import fingerprint, fingerprint_groups, fingerprint_links, similar_documents
+from wattsweep.llm.texts import pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,7 +73,8 @@ def test_links_reach_every_pair_within_the_radius(spark):
 
 def test_long_texts_are_read_in_pieces():
     text = ("Alpha bèta  gamma\n" * 40).encode()
-    assert [w for piece in _word_lists(text, 7) for w in piece] == text.lower().split()
+    assert b"".join(pieces(text, 7)) == text and len(list(pieces(text, 7))) == 81
+    assert [w for piece in pieces(text, 7) for w in piece.split()] == text.split()
     long = " ".join(str(k) for k in range(400_000))
     assert fingerprint(long.encode()) & (2**64 - 1) == plain_fingerprint(long)
 

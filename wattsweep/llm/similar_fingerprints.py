@@ -9,7 +9,6 @@ documents carry them.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -19,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattsweep.llm import texts as tx
 from wattsweep.llm.graph import components
 from wattsweep.llm.repeats import written
 
@@ -27,20 +27,6 @@ HASH_SEED = 42
 RADIUS = 2
 BITS = 64
 
-_SPACE = re.compile(rb"[\x20\x09-\x0D]")
-
-
-def _word_lists(text: bytes, piece_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
-    """Lower-case words in pieces of a very long text.  ``bytes`` changes A to Z alone, and splits at white space
-    as defined for words."""
-    at = 0
-    while at < len(text):
-        space = _SPACE.search(text, at + piece_bytes)
-        end = space.start() if space else len(text)
-        yield text[at:end].lower().split()
-        at = end
-
-
 def _hashes(shingles) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(b" ".join(s), HASH_SEED) for s in shingles], np.uint64)
 
@@ -53,11 +39,12 @@ def _votes(hashes: np.ndarray) -> np.ndarray:
 def fingerprint(text: bytes | None, n_words: int = SHINGLE_WORDS) -> int:
     """Bits that more than half of the shingles' hashes have set; repeated shingles vote each time.
 
+    Words are runs of bytes other than the space and the control characters tab to carriage return.
     A text of fewer words is one shingle.  A text without words, or a null text, has no bit set.
     """
     votes, total, words = np.zeros(BITS, np.int64), 0, []
-    for piece in _word_lists(text or b""):
-        words += piece
+    for piece in tx.pieces(text or b""):
+        words += piece.lower().split()  # Bytes: A to Z alone change case, and words end at that white space.
         if len(words) >= n_words:
             hashes = _hashes(zip(*(words[k:] for k in range(n_words))))
             votes += _votes(hashes)

@@ -6,6 +6,9 @@ than the space and the control characters tab to carriage return.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +21,19 @@ BYTE_CODES = _RANDOM.integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) +
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(text: bytes, piece_bytes: int = 1 << 20) -> Iterator[bytes]:
+    """A text cut at white space into parts of about ``piece_bytes``, so that a very long one needs little memory."""
+    at = 0
+    while at < len(text):
+        space = _SPACE.search(text, at + piece_bytes)
+        end = space.start() if space else len(text)
+        yield text[at:end]
+        at = end
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21):
     """Cut a batch into runs of rows with about ``max_bytes`` of text, so that scans stay small."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
