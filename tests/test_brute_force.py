@@ -125,7 +125,7 @@ def test_queries_match_brute_force(spark, site_a, site_b, t, skip):
         assert r.peak_hours == (e["peak_hours"] if e["peak"] > 0 else 0)
         assert r.peak_ts == (e["peak_ts"] if e["peak"] > 0 else None)
 
-    sums = settlement.sweep_sums(run.hours, run.terms, diagnostics=True)
+    sums = settlement.sweep_sums(run.hours, run.terms)
     for with_battery, src in ((False, sums), (True, run.storage_sums)):
         for r in compare.scenario_diagnostics(src, with_battery).collect():
             e = expect[(r.site_id, with_battery)][r.ppa_percent]

@@ -6,9 +6,9 @@ take, ``o`` the optional purchase (only when the PPA is strictly cheaper than th
 the total purchase, ``x`` the excess over load and ``d`` the deficit bought from the grid.
 
 Plan shape: settlement hours are paired with the broadcast terms table (a small parameter table,
-counted first), each row's coverage levels are generated with ``explode``, and the result is
-aggregated per ``(site, terms, coverage)`` in the same code-generated stage, so the hours are
-never shuffled and only partial sums cross the shuffle; no Python runs anywhere in it.
+counted first) and aggregated in the same code-generated stage, so only partial sums cross the
+shuffle; no Python runs anywhere in it.  The sweep needs one row per hour and terms row, however many
+coverage levels there are.  Reports by hour or month generate the levels with ``explode``.
 """
 
 from __future__ import annotations
@@ -119,33 +119,111 @@ def results_from_sums(sums: DataFrame, extra: list[str] | None = None) -> DataFr
     return out
 
 
-def sweep_sums(hours: DataFrame, terms: DataFrame, diagnostics: bool = False) -> DataFrame:
-    """Per-scenario sums of the no-battery settlement; one hash aggregate over the expansion.
-
-    Site and terms constants (demand fee, carbon price, capacity) ride along with ``first``
-    rather than widening the grouping key.  ``diagnostics`` adds the energy-flow sums of
+def _first_level_met(solar: F.Column) -> F.Column:
+    """Number of the first coverage level at which ``solar`` meets the load, or the number of levels if none does."""
+    L, n = F.col("load_kwh"), F.size("percents").cast("double")
+    reached = (F.lit(100.0) * L / solar - F.col("ppa_range_start")) / F.col("ppa_range_step")
+    return (F.when(L <= 0, F.lit(0)).when(solar <= 0, F.size("percents"))
+            .otherwise(F.ceil(F.greatest(F.lit(0.0), F.least(reached, n)))).cast("int"))
+
+
+def peak_candidates(hours: DataFrame, ties: bool = False) -> DataFrame:
+    """Hours that can have a site's largest grid purchase at some coverage.
+
+    An hour never has it if another hour at the same rate has a higher load and no more solar.  With ``ties`` all
+    hours that can reach the maximum stay, else one of them."""
+    before = (Window.partitionBy("site_id", "rate").orderBy("solar_kwh", F.desc("load_kwh"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    highest = F.max("load_kwh").over(before)
+    beats = F.col("load_kwh") >= F.col("highest") if ties else F.col("load_kwh") > F.col("highest")
+    return hours.withColumn("highest", highest).filter(F.col("highest").isNull() | beats).drop("highest")
+
+
+# Sums over the hours that still buy from the grid at a level (d_), and over those whose minimum take covers the load (x_).
+_BELOW = ["d_load", "d_solar", "d_load_cost", "d_solar_cost", "d_load_emission", "d_solar_emission"]
+_ABOVE = ["used_load", "exact_load", "x_load", "x_solar"]
+
+
+def _level_changes(hours: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per site, terms row and level number ``k``: sums over the hours that change their behaviour there.
+
+    With rising coverage an hour buys ever less from the grid until solar meets its load (at level ``met``), then
+    exactly its load, and then more, once the minimum take alone exceeds it (at level ``over``).  In between, every
+    measure is linear in coverage, so sums of loads and solar per (``met``, ``over``) hold all that is needed."""
+    L, r, e = F.col("load_kwh"), F.col("rate"), F.col("emission")
+    take = F.col("solar_kwh") * F.col("ppa_mintake")
+    bought = F.when(F.col("ppa_price") < r, F.col("solar_kwh")).otherwise(take)
+    sums = (hours.crossJoin(terms)
+            .select("site_id", "terms_idx", _first_level_met(bought).alias("met"), _first_level_met(take).alias("over"),
+                    L.alias("load"), bought.alias("bought"), take.alias("take"), F.col("solar_kwh").alias("solar"),
+                    (L * r).alias("load_cost"), (bought * r).alias("bought_cost"),
+                    (L * e).alias("load_emission"), (bought * e).alias("bought_emission"))
+            .groupBy("site_id", "terms_idx", "met", "over")
+            .agg(*[F.sum(c).alias(c) for c in ("load", "bought", "take", "solar", "load_cost", "bought_cost",
+                                               "load_emission", "bought_emission")]))
+    exact = F.when(F.col("met") < F.col("over"), F.col("load")).otherwise(F.lit(0.0))
+    zero = F.lit(0.0)
+
+    def change(level, **values):
+        return F.struct(F.col(level).alias("k"), *[values.get(c, zero).alias(c) for c in [*_BELOW, *_ABOVE, "solar"]])
+
+    changes = F.array(
+        change("met", d_load=F.col("load"), d_solar=F.col("bought"), d_load_cost=F.col("load_cost"),
+               d_solar_cost=F.col("bought_cost"), d_load_emission=F.col("load_emission"),
+               d_solar_emission=F.col("bought_emission"), used_load=F.col("load"), exact_load=exact,
+               solar=F.col("solar")),
+        change("over", exact_load=-exact, x_load=F.col("load"), x_solar=F.col("take")))
+    return sums.select("site_id", "terms_idx", F.explode(changes).alias("change")).select("site_id", "terms_idx", "change.*")
+
+
+def sweep_sums(hours: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per-scenario sums of the no-battery settlement, without a row per hour and coverage level.
+
+    Each hour meets each terms row once and adds to the levels at which its behaviour changes; running sums over the
+    levels then give every scenario.  The largest grid purchase is no sum: it is taken over
+    :func:`peak_candidates` alone.  Also holds the energy flows of
     :func:`wattsweep.operators.compare.scenario_diagnostics`."""
-    s = settle(expand_scenarios(hours, terms))
-    aggs = [F.first("contract_fee").alias("contract_fee"),
-            F.first("carbon_price").alias("carbon_price"),
-            F.first("load_capacity_mw").alias("load_capacity_mw"),
-            F.sum(F.col("u") * F.col("ppa_price")).alias("ppa_gross"),
-            F.sum("resale").alias("resale_sum"),
-            F.max("d").alias("peak_grid"),
-            F.sum(F.col("d") * F.col("rate")).alias("grid_energy"),
-            F.sum(F.col("used") * F.col("ppa_emission_factor")
-                  + F.col("d") * F.col("emission")).alias("emissions"),
-            F.sum("load_kwh").alias("load_sum")]
-    if diagnostics:
-        resold = F.when(F.col("ppa_resell"), F.col("x")).otherwise(F.lit(0.0))
-        aggs += [F.sum("g").alias("gen_sum"),
-                 F.sum("used").alias("used_sum"),
-                 F.sum("u").alias("purchase_sum"),
-                 F.sum("x").alias("excess_sum"),
-                 F.sum(resold).alias("resold_sum"),
-                 F.sum(F.col("used") * F.col("ppa_emission_factor")).alias("ppa_emissions"),
-                 F.sum(F.col("d") * F.col("emission")).alias("grid_emissions")]
-    return group_scenarios(s, terms, aggs).withColumn("ess_sum", F.lit(0.0))
+    terms = broadcast_small(terms)
+    peaks = (peak_candidates(hours).crossJoin(terms)
+             .select("*", F.posexplode("percents").alias("k", "ppa_percent"))
+             .transform(settle)
+             .select("site_id", "terms_idx", "k", "ppa_percent", F.col("d").alias("peak_grid"), "contract_fee",
+                     "load_capacity_mw"))
+    constants = ["ppa_percent", "peak_grid", "contract_fee", "load_capacity_mw"]
+    levels = (_level_changes(hours, terms).unionByName(peaks, allowMissingColumns=True)
+              .groupBy("site_id", "terms_idx", "k")
+              .agg(*[F.max(c).alias(c) for c in constants],
+                   *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in [*_BELOW, *_ABOVE, "solar"]]))
+    site_terms = Window.partitionBy("site_id", "terms_idx")
+    so_far = site_terms.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = site_terms.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, -1)
+    found = levels.select(
+        "site_id", "terms_idx", *constants,
+        F.sum("d_load").over(site_terms).alias("load_sum"), F.sum("solar").over(site_terms).alias("solar"),
+        *[F.sum(c).over(so_far).alias(c) for c in _ABOVE],
+        *[F.coalesce(F.sum(c).over(later), F.lit(0.0)).alias(c) for c in _BELOW]).filter("ppa_percent is not null")
+
+    share = F.col("ppa_percent") / F.lit(100.0)
+    used = F.col("d_solar") * share + F.col("used_load")
+    excess = F.greatest(F.lit(0.0), F.col("x_solar") * share - F.col("x_load"))
+    left = lambda load, solar: F.greatest(F.lit(0.0), F.col(load) - F.col(solar) * share)
+    prices = terms.select("terms_idx", "terms_id", "ppa_price", "ppa_resell", "ppa_resellrate", "ppa_emission_factor",
+                          "carbon_price")
+    return (found.join(prices, "terms_idx")
+            .withColumn("used_sum", used)
+            .withColumn("purchase_sum", F.greatest(F.lit(0.0), F.col("d_solar") * share + F.col("exact_load")
+                                                   + F.col("x_solar") * share))
+            .withColumn("excess_sum", excess)
+            .withColumn("resold_sum", F.when(F.col("ppa_resell"), F.col("excess_sum")).otherwise(F.lit(0.0)))
+            .withColumn("ppa_emissions", F.col("used_sum") * F.col("ppa_emission_factor"))
+            .withColumn("grid_emissions", left("d_load_emission", "d_solar_emission"))
+            .select(*SCENARIO_KEY, "contract_fee", "carbon_price", "load_capacity_mw", "peak_grid", "load_sum",
+                    (F.col("purchase_sum") * F.col("ppa_price")).alias("ppa_gross"),
+                    (F.col("resold_sum") * F.col("ppa_price") * F.col("ppa_resellrate")).alias("resale_sum"),
+                    (F.col("d_load_cost") - F.col("d_solar_cost") * share).alias("grid_energy"),
+                    (F.col("ppa_emissions") + F.col("grid_emissions")).alias("emissions"),
+                    F.lit(0.0).alias("ess_sum"), (F.col("solar") * share).alias("gen_sum"), "used_sum", "purchase_sum",
+                    "excess_sum", "resold_sum", "ppa_emissions", "grid_emissions"))
 
 
 def scenario_sweep(sums: DataFrame) -> DataFrame:
@@ -226,28 +304,16 @@ def month_peaks(hours: DataFrame, terms: DataFrame) -> DataFrame:
 
 def demand_peak(hours: DataFrame, terms: DataFrame) -> DataFrame:
     """The hour that sets each no-battery scenario's demand charge: the largest grid purchase,
-    its earliest hour and how many hours reach it.
-
-    First pass: max and earliest argmax per scenario in one aggregate.  Second pass: the site's
-    hours are joined to its scenario maxima on ``site_id`` (an equi-join, so the hours, not the
-    hours x scenarios rows, are what may move) and the hours at the maximum are counted."""
-    s = settle(expand_scenarios(hours, terms))
-    peaks = (s.groupBy(*SCENARIO_KEY, "contract_fee")
-             .agg(F.max("d").alias("raw_max"),
-                  F.min_by("ts", F.struct(-F.col("d"), F.col("ts"))).alias("argmax_ts")))
-    targets = (peaks.select(*SCENARIO_KEY, "raw_max")
-               .join(broadcast_small(terms.drop("percents")), "terms_id"))
-    at_max = hours.join(targets, "site_id")
-    counts = (settle(at_max).filter(F.col("d") == F.col("raw_max"))
-              .groupBy(*SCENARIO_KEY).agg(F.count(F.lit(1)).alias("at_max")))
-    peak = F.greatest(F.lit(0.0), F.col("raw_max"))
-    positive = peak > 0
-    return (peaks.join(counts, SCENARIO_KEY, "left")
-            .select(*SCENARIO_KEY, F.lit(False).alias("with_storage"), peak.alias("peak_grid_kw"),
-                    F.when(positive, F.col("argmax_ts")).alias("peak_ts"),
-                    F.when(positive, F.coalesce("at_max", F.lit(0))).otherwise(F.lit(0))
-                    .cast("bigint").alias("peak_hours"),
-                    (peak * F.col("contract_fee")).alias("grid_demand_cost")))
+    its earliest hour and how many hours reach it.  Only :func:`peak_candidates` are settled."""
+    s = settle(expand_scenarios(peak_candidates(hours, ties=True), terms))
+    by_size = s.groupBy(*SCENARIO_KEY, "contract_fee", "d").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("ts"))
+    peaks = by_size.groupBy(*SCENARIO_KEY, "contract_fee").agg(F.max(F.struct("d", "n", "ts")).alias("top"))
+    positive = F.col("top.d") > 0
+    return peaks.select(
+        *SCENARIO_KEY, F.lit(False).alias("with_storage"), F.col("top.d").alias("peak_grid_kw"),
+        F.when(positive, F.col("top.ts")).alias("peak_ts"),
+        F.when(positive, F.col("top.n")).otherwise(F.lit(0)).cast("bigint").alias("peak_hours"),
+        (F.col("top.d") * F.col("contract_fee")).alias("grid_demand_cost"))
 
 
 def multiyear_settlement(hours: DataFrame, terms: DataFrame, start_year: int, num_years: int,

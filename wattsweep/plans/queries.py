@@ -212,7 +212,7 @@ def annual_estimate_run(spark: SparkSession, data_dir: str, year: int = 2024) ->
 
 def scenario_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    sums = settlement.sweep_sums(r.hours, r.terms, diagnostics=True)
+    sums = settlement.sweep_sums(r.hours, r.terms)
     return (compare.scenario_diagnostics(sums, False)
             .unionByName(compare.scenario_diagnostics(r.storage_sums, True)))
 
