@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattsweep.operators import compare, ingest, profile, report, settlement, storage, tariff, what_if
 from wattsweep.plans.run import SettlementRun
-from wattsweep.sources import Tables, save, write_csv
+from wattsweep.sources import Tables, Upload, save, write_csv
 
 HOUR_ORDER = ["site_id", "ts"]
 
@@ -96,6 +96,18 @@ def sweep_job(run: SettlementRun, out_dir: str, storage: bool) -> dict[str, Data
     return {"results": save(run.sweep, f"{out_dir}/results", sort_by=order)}
 
 
+def upload_job(upload: Upload, sites: DataFrame, contract_terms: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Settle sites from uploaded CSV files: the bad lines with their reasons, rejected sites, and the sweep.
+
+    A bad line excludes its site, as its bill would lack an hour."""
+    hours = save(upload.hours, f"{out_dir}/hours")
+    run = SettlementRun(sites.sparkSession, Tables(hours, sites, contract_terms=contract_terms, **upload.tariffs),
+                        versions=hours)
+    return {"bad_lines": save(upload.bad_lines, f"{out_dir}/bad_lines"),
+            "rejections": save(run.rejections, f"{out_dir}/site_rejections"),
+            **sweep_job(run, out_dir, storage=False)}
+
+
 def coverage_sweep_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
     """The full analysis run: validation, quarantine, rejections, both sweeps and the optimum
     summary.  Results are written first and the summary is built from the written tables."""

@@ -50,5 +50,5 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> str:
             cols.append(F.array_join(F.col(field.name).cast("array<string>"), ";").alias(field.name))
         else:
             cols.append(F.col(field.name))
-    df.select(*cols).write.mode(mode).option("header", True).csv(path)
+    df.select(*cols).write.mode(mode).options(header=True, escape='"').csv(path)
     return path
