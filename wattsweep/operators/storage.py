@@ -1,10 +1,15 @@
 """Battery (ESS) settlement: a path-dependent stored-energy balance per site, terms and coverage.
 
 The balance is clamped to ``[0, C]`` at every hour, so it is not a clamped running sum and cannot
-be a window ``sum``.  Each site's hours (bounded by its data window) are co-grouped with a block of
+be a window ``sum``.  The hours of a site and calendar year are co-grouped with a block of
 the site's battery scenarios and scanned in time order inside ``applyInPandas``; NumPy steps the
 scenarios of a block together, and only the scan runs in Python.  Pricing of the no-battery
 quantities uses the same formulas as :mod:`wattsweep.operators.settlement`.
+
+A site's later years need the balance that the earlier ones leave.  Clamped additions compose: whatever
+the balance ``s`` before a year, it is ``min(high, max(low, s + added))`` after it.  These three numbers
+are found for every year at the same time and folded in order, which gives each year its opening balance
+(a parallel prefix scan).  So a long series spreads over tasks, and a task holds one year at most.
 """
 
 from __future__ import annotations
@@ -71,6 +76,9 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+CARRY_SCHEMA = ("site_id long, next_part int, slot int, part int, low array<double>, high array<double>, "
+                "added array<double>")
+
 HOUR_KEY = ["site_id", "terms_id", "ppa_percent", "ts"]
 BALANCES = ["opening_soc_kwh", "closing_soc_kwh"]
 
@@ -100,51 +108,43 @@ def size_storage(hours: DataFrame, plan: DataFrame) -> DataFrame:
                     (F.col("peak_solar_mw") * F.col("ess_capacity") * F.lit(1000.0)).alias("ess_capacity_kwh")))
 
 
-def _scan_site(hours: pd.DataFrame, plan: pd.DataFrame):
-    """Settle one site under a block of its battery scenarios, hour by hour.
+def _lay_out(hours: pd.DataFrame, plan: pd.DataFrame) -> dict:
+    """The energy flows of one site and year under a block of its battery scenarios, before the battery.
 
     Scenarios of every terms row are laid side by side as columns of (hours x scenarios) arrays,
     with each scenario's parameters as a vector, so one pass over the hours steps them all."""
     hours = hours.sort_values("ts", kind="stable")
+    rows = list(plan.sort_values("slot").itertuples(index=False))
+    levels = [np.arange(row.ppa_range_start, row.ppa_range_end + 1, row.ppa_range_step, dtype=np.int64) for row in rows]
+    pct = np.concatenate(levels)
+
+    def per_scenario(field, dtype=float):
+        return np.repeat(np.array([getattr(row, field) for row in rows], dtype), [len(x) for x in levels])
+
     cap_mw = float(hours["load_capacity_mw"].iloc[0])
-    peak_solar_mw = float(hours["solar"].max()) * cap_mw
-    blocks = []
-    for row in plan.sort_values("terms_id").itertuples(index=False):
-        pct = np.arange(int(row.ppa_range_start), int(row.ppa_range_end) + 1, int(row.ppa_range_step),
-                        dtype=np.int64)
-        blocks.append((row, pct))
-    pct = np.concatenate([b for _, b in blocks])
-
-    def per_scenario(field, cast=float):
-        return np.concatenate([np.full(len(b), cast(getattr(row, field))) for row, b in blocks])
-
-    terms_id = np.concatenate([np.full(len(b), row.terms_id, dtype=object) for row, b in blocks])
-    p = per_scenario("ppa_price")
-    mintake = per_scenario("ppa_mintake")
-    resell = per_scenario("ppa_resell", bool)
-    resell_rate = per_scenario("ppa_resellrate")
-    ef = per_scenario("ppa_emission_factor")
-    ess_price = per_scenario("ess_price")
-    carbon_price = per_scenario("carbon_price")
-    size = per_scenario("ess_size_kwh")
+    peak_solar_mw = float(rows[0].peak_solar) * cap_mw
+    p, mintake, size = per_scenario("ppa_price"), per_scenario("ppa_mintake"), per_scenario("ess_size_kwh")
     capacity = np.where(np.isnan(size), peak_solar_mw * per_scenario("ess_capacity") * 1000.0, size)
-
-    L = hours["load_kwh"].to_numpy(dtype=np.float64)[:, None]
-    r = hours["rate"].to_numpy(dtype=np.float64)[:, None]
-    e = hours["emission"].to_numpy(dtype=np.float64)[:, None]
-    g = hours["solar_kwh"].to_numpy(dtype=np.float64)[:, None] * pct.astype(np.float64)[None, :] / 100.0
+    L, r, e, solar = (hours[c].to_numpy(dtype=np.float64)[:, None] for c in ("load_kwh", "rate", "emission", "solar_kwh"))
+    g = solar * pct.astype(np.float64)[None, :] / 100.0
     m = g * mintake
-    o = np.where(p < r, np.minimum(g - m, np.maximum(L - m, 0.0)), 0.0)
-    u = m + o
-    x = np.maximum(u - L, 0.0)
-    d = np.maximum(L - u, 0.0)
-
-    n_hours, n_scen = g.shape
-    opening = np.empty_like(g)
-    charge = np.empty_like(g)
-    discharge = np.empty_like(g)
-    soc = np.zeros(n_scen)
-    for i in range(n_hours):
+    u = m + np.where(p < r, np.minimum(g - m, np.maximum(L - m, 0.0)), 0.0)
+    return dict(hours=hours, site_id=int(hours["site_id"].iloc[0]), rows=rows, first=np.cumsum([0] + [len(x) for x in levels]),
+                terms_id=per_scenario("terms_id", object), pct=pct, p=p, ef=per_scenario("ppa_emission_factor"),
+                ess_price=per_scenario("ess_price"), resell=per_scenario("ppa_resell", bool),
+                resell_rate=per_scenario("ppa_resellrate"), carbon_price=per_scenario("carbon_price"),
+                fee=float(hours["contract_fee"].iloc[0]), cap_mw=cap_mw, peak_solar_mw=peak_solar_mw, capacity=capacity,
+                L=L, r=r, e=e, g=g, u=u, x=np.maximum(u - L, 0.0), d=np.maximum(L - u, 0.0))
+
+
+def _scan_site(hours: pd.DataFrame, plan: pd.DataFrame) -> dict:
+    """Settle one site and year under a block of its battery scenarios, hour by hour."""
+    z = _lay_out(hours, plan)
+    x, d, capacity = z["x"], z["d"], z["capacity"]
+    opening, charge, discharge = (np.empty_like(x) for _ in range(3))
+    soc = np.concatenate([np.zeros(n) if row.opening is None else np.asarray(row.opening, float)
+                          for row, n in zip(z["rows"], np.diff(z["first"]))])
+    for i in range(len(x)):
         opening[i] = soc
         c = np.minimum(x[i], np.maximum(capacity - soc, 0.0))
         dis = np.minimum(d[i], soc)
@@ -152,13 +152,33 @@ def _scan_site(hours: pd.DataFrame, plan: pd.DataFrame):
         discharge[i] = dis
         soc = soc + c - dis
     spill = x - charge
-    resold = np.where(resell, spill, 0.0)
-    grid = d - discharge
-    return dict(hours=hours, site_id=int(hours["site_id"].iloc[0]), terms_id=terms_id, pct=pct, p=p,
-                ef=ef, ess_price=ess_price, resell_rate=resell_rate, carbon_price=carbon_price,
-                fee=float(hours["contract_fee"].iloc[0]), cap_mw=cap_mw, peak_solar_mw=peak_solar_mw,
-                capacity=capacity, L=L, r=r, e=e, g=g, u=u, x=x, d=d, opening=opening, charge=charge,
-                discharge=discharge, spill=spill, resold=resold, grid=grid)
+    return dict(z, opening=opening, charge=charge, discharge=discharge, spill=spill,
+                resold=np.where(z["resell"], spill, 0.0), grid=d - discharge)
+
+
+def _carry(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
+    """What a year does to any balance before it: bounds and sum of the year's clamped additions."""
+    if hours.empty or plan.empty:
+        return pd.DataFrame({c.split()[0]: [] for c in CARRY_SCHEMA.split(", ")})
+    z = _lay_out(hours, plan)
+    low, high, added = np.zeros(len(z["pct"])), z["capacity"].copy(), np.zeros(len(z["pct"]))
+    for change in z["x"] - z["d"]:
+        low = np.clip(low + change, 0.0, z["capacity"])
+        high = np.clip(high + change, 0.0, z["capacity"])
+        added += change
+    cut = lambda values: np.split(values, z["first"][1:-1])
+    return pd.DataFrame({"site_id": z["site_id"], "next_part": [row.next_part for row in z["rows"]],
+                         "slot": [row.slot for row in z["rows"]], "part": [row.part for row in z["rows"]],
+                         "low": cut(low), "high": cut(high), "added": cut(added)})
+
+
+def _fold(years: pd.DataFrame) -> pd.DataFrame:
+    """Opening balances of a site's second and later years, for one row of its plan."""
+    balance, rows = 0.0, []
+    for year in years.sort_values("part").itertuples(index=False):
+        balance = np.minimum(year.high, np.maximum(year.low, balance + np.asarray(year.added, float)))
+        rows.append((year.site_id, year.next_part, year.slot, balance))
+    return pd.DataFrame(rows, columns=["site_id", "part", "slot", "opening"])
 
 
 def _totals(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
@@ -251,32 +271,61 @@ def _hourly(hours: pd.DataFrame, plan: pd.DataFrame, measures: list[str]) -> pd.
 
 
 def _blocks(plan: DataFrame) -> DataFrame:
-    """The plan's rows dealt into numbered blocks per site; a long coverage range is cut into several rows."""
+    """The plan's rows dealt into numbered blocks per site; a long coverage range is cut into several rows.
+    ``slot`` numbers the rows of a site."""
     stride = F.col("ppa_range_step") * BLOCK_SCENARIOS
     cut = (plan.select("site_id", *TERMS_PARAMS)
            .withColumn("first", F.explode(F.sequence("ppa_range_start", "ppa_range_end", stride)))
            .withColumn("ppa_range_end", F.least("ppa_range_end", F.col("first") + stride - 1))
            .withColumn("ppa_range_start", F.col("first")).drop("first"))
     levels = F.floor((F.col("ppa_range_end") - F.col("ppa_range_start")) / F.col("ppa_range_step")) + 1
-    before = (Window.partitionBy("site_id").orderBy("terms_id", "ess_size_kwh", "ppa_range_start")
-              .rowsBetween(Window.unboundedPreceding, -1))
+    order = Window.partitionBy("site_id").orderBy("terms_id", "ess_size_kwh", "ppa_range_start")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     block = F.floor(F.coalesce(F.sum(levels).over(before), F.lit(0)) / BLOCK_SCENARIOS)
-    return cut.withColumn("block", block)
+    return cut.withColumn("block", block).withColumn("slot", F.row_number().over(order))
 
 
-def _cogrouped(hours: DataFrame, plan: DataFrame):
-    """A site's hours next to each block of its battery scenarios."""
-    blocks = _blocks(plan)
+def _site_parts(hours: DataFrame) -> DataFrame:
+    """Calendar years with hours per site, the year that follows each, and the site's peak solar over all of them."""
+    site = Window.partitionBy("site_id")
+    return (hours.groupBy("site_id", F.year("ts").alias("part")).agg(F.max("solar").alias("solar"))
+            .select("site_id", "part", F.lead("part").over(site.orderBy("part")).alias("next_part"),
+                    F.max("solar").over(site).alias("peak_solar")))
+
+
+def _grouped(hours: DataFrame, blocks: DataFrame):
+    """The hours of a site and year next to each block of the site's battery scenarios."""
     # Fresh attributes for the keys: both sides descend from the plan, and maybe from one sites table.
-    key = [F.col(c).alias(c) for c in ("site_id", "block")]
-    groups = blocks.select(*key, *TERMS_PARAMS)
-    site_hours = hours.select(*HOUR_INPUT).join(blocks.select(*key).distinct(), "site_id")
-    return site_hours.groupBy("site_id", "block").cogroup(groups.groupBy("site_id", "block"))
+    key = [F.col(c).alias(c) for c in ("site_id", "part", "block")]
+    groups = blocks.select(*key, *[c for c in blocks.columns if c not in ("site_id", "part", "block")])
+    in_year = (hours.select(*HOUR_INPUT, F.year("ts").alias("part"))
+               .join(blocks.select(*key).distinct(), ["site_id", "part"]))
+    return in_year.groupBy("site_id", "part", "block").cogroup(groups.groupBy("site_id", "part", "block"))
+
+
+def _cogrouped(hours: DataFrame, plan: DataFrame):
+    """Groups of :func:`_grouped` whose plan rows hold the opening balances of the year."""
+    blocks = _blocks(plan).join(_site_parts(hours), "site_id")
+    carried = _grouped(hours, blocks.filter("next_part is not null")).applyInPandas(_carry, schema=CARRY_SCHEMA)
+    openings = carried.groupBy("site_id", "slot").applyInPandas(
+        _fold, schema="site_id long, part int, slot int, opening array<double>")
+    return _grouped(hours, blocks.join(openings, ["site_id", "part", "slot"], "left"))
 
 
 def storage_totals(hours: DataFrame, plan: DataFrame) -> DataFrame:
     """Per site, battery terms row and coverage: the sums a battery settlement needs."""
-    return _cogrouped(hours, plan).applyInPandas(_totals, schema=TOTALS_SCHEMA)
+    by_year = _cogrouped(hours, plan).applyInPandas(_totals, schema=TOTALS_SCHEMA)
+    key = ["site_id", "terms_id", "ppa_percent", "ess_capacity_kwh"]
+    constant = ["contract_fee", "carbon_price", "load_capacity_mw", "peak_solar_mw"]
+    peak = ["peak_grid", "peak_ts", "peak_hours"]
+    sums = [c for c in TOTALS_SCHEMA.names if c not in key + constant + peak]
+    totals = by_year.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in constant], *[F.sum(c).alias(c) for c in sums],
+        F.max("peak_grid").alias("peak_grid"), F.collect_list(F.struct(*peak)).alias("years"))
+    highest = F.filter("years", lambda year: year["peak_grid"] == F.col("peak_grid"))
+    return (totals.withColumn("peak_ts", F.array_min(highest["peak_ts"]))
+            .withColumn("peak_hours", F.aggregate(highest["peak_hours"], F.lit(0).cast("long"), lambda a, b: a + b))
+            .select(*TOTALS_SCHEMA.names))
 
 
 def storage_month_peaks(hours: DataFrame, plan: DataFrame) -> DataFrame:
