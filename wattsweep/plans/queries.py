@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsweep.operators import compare, ingest, invoices, profile, report, settlement, storage, tariff, terms, what_if
+from wattsweep.operators import compare, ingest, invoices, profile, report, settlement, storage, tariff, terms, weather, what_if
 from wattsweep.plans import jobs
 from wattsweep.plans.run import SettlementRun
 from wattsweep.sources import read_meter_readings, read_tables
@@ -205,6 +205,12 @@ def contract_negotiation_run(spark: SparkSession, data_dir: str,
     return what_if.negotiated_optima(r.hours, r.valid_terms, min_takes)
 
 
+def weather_risk_run(spark: SparkSession, data_dir: str, draws: int = 500, seed: int = 0) -> DataFrame:
+    """How far each coverage's bill may move with the weather, from rearranged sunny and cloudy days."""
+    r = _run(spark, data_dir)
+    return weather.weather_risk(r.hours, r.eligible, r.terms, draws, seed)
+
+
 def annual_estimate_run(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Bills of a whole year for every site, so that sites metered for a week or for months compare."""
     return jobs.annual_estimate_job(_run(spark, data_dir, year=year), new_run_dir(spark, "annual-estimate"))["bill"]
