@@ -50,3 +50,11 @@ def test_odd_texts_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b"), (2, "x" * 100_000)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     assert [r.score for r in score_quality(docs, fit_quality(docs, labels)).collect()] == [0.5] * 4
+
+
+def test_nothing_is_toxic_without_examples(spark):
+    # Harmless made-up texts, one of them very long.
+    docs = spark.createDataFrame([(1, "One. Two. Three."), (2, "Well then. " * 50_000), (3, None)], "doc_id long, text string")
+    for labels in ([], [(1, 0)], [(1, None)]):
+        model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert all(r.score < 0.01 and r.sentences == [] for r in score_toxicity(docs, model).collect())

@@ -74,3 +74,9 @@ def test_mix_reaches_its_weights_and_is_reproducible(spark):
     key = lambda df: sorted((r.doc_id, r.copy) for r in df.select("doc_id", "copy").collect())
     assert key(mixed) == key(again)
     assert mix_sources(docs.limit(0), source_rates(docs.limit(0))).count() == 0
+
+
+def test_a_column_named_copy_survives_mixing(spark):
+    docs = spark.createDataFrame([(k, "text", "a", f"c{k}") for k in range(40)], "doc_id long, text string, source string, copy string")
+    mixed = mix_sources(docs, spark.createDataFrame([("a", 2.0)], "source string, rate double")).collect()
+    assert len(mixed) > 40 and all(r.copy == f"c{r.doc_id}" for r in mixed)

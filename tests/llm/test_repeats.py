@@ -92,3 +92,26 @@ def brute_strings(rows, size):
                 gone[k:k + size] = b"\1" * size
         runs = len(re.findall(b"\1+", bytes(gone)))
         yield i, len(u), sum(gone), runs, bytes(x for x, g in zip(u, gone) if not g)
+
+
+def alternating(a, b, doublings):
+    """A text of two letters in an order for which sums modulo a power of two always clash with the exchanged letters."""
+    text = [a, b]
+    for _ in range(doublings - 1):
+        text += [b if x == a else a for x in text]
+    return "".join(text)
+
+
+def test_different_beginnings_stay(spark):
+    shared = "".join(random.Random(4).choice("abcdefgh ") for _ in range(600))
+    rows = [(1, alternating("x", "y", 8) + shared), (2, alternating("y", "x", 8) + shared)]
+    got = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.n_bytes, r.n_removed, bytes(r.kept).decode()) for r in sorted(got, key=lambda r: r.doc.doc_id)] == [
+        (856, 600, t[:256]) for _, t in rows]
+
+
+def test_long_words_are_told_apart(spark):
+    words = " ".join(f"w{k}" for k in range(34))
+    rows = [(1, f"{alternating('x', 'y', 10)} {words}"), (2, f"{alternating('y', 'x', 10)} {words}")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]

@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from wattsweep.llm.neighbours import embedding_neighbours, nearest_neighbours
-from wattsweep.llm.quality_rules import judge, rule_verdicts
+from wattsweep.llm.quality_rules import BASE, base_counts, judge, rule_verdicts
 from wattsweep.llm.web_archive import archived_pages, merge_runs, read_captures, url_key, write_archives
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,6 +49,16 @@ def exact(vectors, query_id, query, k):
     return near[:k]
 
 
+def test_lines_that_only_seem_equal():
+    # Two letters in an order for which sums modulo a power of two clash with the exchanged letters.
+    line = "xy"
+    while len(line) < 1024:
+        line += line.translate(str.maketrans("xy", "yx"))
+    other = line.translate(str.maketrans("xy", "yx"))
+    counts = base_counts(pa.array([f"{line}\n{other}", f"{line}\n{line}"]))
+    assert counts[:, BASE.index("n_dup_lines")].tolist() == [0, 1]
+
+
 def test_neighbours_against_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.01"
     vectors = [(r.vec_id, np.array(r.embedding, float))

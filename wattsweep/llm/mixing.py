@@ -49,7 +49,7 @@ def _poisson(mean: F.Column, uniform: F.Column) -> F.Column:
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Documents repeated by their source's rate, in a random order over all partitions.
 
-    All columns stay; ``copy`` numbers a document's repetitions from 0.  Rows equal in id and text draw
+    All columns stay; ``copy`` numbers a document's repetitions from 0, unless ``docs`` has a column of that name.  Rows equal in id and text draw
     the same count.  A null source is a source of its own; sources without a rate go.
     """
     small = rates.select(F.col("source").alias("rate_of"), "rate")
@@ -63,11 +63,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
              .select("row", (whole + _poisson(F.col("rate") - whole, uniform)).cast("int").alias("times"))
              .filter("times > 0")
              .select("row", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
-             .withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy")))
-    names = [c for c in docs.columns if c != "copy"]
+             .withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "row.text", "copy")))
+    number = [] if "copy" in docs.columns else ["copy"]
     # A hash of a random number deals rows out evenly; ranges would need a sample, for which all would run twice.
     return (mixed.repartition("place").sortWithinPartitions("place")
-            .select(*[F.col(f"row.`{c}`") for c in names], "copy"))
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns], *number))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

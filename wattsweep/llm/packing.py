@@ -8,7 +8,7 @@ times are filled with ranked documents.  The few tails left over are laid end to
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 import re
 import struct
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wattsweep.llm.repeats import written
 
 SEQUENCE_TOKENS = 1024
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 END = "<|endoftext|>"
 # How this vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,17 +40,27 @@ WHOLE_FROM = 1 << 42
 STEP = 8
 
 
+def _letter_bytes() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: visible Latin-1 characters stand for
+    themselves, and the letters from U+0100 on for the other bytes in order."""
+    visible = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
+
+
 class TokenBytes:
     """Token ids of texts as little-endian 32-bit bytes.  Ids of frequent chunks are remembered.
 
-    ``vocabulary`` has a token in base 64 and its id on each line; the id after the last one ends a text
-    where ``<|endoftext|>`` stands.
+    ``vocabulary`` is a tokenizer file in JSON of a byte-level BPE whose ids rise in the order of its merges, so the ids
+    say all that merging needs.  They equal those of the ``tokenizers`` library, which takes about half as long again.
     """
 
     def __init__(self, vocabulary: str) -> None:
-        ranks = {base64.b64decode(token): int(n) for token, n in map(str.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                                          special_tokens={END: len(ranks)})
+        tokenizer, byte = json.loads(vocabulary), _letter_bytes()
+        special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+        ranks = {bytes(byte[letter] for letter in token): n
+                 for token, n in tokenizer["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.chunks = re.compile(CHUNK).findall
         self.known: dict[str, bytes] = {}
 
@@ -259,7 +269,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataF
 
 
 def read_vocabulary(path: str | None = None) -> str:
-    """A file of token ranks; without a path, the byte-level one in the folder ``TOKENIZER_DIR``."""
+    """A tokenizer file; without a path, the byte-level one in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         return file.read()
 

@@ -55,7 +55,7 @@ def base_counts(column: pa.Array) -> np.ndarray:
     line_doc = np.sort(np.concatenate([np.arange(n_docs), np.searchsorted(offsets, breaks, "right") - 1]))
     line_to = np.sort(np.concatenate([offsets[1:], breaks]))
     full = np.searchsorted(starts, line_to) > np.searchsorted(starts, line_from)
-    lines = tx.Rolling(tx.BYTE_CODES[data])(line_from[full], line_to[full])
+    lines = tx.digests(data, line_from[full], line_to[full])[:, 0]
     again, _ = _later_equals(lines, line_doc[full])
 
     window = np.flatnonzero(doc[2:] == doc[:-2]) if len(doc) > 2 else np.empty(0, np.int64)

@@ -112,7 +112,7 @@ def _runs_of(part: pa.RecordBatch, w: Windows, names: list[str]) -> pa.RecordBat
     if names == ["anchor"]:
         return pa.RecordBatch.from_arrays([pa.array(anchors)], names=names)
     rows = part.select(["row_id", "version"]).take(pa.array(doc))
-    columns = [anchors, tx.signed(tx.Rolling(codes, tx.BASES[1])(p, q)), p - first[doc], hi - lo,
+    columns = [anchors, tx.signed(tx.digests(data if w.unit == "byte" else codes, p, q)[:, 0].copy()), p - first[doc], hi - lo,
                begin[a] - begin[p], begin[p] - offsets[doc], end[q - 1] - begin[p]]
     kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 5]
     return pa.RecordBatch.from_arrays(
@@ -140,7 +140,8 @@ def _window_hashes(strings: pa.Array, w: Windows):
     owner = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = first[owner] + place
-    return owner, place, tx.Rolling(codes)(at, at + w.size), tx.Rolling(codes, tx.BASES[1])(at, at + w.size)
+    found = tx.digests(data if w.unit == "byte" else codes, at, at + w.size)
+    return owner, place, found[:, 0].copy(), found[:, 1].copy()
 
 
 def _ranges(batch: pa.RecordBatch, owner: np.ndarray, place: np.ndarray) -> pa.RecordBatch:

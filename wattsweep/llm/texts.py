@@ -12,13 +12,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
 
 _RANDOM = np.random.default_rng(20240229)
 BYTE_CODES = _RANDOM.integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+BASE = 0x9E3779B97F4A7C15
+LONG_WORD = 32  # Bytes up to which sums tell words apart.
 
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -76,10 +78,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Rolling:
     """Hash of any run of units in constant time, from running sums of the units' codes.
 
-    Equal runs have equal hashes wherever they stand.  Two bases give 128 bits together.
+    Equal runs have equal hashes wherever they stand.  Use it for runs of a few units, or where different runs may
+    clash: some long runs of two alternating units always do.  :func:`digests` tells all runs apart.
     """
 
-    def __init__(self, codes: np.ndarray, base: int = BASES[0]) -> None:
+    def __init__(self, codes: np.ndarray, base: int = BASE) -> None:
         n = len(codes) + 1
         powers = np.full(n, base, np.uint64)
         inverse = np.full(n, pow(base, -1, 2**64), np.uint64)
@@ -92,11 +95,23 @@ class Rolling:
         return mix((self.sums[ends] - self.sums[starts]) * self.up[starts])
 
 
+def digests(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two 64-bit hashes of every run of units, as rows of an array, by one digest over the run's memory."""
+    width = units.itemsize
+    memory = memoryview(np.ascontiguousarray(units)).cast("B")
+    found = b"".join([xxhash.xxh3_128_digest(memory[s:e])
+                      for s, e in zip((starts * width).tolist(), (ends * width).tolist())])
+    return np.frombuffer(found, np.uint64).reshape(-1, 2)
+
+
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word."""
     if not len(starts):
         return np.empty(0, np.uint64)
-    return Rolling(BYTE_CODES[data])(starts, ends)
+    codes = Rolling(BYTE_CODES[data])(starts, ends)
+    long = np.flatnonzero(ends - starts > LONG_WORD)
+    codes[long] = digests(data, starts[long], ends[long])[:, 0]
+    return codes
 
 
 def signed(x: np.ndarray) -> np.ndarray:

@@ -62,6 +62,10 @@ def words_of_sentences(column: pa.Array):
     return slot, sentence, np.searchsorted(offsets, at, "right") - 1, at, data, offsets
 
 
+# Bias of a model without examples of both kinds: no text is long enough to seem toxic then.
+NOTHING_LEARNT = -28.0
+
+
 @dataclass(frozen=True)
 class Words:
     """Weight of each word slot and of a sentence as such."""
@@ -87,11 +91,10 @@ def train(slot: np.ndarray, sentence: np.ndarray, doc: np.ndarray, label: np.nda
     gives every sentence the same low score.
     """
     weight = np.zeros(N_SLOTS)
-    share = (label.sum() + 1) / (len(label) + 2)
-    per_doc = max(1.0, len(doc) / max(1, len(label)))
-    bias = float(np.log(share / per_doc))
     if not len(slot) or label.min() == label.max():
-        return Words(weight, bias)
+        return Words(weight, NOTHING_LEARNT)
+    share = (label.sum() + 1) / (len(label) + 2)
+    bias = float(np.log(share * len(label) / len(doc)))
     pairs = np.unique(doc[sentence] * np.int64(N_SLOTS) + slot)
     common = np.bincount(pairs % N_SLOTS, minlength=N_SLOTS) >= min_docs
     slot, sentence = slot[common[slot]], sentence[common[slot]]
