@@ -55,10 +55,49 @@ def test_stream_with_restart_equals_batch(spark):
     clean, quarantine = ingest.ingest(tables.meter_readings)
     assert sorted(s.clean().collect()) == sorted(clean.collect())
     assert s.quarantine().count() == quarantine.count() == 1
-    assert_same_rows(s.sweep_results(batch.sweep), batch.sweep, ["site_id", "terms_id", "ppa_percent"])
+    assert_same_rows(s.sweep_results(), batch.sweep, ["site_id", "terms_id", "ppa_percent"])
     from wattsweep.operators import storage
     want_b = storage.storage_balance(batch.storage_hourly)
-    assert_same_rows(s.storage_balances(want_b), want_b, ["site_id", "terms_id", "ppa_percent", "ts"])
+    assert_same_rows(s.storage_balances(), want_b, ["site_id", "terms_id", "ppa_percent", "ts"])
+
+
+def test_balances_go_on_from_the_changed_month(spark):
+    # Made-up readings of two sites over three months, every sixth hour.
+    rows = [reading(1000 * s + h, s, h, 0.3 + (h * s % 7) / 20, 1.0 if h == 12 else (h % 24) / 40) for s in (1, 2) for h in range(0, 2100, 6)]
+    late = [reading(5000, 1, 900, 0.9, 0.1, received_offset_h=3000), reading(5001, 1, 901, 0.1, 0.7, received_offset_h=3000)]
+    sunny = [reading(5002, 1, 1600, 0.1, 1.5, received_offset_h=3000)]          # A new peak: another battery.
+    bad = [reading(5003, 2, 1500, -1.0, 0.5, received_offset_h=3000)]
+    good = [reading(5004, 2, 1500, 0.4, 0.5, received_offset_h=4000)]
+    terms = [terms_row(start=0, end=200, step=50, ess=True, ess_capacity=3.0), terms_row("u", 90.0, end=100, step=100, ess=True)]
+    sites = [(1, 1, "T", 2.0, "a"), (2, 1, "T", 1.0, "b")]
+    root = tempfile.mkdtemp(prefix="stream-")
+    seen, written = [], []
+    for k, batch in enumerate([rows, late, sunny, bad, good]):
+        seen += batch
+        tables = make_tables(spark, seen, sites, terms=terms)
+        _split_files(spark, tables.meter_readings.schema, [batch], f"{root}/src", start=k)
+        s = ReadingStream(spark, f"{root}/src", f"{root}/state", tables=tables)
+        s.run_storage_balance()
+        want = SettlementRun(spark, tables, materialize=False).storage_balances
+        assert_same_rows(s.storage_balances(), want, ["site_id", "terms_id", "ppa_percent", "ts"])
+        new = spark.read.parquet(f"{root}/state/balance_rows/batch_id={k}")
+        written.append(sorted({(r.site_id, r.ts.month) for r in new.select("site_id", "ts").distinct().collect()}))
+    whole = [(s, m) for s in (1, 2) for m in (1, 2, 3)]
+    assert written == [whole, whole[1:3], whole[:3], [], whole[3:]]
+
+
+def test_stored_tables_keep_untouched_buckets(spark):
+    first, later, old = _deliveries()
+    tables = make_tables(spark, first + later + old, [(1, 1, "T", 2.0, "a")])
+    root = tempfile.mkdtemp(prefix="stream-")
+    schema = tables.meter_readings.schema
+    _split_files(spark, schema, [first, later[:1]], f"{root}/src")
+    s = ReadingStream(spark, f"{root}/src", f"{root}/state", max_files_per_trigger=1)
+    s.run_ingest()
+    assert len(glob.glob(f"{root}/state/clean/batch_id=0/bucket=*")) == 2
+    assert len(glob.glob(f"{root}/state/clean/batch_id=1/bucket=*")) == 1
+    assert sorted(s.clean().collect()) == sorted(ingest.ingest(spark.createDataFrame(first + later[:1], schema))[0].collect())
+    assert s.quarantine().count() == 0
 
 
 def test_jobs_on_one_state_folder_lose_no_delivery(spark):

@@ -27,6 +27,8 @@ RESULT_COLUMNS = ["total_cost", "ppa_cost", "grid_cost", "grid_demand_cost", "es
                   "grid_demand_cost_per_kwh", "ess_cost_per_kwh", "carbon_cost_per_kwh",
                   "total_cost_with_carbon_per_kwh", "total_emissions", "emissions_per_kwh"]
 
+SWEEP_SCHEMA = "site_id bigint, terms_id string, ppa_percent int, " + ", ".join(f"{c} double" for c in RESULT_COLUMNS)
+
 TERMS_PARAMS = ["terms_id", "ppa_price", "ppa_mintake", "ppa_resell", "ppa_resellrate",
                 "ppa_emission_factor", "carbon_price", "ess_include", "ess_capacity", "ess_price",
                 "ppa_range_start", "ppa_range_end", "ppa_range_step", "period_start", "period_end"]

@@ -77,10 +77,11 @@ HOURLY_SCHEMA = T.StructType([
 
 
 CARRY_SCHEMA = ("site_id long, next_part int, slot int, part int, low array<double>, high array<double>, "
-                "added array<double>")
+                "added array<double>, start array<double>")
 
 HOUR_KEY = ["site_id", "terms_id", "ppa_percent", "ts"]
 BALANCES = ["opening_soc_kwh", "closing_soc_kwh"]
+BALANCE_SCHEMA = T.StructType([HOURLY_SCHEMA[c] for c in HOUR_KEY + BALANCES])
 
 
 def storage_plan(eligible: DataFrame, valid: DataFrame, sizes_kwh: Sequence[float] = ()) -> DataFrame:
@@ -169,13 +170,16 @@ def _carry(hours: pd.DataFrame, plan: pd.DataFrame) -> pd.DataFrame:
     cut = lambda values: np.split(values, z["first"][1:-1])
     return pd.DataFrame({"site_id": z["site_id"], "next_part": [row.next_part for row in z["rows"]],
                          "slot": [row.slot for row in z["rows"]], "part": [row.part for row in z["rows"]],
-                         "low": cut(low), "high": cut(high), "added": cut(added)})
+                         "low": cut(low), "high": cut(high), "added": cut(added),
+                         "start": [row.start for row in z["rows"]]})
 
 
 def _fold(years: pd.DataFrame) -> pd.DataFrame:
     """Opening balances of a site's second and later years, for one row of its plan."""
-    balance, rows = 0.0, []
-    for year in years.sort_values("part").itertuples(index=False):
+    years = years.sort_values("part")
+    start = years["start"].iloc[0]
+    balance, rows = 0.0 if start is None else np.asarray(start, float), []
+    for year in years.itertuples(index=False):
         balance = np.minimum(year.high, np.maximum(year.low, balance + np.asarray(year.added, float)))
         rows.append((year.site_id, year.next_part, year.slot, balance))
     return pd.DataFrame(rows, columns=["site_id", "part", "slot", "opening"])
@@ -303,13 +307,26 @@ def _grouped(hours: DataFrame, blocks: DataFrame):
     return in_year.groupBy("site_id", "part", "block").cogroup(groups.groupBy("site_id", "part", "block"))
 
 
-def _cogrouped(hours: DataFrame, plan: DataFrame):
+def _with_start(blocks: DataFrame, start: DataFrame | None) -> DataFrame:
+    """Add the balances before a site's first hour to each row of the plan, in the order of its coverage levels."""
+    if start is None:
+        return blocks.withColumn("start", F.lit(None).cast("array<double>"))
+    levels = blocks.select("site_id", "slot", "terms_id", F.explode(
+        F.sequence("ppa_range_start", "ppa_range_end", "ppa_range_step")).alias("ppa_percent"))
+    held = F.struct("ppa_percent", F.coalesce("start_kwh", F.lit(0.0)).alias("kwh"))
+    known = (levels.join(start.select(*HOUR_KEY[:3], "start_kwh"), HOUR_KEY[:3], "left")
+             .groupBy("site_id", "slot").agg(F.sort_array(F.collect_list(held))["kwh"].alias("start")))
+    return blocks.join(known, ["site_id", "slot"])
+
+
+def _cogrouped(hours: DataFrame, plan: DataFrame, start: DataFrame | None = None):
     """Groups of :func:`_grouped` whose plan rows hold the opening balances of the year."""
-    blocks = _blocks(plan).join(_site_parts(hours), "site_id")
+    blocks = _with_start(_blocks(plan), start).join(_site_parts(hours), "site_id")
     carried = _grouped(hours, blocks.filter("next_part is not null")).applyInPandas(_carry, schema=CARRY_SCHEMA)
     openings = carried.groupBy("site_id", "slot").applyInPandas(
         _fold, schema="site_id long, part int, slot int, opening array<double>")
-    return _grouped(hours, blocks.join(openings, ["site_id", "part", "slot"], "left"))
+    return _grouped(hours, blocks.join(openings, ["site_id", "part", "slot"], "left")
+                    .withColumn("opening", F.coalesce("opening", "start")))
 
 
 def storage_totals(hours: DataFrame, plan: DataFrame) -> DataFrame:
@@ -348,12 +365,16 @@ def scenario_sweep_storage(totals: DataFrame) -> DataFrame:
     return results_from_sums(totals, extra=["ess_capacity_kwh", "peak_solar_mw"])
 
 
-def storage_hourly(hours: DataFrame, plan: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+def storage_hourly(hours: DataFrame, plan: DataFrame, measures: Sequence[str] = (),
+                   start: DataFrame | None = None) -> DataFrame:
     """Per site, battery terms row, coverage and hour: the battery ledger and balances, or only the
-    ``measures`` named, as columns dropped later would still leave Python."""
+    ``measures`` named, as columns dropped later would still leave Python.
+
+    ``start`` may give the stored energy before a site's first hour (``site_id, terms_id, ppa_percent,
+    start_kwh``); batteries not in it start empty."""
     names = [f.name for f in HOURLY_SCHEMA.fields if f.name not in HOUR_KEY and (not measures or f.name in measures)]
     schema = T.StructType([HOURLY_SCHEMA[c] for c in HOUR_KEY + names])
-    return _cogrouped(hours, plan).applyInPandas(lambda h, p: _hourly(h, p, names), schema=schema)
+    return _cogrouped(hours, plan, start).applyInPandas(lambda h, p: _hourly(h, p, names), schema=schema)
 
 
 def storage_balance(hourly: DataFrame) -> DataFrame:

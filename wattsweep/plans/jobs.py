@@ -58,7 +58,8 @@ def priced_calendar_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame
     """Priced calendar of usable tariffs for ``run.year`` and the unusable tariffs with reasons."""
     return {
         "unusable": save(run.unusable_tariffs, f"{out_dir}/unusable_tariffs"),
-        "calendar": save(run.priced_calendar(), f"{out_dir}/calendar", partition_by=["tariff_id"]),
+        # No folder per tariff: an empty id would come back as null from a folder's name.
+        "calendar": save(run.priced_calendar(), f"{out_dir}/calendar", sort_by=["tariff_id", "ts"]),
     }
 
 

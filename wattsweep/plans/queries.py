@@ -366,13 +366,11 @@ def scenario_sweep_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-battery sweep results kept current from the delivery stream."""
     s = _stream(spark, data_dir, "sweep-stream")
     s.run_sweep()
-    like = SettlementRun(spark, read_tables(spark, data_dir), materialize=False).sweep
-    return s.sweep_results(like)
+    return s.sweep_results()
 
 
 def storage_balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly battery balances kept current from the delivery stream."""
     s = _stream(spark, data_dir, "balance-stream")
     s.run_storage_balance()
-    like = SettlementRun(spark, read_tables(spark, data_dir), materialize=False).storage_balances
-    return s.storage_balances(like)
+    return s.storage_balances()
