@@ -23,7 +23,7 @@ from wattsweep.llm.repeats import written
 MIN_LENGTH = 7
 MIN_COUNT = 2
 FORM_RATIO = 10
-BUCKET_PAIRS = 2_000  # Comparisons within a bucket before it is cut again.
+BUCKET_PAIRS = 20_000  # Comparisons within a bucket before it is cut again.
 FLUSH_WORDS = 200_000
 
 LETTERS = "a-zA-ZÀ-ÿ"
@@ -94,7 +94,7 @@ def near_words(words: DataFrame, bucket_pairs: int = BUCKET_PAIRS) -> DataFrame:
         rows = written(_cut(rows), "word-chunks")
         work = F.count_if(~F.col("grams")) * F.count_if("grams")
         buckets = written(rows.groupBy("key").agg(
-            work.alias("work"), (F.min("word") < F.max("word")).alias("several"),
+            work.alias("work"), (F.min(F.xxhash64("word")) < F.max(F.xxhash64("word"))).alias("several"),
             F.max(F.length("rest") - F.col("extra")).alias("left"))
             .filter("several and work > 0")
             .select("key", ((F.col("work") > bucket_pairs) & (F.col("left") > 1)).alias("again")), "word-buckets")
