@@ -79,7 +79,7 @@ def test_exact_and_approximate_quartiles(spark):
 
 def test_ledger_wide_has_ten_measures_per_level(spark):
     run = SettlementRun(spark, _january(spark), materialize=False)
-    wide = report.ledger_wide(run.ledger, report.coverage_levels(run.terms))
+    wide = report.ledger_wide(run.hours, run.terms, report.coverage_levels(run.terms))
     assert wide.count() == 721
     assert {"ppa_gen_0pct", "total_cost_100pct", "grid_purchase_100pct", "resell_revenue_0pct"} <= set(wide.columns)
     assert len([c for c in wide.columns if c.endswith("pct")]) == 10 * 2
@@ -88,6 +88,20 @@ def test_ledger_wide_has_ten_measures_per_level(spark):
     assert row.total_cost_100pct == led[100].energy_cost and row.ppa_gen_0pct == 0.0
 
 
+def test_ledger_wide_holds_the_ledger(spark, data_root):
+    run = SettlementRun.from_folder(spark, f"{data_root}/sf0.001")
+    levels = report.coverage_levels(run.terms)
+    wide = report.ledger_wide(run.hours, run.terms, levels)
+    names = {"ppa_gen": "ppa_gen_kwh", "optional_ppa": "optional_kwh", "grid_purchase": "grid_kwh",
+             "resell_revenue": "resell_revenue", "total_cost": "energy_cost"}
+    long = wide.select("site_id", "terms_id", "ts", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("ppa_percent"), *[F.col(f"{a}_{p}pct").alias(b) for a, b in names.items()])
+        for p in levels])).alias("level")).select("site_id", "terms_id", "ts", "level.*").filter("ppa_gen_kwh is not null")
+    ledger = run.ledger.select(*long.columns)
+    assert ledger.count() == long.count() > 0
+    assert ledger.exceptAll(long).count() == 0
+
+
 def test_multiyear_settlement_escalates_rates_and_fee(spark):
     from datetime import datetime
 

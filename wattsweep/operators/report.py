@@ -3,23 +3,18 @@ off-peak hours, and the wide ledger."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsweep.functions import per_kwh
-from wattsweep.operators.settlement import SCENARIO_KEY, period_filter
+from wattsweep.operators.settlement import SCENARIO_KEY, period_filter, settle_levels
 from wattsweep.session import broadcast_small
 
 LEDGER_SUMS = ["ppa_gen_kwh", "mandatory_kwh", "optional_kwh", "purchase_kwh", "ppa_cost",
                "grid_kwh", "grid_energy_cost", "excess_kwh", "resell_revenue", "energy_cost"]
 
-WIDE_MEASURES = {"ppa_gen_kwh": "ppa_gen", "mandatory_kwh": "mandatory_ppa",
-                 "optional_kwh": "optional_ppa", "purchase_kwh": "ppa_purchase",
-                 "ppa_cost": "ppa_cost", "excess_kwh": "ppa_excess", "grid_kwh": "grid_purchase",
-                 "grid_energy_cost": "grid_cost", "resell_revenue": "resell_revenue",
-                 "energy_cost": "total_cost"}
-
-
 def annual_summary(ledger: DataFrame) -> DataFrame:
     """Per site, terms and coverage: ledger sums over the period, load coverage and unit costs."""
     L = F.col("load_sum")
@@ -75,25 +70,25 @@ def peak_offpeak_hours(period: DataFrame, top: int = 12) -> DataFrame:
 
 
 def coverage_levels(terms: DataFrame) -> list[int]:
-    """Distinct coverage levels of the terms table (a short list: the pivot's column values)."""
+    """Distinct coverage levels of the terms table (a short list: the wide ledger's column groups)."""
     levels = terms.select(F.explode("percents").alias("p")).distinct().collect()
     return sorted(r.p for r in levels)
 
 
-def ledger_wide(ledger: DataFrame, levels: list[int] | None = None) -> DataFrame:
-    """One row per site, terms and hour; ten measures per coverage as ``<measure>_<pct>pct``.
-
-    ``levels`` are the pivot values; passing them (see :func:`coverage_levels`) spares Spark a
-    pass over the whole ledger to discover them."""
-    aggs = [F.first(src).alias(dst) for src, dst in WIDE_MEASURES.items()]
-    grouped = ledger.groupBy("site_id", "terms_id", "ts", "load_kwh", "rate")
-    wide = (grouped.pivot("ppa_percent", levels) if levels is not None
-            else grouped.pivot("ppa_percent")).agg(*aggs)
-    renamed = []
-    for c in wide.columns:
-        if "_" in c and c.split("_", 1)[0].isdigit():
-            pct, measure = c.split("_", 1)
-            renamed.append(F.col(f"`{c}`").alias(f"{measure}_{pct}pct"))
-        else:
-            renamed.append(F.col(c))
-    return wide.select(*renamed)
+def ledger_wide(hours: DataFrame, terms: DataFrame, levels: Sequence[int], include_end_day: bool = False) -> DataFrame:
+    """One row per site, terms and hour of the terms' period; ten measures per coverage as ``<measure>_<pct>pct``.
+
+    Every level is settled within the row, so hours are neither repeated nor shuffled.  Levels (see
+    :func:`coverage_levels`) that a terms row does not have are null."""
+    paired = hours.crossJoin(broadcast_small(terms)).filter(period_filter(include_end_day))
+
+    def measures(p: int) -> list[F.Column]:
+        at = lambda name: F.col(f"{name}_{p}")
+        ppa, grid = at("u") * F.col("ppa_price") - at("resale"), at("d") * F.col("rate")
+        found = {"ppa_gen": at("g"), "mandatory_ppa": at("m"), "optional_ppa": at("o"), "ppa_purchase": at("u"),
+                 "ppa_cost": ppa, "ppa_excess": at("x"), "grid_purchase": at("d"), "grid_cost": grid,
+                 "resell_revenue": at("resale"), "total_cost": ppa + grid}
+        return [F.when(F.array_contains("percents", p), value).alias(f"{name}_{p}pct") for name, value in found.items()]
+
+    return settle_levels(paired, levels).select("site_id", "terms_id", "ts", "load_kwh", "rate",
+                                                *[column for p in levels for column in measures(p)])

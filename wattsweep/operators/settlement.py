@@ -13,6 +13,8 @@ coverage levels there are.  Reports by hour or month generate the levels with ``
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,21 +72,35 @@ def expand_scenarios(hours: DataFrame, terms: DataFrame) -> DataFrame:
             .drop("percents"))
 
 
+def _flows(at: Callable[[str], F.Column], percent: F.Column) -> dict[str, F.Column]:
+    """The no-battery quantities of an hour at one coverage, in an order in which each builds on those before it.
+    ``at`` gives the column that holds an earlier one."""
+    L, r, p, zero = F.col("load_kwh"), F.col("rate"), F.col("ppa_price"), F.lit(0.0)
+    return {
+        "g": F.col("solar_kwh") * percent / F.lit(100.0),
+        "m": at("g") * F.col("ppa_mintake"),
+        "o": F.when(p < r, F.least(at("g") - at("m"), F.greatest(L - at("m"), zero))).otherwise(zero),
+        "u": at("m") + at("o"),
+        "x": F.greatest(at("u") - L, zero),
+        "d": F.greatest(L - at("u"), zero),
+        "resale": F.when(F.col("ppa_resell"), at("x") * p * F.col("ppa_resellrate")).otherwise(zero),
+        "used": F.least(at("u"), L),
+    }
+
+
 def settle(expanded: DataFrame) -> DataFrame:
     """Add the no-battery quantities of one hour under one scenario."""
-    L, r, p = F.col("load_kwh"), F.col("rate"), F.col("ppa_price")
-    g = F.col("solar_kwh") * F.col("ppa_percent") / F.lit(100.0)
-    m = F.col("g") * F.col("ppa_mintake")
-    o = F.when(p < r, F.least(F.col("g") - F.col("m"), F.greatest(L - F.col("m"), F.lit(0.0)))
-               ).otherwise(F.lit(0.0))
-    u = F.col("m") + F.col("o")
-    x = F.greatest(F.col("u") - L, F.lit(0.0))
-    d = F.greatest(L - F.col("u"), F.lit(0.0))
-    resale = F.when(F.col("ppa_resell"), F.col("x") * p * F.col("ppa_resellrate")).otherwise(F.lit(0.0))
-    return (expanded.withColumn("g", g).withColumn("m", m).withColumn("o", o)
-            .withColumn("u", u).withColumn("x", x).withColumn("d", d)
-            .withColumn("resale", resale)
-            .withColumn("used", F.least(F.col("u"), L)))
+    for name, value in _flows(F.col, F.col("ppa_percent")).items():
+        expanded = expanded.withColumn(name, value)
+    return expanded
+
+
+def settle_levels(paired: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Add the quantities of :func:`settle` at several coverages to the same row, as ``<name>_<percent>``."""
+    by_level = {p: _flows(lambda name, p=p: F.col(f"{name}_{p}"), F.lit(p)) for p in levels}
+    for name in _flows(F.col, F.lit(0)):
+        paired = paired.withColumns({f"{name}_{p}": flows[name] for p, flows in by_level.items()})
+    return paired
 
 
 def results_from_sums(sums: DataFrame, extra: list[str] | None = None) -> DataFrame:

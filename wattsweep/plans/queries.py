@@ -323,7 +323,7 @@ def peak_offpeak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _run(spark, data_dir)
-    return report.ledger_wide(r.ledger, report.coverage_levels(r.terms))
+    return report.ledger_wide(r.hours, r.terms, report.coverage_levels(r.terms))
 
 
 # ---- profiles -----------------------------------------------------------------------------
