@@ -8,8 +8,10 @@ import tempfile
 
 from builders import make_tables, reading, terms_row
 from compare import assert_same_rows
+from pyspark.sql import functions as F
+
 from wattsweep.operators import compare, ingest
-from wattsweep.plans.refresh import refresh_results
+from wattsweep.plans.refresh import refresh_results, result_tables
 from wattsweep.plans.run import SettlementRun
 from wattsweep.streaming import ReadingStream
 
@@ -132,16 +134,25 @@ def test_refresh_replaces_only_changed_sites(spark):
     third = [reading(2000 + i, 3, i, 0.4, 0.2) for i in range(24)]
     tables = make_tables(spark, first + third + later, sites,
                          terms=[terms_row(start=0, end=100, step=50, ess=True)])
-    earlier = tables.with_readings(spark.createDataFrame(first + third, tables.meter_readings.schema))
-    e = SettlementRun(spark, earlier, materialize=False)
-    stored = compare.tag_results(e.sweep, e.sweep_storage)
-    stored_versions = ingest.latest_versions(earlier.meter_readings)
-    new = spark.createDataFrame(later, tables.meter_readings.schema)
-    out = refresh_results(tables, stored_versions, stored, new, tempfile.mkdtemp(prefix="refresh-"))
-    assert sorted(r.site_id for r in out["changed_sites"].collect()) == [1, 2]
+    root = tempfile.mkdtemp(prefix="refresh-")
+    versions, results = result_tables(spark, root, buckets=8)
+    assert results.read().count() == 0
+    schema = tables.meter_readings.schema
+    refresh_results(tables, versions, results, spark.createDataFrame(first + third, schema), f"{root}/one")
+    stored = results.read().collect()
+    files = {(r.site_id, r.file) for r in results.read().select("site_id", F.input_file_name().alias("file")).collect()}
+    changed = refresh_results(tables, versions, results, spark.createDataFrame(later, schema), f"{root}/two")
+    assert sorted(r.site_id for r in changed.collect()) == [1, 2]
     full = SettlementRun(spark, tables, materialize=False)
-    assert_same_rows(out["results"], compare.tag_results(full.sweep, full.sweep_storage),
+    assert_same_rows(results.read(), compare.tag_results(full.sweep, full.sweep_storage),
                      ["site_id", "terms_id", "ppa_percent", "with_storage"])
     # Site 2 became ineligible (a quarantined restatement): it has no rows any more.
-    assert out["results"].filter("site_id = 2").count() == 0
-    assert out["results"].filter("site_id = 3").count() == stored.filter("site_id = 3").count()
+    assert results.read().filter("site_id = 2").count() == 0
+    assert sorted(r for r in results.read().collect() if r.site_id == 3) == sorted(r for r in stored if r.site_id == 3)
+    # The bucket of site 3 holds no changed site, so its file is the same.
+    now = {(r.site_id, r.file) for r in results.read().select("site_id", F.input_file_name().alias("file")).collect()}
+    assert {f for f in files if f[0] == 3} == {f for f in now if f[0] == 3}
+    # The same deliveries again change nothing.
+    again = refresh_results(tables, versions, results, spark.createDataFrame(later, schema), f"{root}/three")
+    assert again.count() == 0 and {r.file for r in results.read().select(F.input_file_name().alias("file")).collect()} \
+        == {f for _, f in now}

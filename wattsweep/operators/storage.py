@@ -274,10 +274,10 @@ def _hourly(hours: pd.DataFrame, plan: pd.DataFrame, measures: list[str]) -> pd.
     })
 
 
-def _blocks(plan: DataFrame) -> DataFrame:
+def _blocks(plan: DataFrame, size: int) -> DataFrame:
     """The plan's rows dealt into numbered blocks per site; a long coverage range is cut into several rows.
     ``slot`` numbers the rows of a site."""
-    stride = F.col("ppa_range_step") * BLOCK_SCENARIOS
+    stride = F.col("ppa_range_step") * size
     cut = (plan.select("site_id", *TERMS_PARAMS)
            .withColumn("first", F.explode(F.sequence("ppa_range_start", "ppa_range_end", stride)))
            .withColumn("ppa_range_end", F.least("ppa_range_end", F.col("first") + stride - 1))
@@ -285,7 +285,7 @@ def _blocks(plan: DataFrame) -> DataFrame:
     levels = F.floor((F.col("ppa_range_end") - F.col("ppa_range_start")) / F.col("ppa_range_step")) + 1
     order = Window.partitionBy("site_id").orderBy("terms_id", "ess_size_kwh", "ppa_range_start")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    block = F.floor(F.coalesce(F.sum(levels).over(before), F.lit(0)) / BLOCK_SCENARIOS)
+    block = F.floor(F.coalesce(F.sum(levels).over(before), F.lit(0)) / size)
     return cut.withColumn("block", block).withColumn("slot", F.row_number().over(order))
 
 
@@ -319,9 +319,9 @@ def _with_start(blocks: DataFrame, start: DataFrame | None) -> DataFrame:
     return blocks.join(known, ["site_id", "slot"])
 
 
-def _cogrouped(hours: DataFrame, plan: DataFrame, start: DataFrame | None = None):
+def _cogrouped(hours: DataFrame, plan: DataFrame, start: DataFrame | None = None, block: int = BLOCK_SCENARIOS):
     """Groups of :func:`_grouped` whose plan rows hold the opening balances of the year."""
-    blocks = _with_start(_blocks(plan), start).join(_site_parts(hours), "site_id")
+    blocks = _with_start(_blocks(plan, block), start).join(_site_parts(hours), "site_id")
     carried = _grouped(hours, blocks.filter("next_part is not null")).applyInPandas(_carry, schema=CARRY_SCHEMA)
     openings = carried.groupBy("site_id", "slot").applyInPandas(
         _fold, schema="site_id long, part int, slot int, opening array<double>")
@@ -329,9 +329,11 @@ def _cogrouped(hours: DataFrame, plan: DataFrame, start: DataFrame | None = None
                     .withColumn("opening", F.coalesce("opening", "start")))
 
 
-def storage_totals(hours: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per site, battery terms row and coverage: the sums a battery settlement needs."""
-    by_year = _cogrouped(hours, plan).applyInPandas(_totals, schema=TOTALS_SCHEMA)
+def storage_totals(hours: DataFrame, plan: DataFrame, block: int = BLOCK_SCENARIOS) -> DataFrame:
+    """Per site, battery terms row and coverage: the sums a battery settlement needs.
+
+    A task holds a site's year for up to twice ``block`` scenarios; take fewer where a year has more rows."""
+    by_year = _cogrouped(hours, plan, block=block).applyInPandas(_totals, schema=TOTALS_SCHEMA)
     key = ["site_id", "terms_id", "ppa_percent", "ess_capacity_kwh"]
     constant = ["contract_fee", "carbon_price", "load_capacity_mw", "peak_solar_mw"]
     peak = ["peak_grid", "peak_ts", "peak_hours"]

@@ -145,6 +145,30 @@ def storage_investment_job(run: SettlementRun, out_dir: str, sizes_kwh: Sequence
             "investment": save(compare.storage_investment(run.sweep, sized), f"{out_dir}/investment")}
 
 
+def interval_job(run: SettlementRun, readings: DataFrame, out_dir: str, per_hour: int = 4) -> dict[str, DataFrame]:
+    """Settle readings taken ``per_hour`` times an hour, beside the bills that hourly readings give.
+
+    ``readings`` has the columns of ``run.hours`` with the energy of each interval.  The demand charge is on the
+    mean power of the interval with the largest grid purchase, which hourly means can hide."""
+    readings = save(readings, f"{out_dir}/readings")
+    in_kw = F.greatest(F.lit(0.0), F.col("peak_grid")) * F.lit(float(per_hour))
+
+    def settled(sums: DataFrame, with_storage: bool) -> DataFrame:
+        return (settlement.results_from_sums(sums.withColumn("peak_grid", in_kw), extra=["peak_grid"])
+                .withColumn("with_storage", F.lit(with_storage)))
+
+    battery = storage.storage_totals(readings, run.plan, block=max(1, storage.BLOCK_SCENARIOS // per_hour))
+    results = save(settled(settlement.sweep_sums(readings, run.terms), False).unionByName(settled(battery, True)),
+                   f"{out_dir}/interval_results")
+    key = [*settlement.SCENARIO_KEY, "with_storage"]
+    hourly = run.tagged.select(*key, F.col("total_cost").alias("hourly_total_cost"))
+    bill = (compare.mark_optimal(results, "is_optimal").join(hourly, key)
+            .select(*key, "total_cost", "ppa_cost", "grid_cost", "grid_demand_cost", "ess_cost", "carbon_cost",
+                    "total_cost_with_carbon", "total_electricity_kwh", "total_emissions",
+                    F.col("peak_grid").alias("peak_grid_kw"), "hourly_total_cost", "is_optimal"))
+    return {"results": results, "bill": save(bill, f"{out_dir}/bill")}
+
+
 def annual_estimate_job(run: SettlementRun, out_dir: str) -> dict[str, DataFrame]:
     """Every hour of ``run.year`` per site, estimated where it was not measured, and the year's bill of every scenario."""
     hours = save(what_if.completed_year(run.hours, run.usable_lookup, run.year), f"{out_dir}/completed_hours",

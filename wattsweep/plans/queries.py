@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsweep.operators import compare, ingest, invoices, profile, report, settlement, storage, tariff, terms, weather, what_if
+from wattsweep.operators import (
+    breakeven, compare, ingest, invoices, profile, report, settlement, storage, tariff, terms, weather, what_if)
 from wattsweep.plans import jobs
 from wattsweep.plans.run import SettlementRun
 from wattsweep.sources import read_meter_readings, read_tables
@@ -205,6 +206,12 @@ def contract_negotiation_run(spark: SparkSession, data_dir: str,
     return what_if.negotiated_optima(r.hours, r.valid_terms, min_takes)
 
 
+def breakeven_price_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest solar price at which each contract size costs a site no more than the grid alone."""
+    r = _run(spark, data_dir)
+    return breakeven.breakeven_prices(r.hours, r.valid_terms)
+
+
 def weather_risk_run(spark: SparkSession, data_dir: str, draws: int = 500, seed: int = 0) -> DataFrame:
     """How far each coverage's bill may move with the weather, from rearranged sunny and cloudy days."""
     r = _run(spark, data_dir)

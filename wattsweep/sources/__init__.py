@@ -2,6 +2,8 @@
 
 from wattsweep.sources.tables import Tables, read_meter_readings, read_tables
 from wattsweep.sources.sinks import save, write_csv, write_table
+from wattsweep.sources.site_table import SiteTable
 from wattsweep.sources.uploads import Upload, read_upload
 
-__all__ = ["Tables", "Upload", "read_meter_readings", "read_tables", "read_upload", "save", "write_csv", "write_table"]
+__all__ = ["SiteTable", "Tables", "Upload", "read_meter_readings", "read_tables", "read_upload", "save", "write_csv",
+           "write_table"]
