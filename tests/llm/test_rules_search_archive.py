@@ -11,7 +11,8 @@ import pyarrow as pa
 
 from wattsweep.llm.neighbours import embedding_neighbours, nearest_neighbours
 from wattsweep.llm.quality_rules import BASE, base_counts, judge, rule_verdicts
-from wattsweep.llm.web_archive import archived_pages, merge_runs, read_captures, url_key, write_archives
+from wattsweep.llm.web_archive import (
+    SAME_PAYLOAD, archived_pages, merge_runs, read_captures, records, url_key, write_archives)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -120,6 +121,17 @@ def test_payloads_that_look_like_records(spark, tmp_path):
                                                 "refers_to").collect()) == Counter(expected_captures(pages))
 
 
+def test_revisits_name_their_profile(spark, tmp_path):
+    from pyspark.sql import functions as F
+    pages = spark.createDataFrame([(1, "http://a.b/", "x" * 100), (2, "http://a.b/", "x" * 100)],
+                                  "page_id long, url string, html string")
+    write_archives(pages, str(tmp_path / "out"), F.timestamp_seconds("page_id"))
+    heads = [head for (chunk,) in [(x.value,) for x in spark.read.text(str(tmp_path / "out"), wholetext=True).collect()]
+             for head, _ in records(iter([chunk]))]
+    profiles = {head["WARC-Type"]: head.get("WARC-Profile") for head in heads}
+    assert profiles == {"response": None, "revisit": SAME_PAYLOAD}
+
+
 def test_merge_of_runs_and_keys():
     rng = random.Random(4)
     for k in range(7):

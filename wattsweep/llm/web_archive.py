@@ -21,6 +21,8 @@ from wattsweep.llm.repeats import written
 from wattsweep.session import new_run_dir
 
 MIN_SHARED_BYTES = 100
+# The profile that the standard names for revisits with an equal payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Two line ends close a header as well as a record, so the text writer's separator ends each record.
 END = "\r\n\r\n"
 CAPTURES = ("url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
@@ -51,7 +53,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: F.Column) -> None:
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), text("page_id"), F.lit(">\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Date: "), text("date"), F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), text("first"), F.lit(">"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), text("first"),
+                                 F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit(END), block)
     rows.select(record.alias("value")).write.text(path, compression="gzip", lineSep=END)
