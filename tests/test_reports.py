@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import make_tables, reading, terms_row
-from wattsweep.operators import profile, report, tariff
+from wattsweep.operators import compare, profile, report, tariff
 from wattsweep.plans.run import SettlementRun
 
 
@@ -102,6 +102,21 @@ def test_ledger_wide_holds_the_ledger(spark, data_root):
     assert ledger.exceptAll(long).count() == 0
 
 
+def test_accounts_and_fleet_at_their_optima(spark):
+    # Made-up optima: sites 1 and 2 belong to account 7, site 3 to account 8.
+    sites = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "site_id long, account_id long")
+    rows = [(1, "t", False, 50, 100.0, 110.0, 5.0, 10.0), (2, "t", False, 50, 300.0, 330.0, 15.0, 30.0),
+            (3, "t", False, 0, 80.0, 80.0, 2.0, 0.0), (3, "t", True, 100, 70.0, 75.0, 1.0, 20.0)]
+    chosen = spark.createDataFrame(rows, "site_id long, terms_id string, with_storage boolean, ppa_percent int, total_cost double, "
+                                         "total_cost_with_carbon double, total_emissions double, total_electricity_kwh double")
+    accounts = {(r.account_id, r.with_storage): tuple(r)[3:] for r in compare.account_portfolio_optimum(chosen, sites).collect()}
+    assert accounts[7, False] == (2, 400.0, 440.0, 20.0, 40.0, 10.0)
+    assert accounts[8, False][:5] == (1, 80.0, 80.0, 2.0, 0.0)
+    assert accounts[8, True] == (1, 70.0, 75.0, 1.0, 20.0, 3.5)
+    fleet = {(r.with_storage, r.ppa_percent): (r.sites, r.share) for r in compare.fleet_optimum_distribution(chosen).collect()}
+    assert fleet == {(False, 50): (2, pytest.approx(2 / 3)), (False, 0): (1, pytest.approx(1 / 3)), (True, 100): (1, 1.0)}
+
+
 def test_multiyear_settlement_escalates_rates_and_fee(spark):
     from datetime import datetime
 
