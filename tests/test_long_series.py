@@ -40,3 +40,11 @@ def test_years_are_scanned_apart(spark):
         F.sum("grid_kwh").alias("grid"), F.max("grid_kwh").alias("peak_grid"), F.min_by("ts", F.struct(-F.col("grid_kwh"), "ts")).alias("peak_ts"),
         F.sum("charge_kwh").alias("charge_sum"), F.sum("ess_cost").alias("ess_sum"), F.count("*").alias("hours"))
     assert_same_rows(totals.select(*[c for c in sums.columns if c != "grid"]), sums.drop("grid"), ["site_id", "terms_id", "ppa_percent"])
+
+
+def test_runs_of_hours_stepped_side_by_side_equal_one_scan():
+    rng = np.random.default_rng(1)
+    change, capacity, want = rng.normal(size=(50, 3)), np.array([0.0, 0.5, 3.0]), [np.array([0.0, 0.2, 1.0])]
+    for added in change:
+        want.append(np.clip(want[-1] + added, 0.0, capacity))
+    assert np.allclose(storage._balances(change, want[0], capacity), want)
