@@ -41,3 +41,10 @@ def test_no_row_per_hour_and_level(spark):
     assert settlement.peak_candidates(run.hours).count() <= 5
     ties = settlement.peak_candidates(run.hours, ties=True)
     assert ties.filter("load < 0.875").count() == 0 and ties.filter("solar = 0").count() == 6
+
+
+def test_each_month_keeps_the_hour_that_sets_its_peak(spark):
+    rows = [(1, 100.0, month, load, 0.0) for month, load in ((1, 600.0), (1, 500.0), (2, 400.0), (2, 300.0))]
+    hours = spark.createDataFrame(rows, "site_id long, rate double, month int, load_kwh double, solar_kwh double")
+    kept = settlement.peak_candidates(hours, by=["month"]).collect()
+    assert sorted((r.month, r.load_kwh) for r in kept) == [(1, 600.0), (2, 400.0)]
