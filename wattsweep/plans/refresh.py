@@ -46,7 +46,7 @@ def refresh_results(run_tables: Tables, versions: SiteTable, results: SiteTable,
     merged = save(ingest.merge_versions(before, new_deliveries), f"{work_dir}/merged")
     changed = save(changed_sites(before, merged), f"{work_dir}/changed_sites")
     scoped = merged.join(changed, "site_id", "left_semi").drop("reason")
-    run = SettlementRun(versions.spark, run_tables.with_readings(scoped), materialize=False)
+    run = SettlementRun(versions.spark, run_tables.with_readings(scoped))
     fresh = compare.tag_results(run.sweep, run.sweep_storage)
     touched = results.buckets_of(changed)
     kept = results.read(touched).join(changed, "site_id", "left_anti")
