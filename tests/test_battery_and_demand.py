@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from builders import make_tables, reading, terms_row
@@ -111,3 +112,19 @@ def test_battery_may_cost_what_it_saves(spark):
     rows = jobs.storage_investment_job(run, run.run_dir, [0, 100])["investment"].orderBy("ess_capacity_kwh").collect()
     assert [(r.ess_capacity_kwh, r.max_investment, r.investment_per_kwh) for r in rows] == [
         (0.0, 0.0, None), (100.0, pytest.approx(110e3), pytest.approx(1100.0))]
+
+
+@pytest.mark.parametrize("hours", [1, 7, 100])
+def test_wide_and_narrow_blocks_reach_the_same_balances(monkeypatch, hours):
+    rng = np.random.default_rng(hours)
+    change, capacity = rng.normal(0, 5, (hours, 6)), np.array([0.0, 1, 5, 10, 50, 1000])
+    balance, want = capacity / 2, []
+    for added in change:
+        want.append(balance + added)
+        balance = np.clip(want[-1], 0, capacity)
+    for width in (1, 1000):
+        monkeypatch.setattr(storage, "WIDE_BLOCK", width)
+        found = np.empty_like(change)
+        last = storage._reached(change, capacity / 2, capacity, found)
+        np.testing.assert_allclose(found, want, atol=1e-9)
+        np.testing.assert_allclose(last, balance, atol=1e-9)
