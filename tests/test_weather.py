@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from builders import make_tables, reading, terms_row
@@ -49,3 +50,17 @@ def test_draws_follow_the_exact_distribution(spark):
         assert abs(r.best_share - ((best.terms_id == r.terms_id) & (best.ppa_percent == r.ppa_percent)).sum() / 256) < 0.05
     for r in got.filter("ppa_percent = 0 or site_id = 2").collect():
         assert r.total_cost == r.mean_cost == r.p50_cost
+
+
+def test_contracts_are_settled_side_by_side(monkeypatch):
+    # Made-up hours of two days.  A day of all contracts is settled at once, and each as if it were alone.
+    ts = pd.Timestamp("2024-01-01") + pd.to_timedelta(np.arange(48), unit="h")
+    hours = pd.DataFrame({"site_id": 1, "ts": ts, "load_kwh": 5.0 + np.arange(48) % 7, "solar_kwh": np.arange(48) % 24 // 2.0,
+                          "rate": np.where(np.arange(48) % 24 < 12, 80.0, 150.0), "contract_fee": 10.0})
+    plan = pd.DataFrame([("a", 100.0, 1.0, False, 0.9, [0, 100, 200]), ("b", 90.0, 0.5, True, 0.9, [50, 250])],
+                        columns=["terms_id", "ppa_price", "ppa_mintake", "ppa_resell", "ppa_resellrate", "percents"])
+    alone = pd.concat([weather._site_risk(hours, plan[i:i + 1], 20, 3) for i in range(2)], ignore_index=True)
+    days, settle_day = [], weather._settle_day
+    monkeypatch.setattr(weather, "_settle_day", lambda *a: days.append(1) or settle_day(*a))
+    pd.testing.assert_frame_equal(weather._site_risk(hours, plan, 20, 3), alone)
+    assert len(days) == 2

@@ -38,17 +38,33 @@ def _by_day(hours: pd.DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return days.astype("datetime64[M]"), tables
 
 
-def _settle_day(load: np.ndarray, rate: np.ndarray, solar: np.ndarray, share: np.ndarray, terms) -> tuple[np.ndarray, np.ndarray]:
-    """Cost and largest grid purchase of one day: (donors x coverage levels), from (donors x hours) of solar."""
-    load, rate, generated = load[:, None], rate[:, None], solar[:, :, None] * share
-    take = generated * terms.ppa_mintake
-    optional = np.where(terms.ppa_price < rate, np.minimum(generated - take, np.maximum(load - take, 0.0)), 0.0)
-    bought = take + optional
-    grid = np.maximum(load - bought, 0.0)
-    cost = bought * terms.ppa_price + grid * rate
-    if terms.ppa_resell:
-        cost -= np.maximum(bought - load, 0.0) * terms.ppa_price * terms.ppa_resellrate
-    return cost.sum(axis=1), grid.max(axis=1)
+def _settle_day(load: np.ndarray, rate: np.ndarray, solar: np.ndarray, c: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Cost and largest grid purchase of one day: (donors x scenarios), from (donors x hours) of solar.
+
+    What is bought under the contract is the load less the grid's part, plus what the minimum take exceeds the load by."""
+    lit = solar.any(axis=0)
+    dark_load, dark_cost = load[~lit], load[~lit] @ rate[~lit]
+    load, rate, solar = load[lit], rate[lit], solar[:, lit]
+
+    def missing(share: np.ndarray) -> np.ndarray:
+        """The load that these shares of solar leave open: (hours x donors x scenarios)."""
+        left = solar.T[:, :, None] * -share
+        left += load[:, None, None]
+        return np.maximum(left, np.zeros(left.shape[2]), left)
+
+    # Where the contract is cheaper than the grid, all solar may be used, else only the minimum take.
+    grid = missing(np.where(c["price"] < rate[:, None], c["share"], c["take"])[:, None])
+    peak, energy = grid.max(axis=0, initial=dark_load.max(initial=0.0)), grid.sum(axis=0)
+    # Summed in the order of hours, unlike a matrix product, so donors that change nothing give exactly equal costs.
+    grid *= rate[:, None, None]
+    cost = grid.sum(axis=0)
+    excess = solar.sum(axis=1)[:, None] * c["take"] - load.sum() + energy
+    # With a lower minimum take, solar bought by choice fills the gap between take and load.
+    part = c["partial"]
+    if len(part):
+        excess[:, part] = np.maximum(solar.T[:, :, None] * c["take"][part] - load[:, None, None], 0.0).sum(axis=0)
+    cost += c["price"] * (load.sum() - energy + excess) - c["resale"] * excess + dark_cost
+    return cost, peak
 
 
 def _site_risk(hours: pd.DataFrame, plan: pd.DataFrame, draws: int, seed: int) -> pd.DataFrame:
@@ -60,28 +76,37 @@ def _site_risk(hours: pd.DataFrame, plan: pd.DataFrame, draws: int, seed: int) -
     n_days = np.searchsorted(months, months, side="right") - first
     # The same draws for all contracts of a site, whatever the order of its rows.
     donor = np.random.default_rng([seed, site_id % 2**64]).integers(0, n_days, (draws, len(months)))
-    out = []
-    for terms in plan.sort_values("terms_id").itertuples(index=False):
-        percents = np.asarray(terms.percents)
-        # Row 0 leaves every day as it was.
-        cost, peak = np.zeros((2, draws + 1, len(percents)))
-        for day in range(len(months)):
-            known = ~np.isnan(tables["load_kwh"][day])
-            donors = tables["solar_kwh"][first[day]:first[day] + n_days[day], known]
-            solar = np.where(np.isnan(donors), tables["solar_kwh"][day, known], donors)
-            day_cost, day_peak = _settle_day(tables["load_kwh"][day, known], tables["rate"][day, known], solar, percents / 100.0, terms)
-            chosen = np.append(day - first[day], donor[:, day])
-            cost += day_cost[chosen]
-            np.maximum(peak, day_peak[chosen], out=peak)
-        total, drawn = np.split(cost + peak * fee, [1])
-        least = drawn.min(axis=1, keepdims=True)
-        best = (drawn <= least + 1e-9 * np.abs(least)).argmax(axis=1)
-        low, middle, high = np.quantile(drawn, [0.1, 0.5, 0.9], axis=0)
-        out.append(pd.DataFrame({
-            "site_id": site_id, "terms_id": terms.terms_id, "ppa_percent": percents.astype(np.int32),
-            "total_cost": total[0], "mean_cost": total[0] + (drawn - total).mean(axis=0), "p10_cost": low, "p50_cost": middle,
-            "p90_cost": high, "best_share": np.bincount(best, minlength=len(percents)) / draws}))
-    return pd.concat(out)
+    # The coverage levels of all contracts stand side by side.
+    plan = plan.sort_values("terms_id")
+    percents = np.concatenate(plan["percents"].to_list())
+    levels = plan["percents"].str.len().to_numpy()
+    price, mintake, resell, resell_rate = (np.repeat(plan[c].to_numpy(float), levels) for c in (
+        "ppa_price", "ppa_mintake", "ppa_resell", "ppa_resellrate"))
+    share = percents / 100.0
+    contracts = dict(price=price, share=share, take=share * mintake, partial=np.flatnonzero(mintake != 1.0),
+                     resale=price * resell_rate * resell)
+    # Row 0 leaves every day as it was.
+    cost, peak, found = np.zeros((3, draws + 1, len(percents)))
+    for day in range(len(months)):
+        known = ~np.isnan(tables["load_kwh"][day])
+        donors = tables["solar_kwh"][first[day]:first[day] + n_days[day], known]
+        solar = np.where(np.isnan(donors), tables["solar_kwh"][day, known], donors)
+        day_cost, day_peak = _settle_day(tables["load_kwh"][day, known], tables["rate"][day, known], solar, contracts)
+        chosen = np.append(day - first[day], donor[:, day])
+        cost += np.take(day_cost, chosen, axis=0, out=found, mode="clip")
+        np.maximum(peak, np.take(day_peak, chosen, axis=0, out=found, mode="clip"), out=peak)
+    total, drawn = np.split(cost + peak * fee, [1])
+    low, middle, high = np.quantile(drawn, [0.1, 0.5, 0.9], axis=0)
+    best_share = []
+    for bills in np.split(drawn, np.cumsum(levels)[:-1], axis=1):
+        least = bills.min(axis=1, keepdims=True)
+        best = (bills <= least + 1e-9 * np.abs(least)).argmax(axis=1)
+        best_share.append(np.bincount(best, minlength=bills.shape[1]) / draws)
+    return pd.DataFrame({
+        "site_id": site_id, "terms_id": np.repeat(plan["terms_id"].to_numpy(object), levels),
+        "ppa_percent": percents.astype(np.int32), "total_cost": total[0],
+        "mean_cost": total[0] + (drawn - total).mean(axis=0), "p10_cost": low, "p50_cost": middle, "p90_cost": high,
+        "best_share": np.concatenate(best_share)})
 
 
 def weather_risk(hours: DataFrame, eligible: DataFrame, terms: DataFrame, draws: int, seed: int) -> DataFrame:
