@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 
 from builders import make_tables, reading, terms_row
-from wattsweep.operators import ingest
+from wattsweep.operators import ingest, settlement
 from wattsweep.plans.run import SettlementRun
 from wattsweep.sources import save, sinks
 
@@ -39,3 +39,8 @@ def test_more_folders_than_open_files_are_written_whole(spark, tmp_path, monkeyp
     assert spark.conf.get(setting) == before
     files = glob.glob(str(tmp_path / "rows/*/*.parquet"))
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_sweep_sums_are_shuffled_by_level_only(spark):
+    run = _run(spark)
+    assert not [key for key in _shuffles(settlement.sweep_sums(run.hours, run.terms)) if "met#" in key or "over#" in key]
