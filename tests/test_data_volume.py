@@ -44,3 +44,13 @@ def test_more_folders_than_open_files_are_written_whole(spark, tmp_path, monkeyp
 def test_sweep_sums_are_shuffled_by_level_only(spark):
     run = _run(spark)
     assert not [key for key in _shuffles(settlement.sweep_sums(run.hours, run.terms)) if "met#" in key or "over#" in key]
+
+
+def test_only_balances_leave_the_battery_scan(spark):
+    run = _run(spark)
+    plan = run.storage_hourly._jdf.queryExecution().analyzed().toString()
+    scanned = re.search(r"FlatMapCoGroupsInArrow .*", plan).group()
+    assert "closing_soc_kwh" in scanned and "spill_kwh" not in scanned and "ess_cost" not in scanned
+    for r in run.storage_hourly.collect():
+        assert abs(r.load_kwh - min(r.purchase_kwh, r.load_kwh) - r.discharge_kwh - r.grid_kwh) < 1e-6
+        assert abs(r.excess_kwh - r.charge_kwh - r.spill_kwh) < 1e-6
