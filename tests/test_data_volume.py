@@ -54,3 +54,11 @@ def test_only_balances_leave_the_battery_scan(spark):
     for r in run.storage_hourly.collect():
         assert abs(r.load_kwh - min(r.purchase_kwh, r.load_kwh) - r.discharge_kwh - r.grid_kwh) < 1e-6
         assert abs(r.excess_kwh - r.charge_kwh - r.spill_kwh) < 1e-6
+
+
+def test_ingested_versions_are_taken_as_they_are(spark):
+    run = _run(spark)
+    stored = ingest.latest_versions(run.t.meter_readings)
+    again = SettlementRun(spark, run.t, materialize=False, versions=stored)
+    assert len(_shuffles(again.versions)) == 1
+    assert sorted(map(tuple, again.versions.select(*stored.columns).collect())) == sorted(map(tuple, stored.collect()))
