@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import make_tables, reading, terms_row
+from wattsweep import session
 from wattsweep.operators import settlement
 from wattsweep.operators.breakeven import breakeven_prices
 from wattsweep.plans.run import SettlementRun
@@ -60,3 +61,16 @@ def test_sweep_at_the_limit_costs_what_the_grid_does(spark, data_root):
                 + F.max(F.col("d") * F.col("contract_fee")))
         bills = settlement.settle(paired).groupBy("site_id", "terms_id", "grid_only_cost").agg(cost.alias("cost")).collect()
         assert bills and all((b.cost <= b.grid_only_cost * (1 + 1e-9)) == within for b in bills)
+
+
+def test_rows_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    rows = [reading(i + 1, 1, i, 0.5, 0.1 * i) for i in range(8)]
+    tables = make_tables(spark, rows, [(1, 1, "T", 1.0, "a")], terms=[
+        terms_row("all", mintake=1.0, start=0, end=90, step=10), terms_row("half", mintake=0.5, start=0, end=90, step=10)])
+    run = SettlementRun(spark, tables, materialize=False)
+    want = sorted(map(tuple, breakeven_prices(run.hours, run.valid_terms).collect()))
+    monkeypatch.setattr(session, "TASK_ROWS", 3)
+    found = breakeven_prices(run.hours, run.valid_terms)
+    # One rate; ten levels for the terms that leave no choice, and twice ten for the others.
+    assert found._jdf.queryExecution().executedPlan().toString().count(", 10), REPARTITION_BY_NUM") >= 2
+    assert sorted(map(tuple, found.collect())) == want and len(want) == 18

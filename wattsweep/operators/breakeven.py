@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsweep.operators.settlement import SCENARIO_KEY, grid_only_bill, sweep_sums, sweep_terms
+from wattsweep.session import spread
 
 # Solar prices below and above every grid rate: optional purchases in every hour, or in none.
 _BELOW_ALL, _ABOVE_ALL = 0.0, 1e12
@@ -26,20 +27,27 @@ def breakeven_prices(hours: DataFrame, valid: DataFrame) -> DataFrame:
     is at most ``grid_only_cost``, and how far the terms' own price stays below it.  Null: any price will do; 0: none.
 
     Between two grid rates of a site the same hours buy optional solar, so the bill is linear in the solar price.  Each
-    rate's hours are settled twice, once with and once without optional purchases.  Running sums over the rates then
-    give every such line, and the demand peak that goes with it, without trying prices."""
+    rate's hours are settled twice, once with and once without optional purchases, or once where all solar must be
+    taken.  Running sums over the rates then give every such line, and the demand peak that goes with it, without
+    trying prices."""
+    dear, cheap = F.lit(_ABOVE_ALL), F.lit(_BELOW_ALL)
     asked = (valid.withColumn("own_price", F.col("ppa_price"))
-             .withColumn("ppa_price", F.explode(F.array(F.lit(_BELOW_ALL), F.lit(_ABOVE_ALL))))
+             .withColumn("ppa_price", F.explode(F.when(F.col("ppa_mintake") == 1, F.array(dear))
+                                                .otherwise(F.array(cheap, dear))))
              .withColumn("terms_id", F.struct("terms_id", "own_price", "ppa_resellrate",
                                               (F.col("ppa_price") == _BELOW_ALL).alias("optional"))))
     by_rate = hours.withColumn("site_id", F.struct("site_id", "rate"))
-    sums = sweep_sums(by_rate, sweep_terms(asked)).filter("ppa_percent > 0")
+    terms = sweep_terms(asked)
+    n_levels = terms.agg(F.sum(F.size("percents"))).first()[0] or 0
+    n_rows = hours.select("site_id", "rate").distinct().count() * n_levels
+    sums = sweep_sums(by_rate, terms, n_rows=n_rows).filter("ppa_percent > 0")
     variant = lambda name, optional: F.max(F.when(F.col("terms_id.optional") == optional, F.col(name)))
     measures = [*_SUMS, "peak_grid"]
     per_rate = (sums.groupBy("site_id.site_id", "site_id.rate", "terms_id.terms_id", "terms_id.own_price",
                              "terms_id.ppa_resellrate", "ppa_percent", "contract_fee")
-                .agg(*[variant(c, True).alias(f"with_{c}") for c in measures],
+                .agg(*[F.coalesce(variant(c, True), variant(c, False)).alias(f"with_{c}") for c in measures],
                      *[variant(c, False).alias(f"without_{c}") for c in measures]))
+    per_rate = spread(per_rate, n_rows, *SCENARIO_KEY)
 
     scenario = Window.partitionBy(*SCENARIO_KEY).orderBy("rate")
     below = scenario.rowsBetween(Window.unboundedPreceding, -1)
