@@ -88,6 +88,19 @@ def test_ledger_wide_has_ten_measures_per_level(spark):
     assert row.total_cost_100pct == led[100].energy_cost and row.ppa_gen_0pct == 0.0
 
 
+def test_ledger_wide_looks_levels_up_once_per_terms_row(spark, data_root):
+    run = SettlementRun.from_folder(spark, f"{data_root}/sf0.001")
+    levels = report.coverage_levels(run.terms)
+    plan = report.ledger_wide(run.hours, run.terms, levels)._jdf.queryExecution().optimizedPlan()
+    shown = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(shown)
+    spark.conf.set(shown, "5000")
+    try:
+        assert plan.toString().count("array_contains(") == len(levels)
+    finally:
+        spark.conf.set(shown, before)
+
+
 def test_ledger_wide_holds_the_ledger(spark, data_root):
     run = SettlementRun.from_folder(spark, f"{data_root}/sf0.001")
     levels = report.coverage_levels(run.terms)
